@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
+def by_symbol():
+    """The one window spec of every indicator: a symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def _rows(lo: int, hi: int = 0):
-    return BY_SYMBOL.rowsBetween(lo, hi)
+    return by_symbol().rowsBetween(lo, hi)
 
 
 def prev_close() -> Column:
-    return F.lag("close").over(BY_SYMBOL)
+    return F.lag("close").over(by_symbol())
 
 
 def with_base(daily: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def with_base(daily: DataFrame) -> DataFrame:
     change = F.when(F.col("first_row"), F.lit(0.0)).otherwise(F.col("close") - F.col("prev_close"))
     return (
         daily.withColumn("prev_close", prev_close())
-        .withColumn("first_row", F.lag("date").over(BY_SYMBOL).isNull())
+        .withColumn("first_row", F.lag("date").over(by_symbol()).isNull())
         .withColumn("tr", tr)
         .withColumn("change", change)
     )
@@ -61,7 +63,7 @@ def indicator_columns(df: DataFrame) -> DataFrame:
         (sma20 + 2.0 * sd20).alias("bb_up"),
         (sma20 - 2.0 * sd20).alias("bb_dn"),
         rsi_expr(F.avg(gain).over(_rows(-13)), F.avg(loss).over(_rows(-13))).alias("rsi_14"),
-        F.lag("close", 5).over(BY_SYMBOL).alias("close_5ago"),
+        F.lag("close", 5).over(by_symbol()).alias("close_5ago"),
         F.avg("volume").over(_rows(-20, -1)).alias("vol20"),
     )
     return (
