@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equiscan import EXCHANGE_TZ
+from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
 from equiscan.functions import local_date
+from equiscan.operators.merge import one_row_per_key, upsert_replace
 
 BAR_COLS = ["symbol", "ts", "open", "high", "low", "close", "volume", "received_at"]
 DAILY_COLS = ["symbol", "date", "open", "high", "low", "close", "volume"]
@@ -152,3 +153,17 @@ def latest_bar(daily: DataFrame, as_of) -> DataFrame:
         "symbol", "b.date", "b.open", "b.high", "b.low", "b.close", "b.volume",
         F.datediff(asof, F.col("b.date")).cast("int").alias("days_old"),
     )
+
+
+# Mark from which a symbol with no stored bars is loaded.
+DEFAULT_MARK = "2000-01-01"
+
+
+def index_upsert(target: DataFrame, parsed: DataFrame, symbol: str = INDEX_SYMBOL, as_of=None) -> DataFrame:
+    """Upsert parsed index bars dated after the stored high-water mark (and up to ``as_of``)."""
+    stored = one_row_per_key(target.select(*DAILY_COLS), ["symbol", "date"])
+    mark = target.where(F.col("symbol") == symbol).agg(F.max("date")).first()[0]
+    updates = parsed.where(F.col("date") > F.lit(str(mark or DEFAULT_MARK)).cast("date"))
+    if as_of is not None:
+        updates = updates.where(F.col("date") <= F.lit(str(as_of)).cast("date"))
+    return upsert_replace(stored, updates.select(*DAILY_COLS), ["symbol", "date"])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from equiscan import EXCHANGE_TZ
 from equiscan.functions import local_date
 
-# Mark from which a symbol with no stored bars is loaded.
-DEFAULT_MARK = "2000-01-01"
+from equiscan.operators.bars import DEFAULT_MARK
 
 
 def symbol_coverage(daily: DataFrame, latest_intraday: DataFrame) -> DataFrame:

@@ -205,18 +205,7 @@ def ingest_index_bars(spark: SparkSession, data_dir: str, as_of=None, symbol: st
     """Stored daily bars with index bars past the index's high-water mark upserted."""
     hist = read_table(spark, data_dir, "daily_history")
     parsed = FD.parse_index_feed(read_table(spark, data_dir, "index_feed"), symbol)
-    return index_upsert(hist, parsed, symbol, as_of)
-
-
-def index_upsert(target: DataFrame, parsed: DataFrame, symbol: str = INDEX_SYMBOL, as_of=None) -> DataFrame:
-    """Upsert parsed index bars dated after the stored high-water mark (and up to ``as_of``)."""
-    stored = M.one_row_per_key(target.select(*B.DAILY_COLS), ["symbol", "date"])
-    mark = stored.where(F.col("symbol") == symbol).agg(F.max("date").alias("__mark"))
-    mark = mark.select(F.coalesce(F.col("__mark"), F.lit(Q.DEFAULT_MARK).cast("date")).alias("__mark"))
-    updates = parsed.join(F.broadcast(mark), F.col("date") > F.col("__mark")).drop("__mark")
-    if as_of is not None:
-        updates = updates.where(F.col("date") <= F.lit(str(as_of)).cast("date"))
-    return M.upsert_replace(stored, updates.select(*B.DAILY_COLS), ["symbol", "date"])
+    return B.index_upsert(hist, parsed, symbol, as_of)
 
 
 # ---------------------------------------------------------------- config

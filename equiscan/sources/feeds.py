@@ -104,12 +104,13 @@ def parse_fundamentals(docs: DataFrame) -> DataFrame:
     )
 
 
-def parse_index_feed(feed: DataFrame, symbol: str = INDEX_SYMBOL) -> DataFrame:
+def parse_index_feed(feed: DataFrame, symbol: str = INDEX_SYMBOL, keep_fetch: bool = False) -> DataFrame:
     """One daily index bar per date; the latest fetch of a date wins.
 
     The day comes from key ``date``, else ``Date`` (ISO text); rows without a
     valid date are dropped.  Prices are JSON numbers or numeric strings.
-    Ties on ``fetched_at`` go to the greatest close, then high.
+    Ties on ``fetched_at`` go to the greatest close, then high.  With
+    ``keep_fetch`` the winning row's ``fetched_at`` is kept as well.
     """
     v = feed.withColumn("__v", F.expr("try_parse_json(raw)"))
     day_text = F.coalesce(variant_text("__v", "$.date"), variant_text("__v", "$.Date"))
@@ -119,12 +120,11 @@ def parse_index_feed(feed: DataFrame, symbol: str = INDEX_SYMBOL) -> DataFrame:
         *[variant_number("__v", f"$.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")],
     ).where(F.col("date").isNotNull())
     best = rows.groupBy("date").agg(
-        F.max_by(F.struct("open", "high", "low", "close", "volume"),
+        F.max_by(F.struct("open", "high", "low", "close", "volume", "fetched_at"),
                  F.struct("fetched_at", F.col("close"), F.col("high"))).alias("b")
     )
-    return best.select(
-        F.lit(symbol).alias("symbol"), "date", "b.open", "b.high", "b.low", "b.close", "b.volume"
-    )
+    cols = [F.lit(symbol).alias("symbol"), "date", "b.open", "b.high", "b.low", "b.close", "b.volume"]
+    return best.select(*cols, "b.fetched_at") if keep_fetch else best.select(*cols)
 
 
 def fetch_local_date(ts: str = "fetched_at", tz: str = EXCHANGE_TZ) -> Column:

@@ -60,7 +60,7 @@ def test_merge_twice_changes_nothing(spark, small):
 def test_index_upsert_twice_changes_nothing(spark, small):
     once = jobs.ingest_index_bars(spark, small)
     parsed = jobs.parse_index_feed(spark, small)
-    twice = jobs.index_upsert(once, parsed)
+    twice = B.index_upsert(once, parsed)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.where("symbol = '^CMPX'").count() == parsed.count()
 
