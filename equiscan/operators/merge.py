@@ -38,17 +38,23 @@ def upsert_replace(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
 def upsert_columns(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], cols: Sequence[str]
 ) -> DataFrame:
-    """On a match replace only ``cols``; other columns of the stored row survive."""
-    upd = updates.select(*keys, *cols, F.lit(True).alias("__upd"))
-    joined = target.alias("t").join(upd.alias("u"), list(keys), "full_outer")
+    """On a match replace only ``cols``; other columns of the stored row survive.
+
+    Keys only in ``updates`` are inserted with the update's values.
+    """
+    t = target.withColumn("__t", F.lit(True))
+    u = updates.select(*keys, *[c for c in target.columns if c not in keys and c in updates.columns],
+                       F.lit(True).alias("__u"))
+    joined = t.alias("t").join(u.alias("u"), list(keys), "full_outer")
     out = []
     for c in target.columns:
         if c in keys:
             out.append(F.col(c))
         elif c in cols:
-            out.append(F.when(F.col("u.__upd"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            out.append(F.when(F.col("u.__u"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            out.append(F.col(f"t.{c}").alias(c))
+            fresh = F.col(f"u.{c}") if c in updates.columns else F.lit(None)
+            out.append(F.when(F.col("t.__t"), F.col(f"t.{c}")).otherwise(fresh).alias(c))
     return joined.select(*out)
 
 
@@ -56,3 +62,18 @@ def insert_if_absent(target: DataFrame, row: DataFrame, keys: Sequence[str]) ->
     """Add ``row`` only for keys the target does not hold yet."""
     new = row.join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(new.select(*target.columns))
+
+
+def null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    """Equality of every column in ``cols``, with NULL equal to NULL."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def changed_rows(new: DataFrame, old: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``new`` that ``old`` does not hold exactly (NULLs compare equal)."""
+    o = old.select(*cols).distinct()
+    return new.join(o, null_safe_match(new, o, cols), "left_anti")

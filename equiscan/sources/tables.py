@@ -108,11 +108,11 @@ def upsert_partitions(
     merged = merge(affected, updates)
     stage = fresh_dir(spark, "stage")
     write_table(merged, stage, [partition_col], sort_within)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(merged.schema).parquet(stage).repartition(F.col(partition_col))
+    if sort_within:
+        staged = staged.sortWithinPartitions(*sort_within)
     (
-        staged.repartition(F.col(partition_col))
-        .sortWithinPartitions(*sort_within)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
