@@ -1,9 +1,11 @@
 """Effective-dated model settings: risk weights and normalisation bounds.
 
 The row in force on a day is the one with the greatest ``effective_from`` on or
-before it.  Both tables hold one row per change of settings, so they are tiny;
-the per-day lookup is computed over the distinct trading days only and then
-joined to the bars as a broadcast of one row per day.
+before it.  Both tables hold one row per change of settings, so they are tiny.
+Closed validity ranges become a per-day table (bounded by the calendar) that is
+broadcast-joined on the date; the newest row applies as literal values from its
+date on.  The lookup never needs the bars' own dates, so it adds no pass over
+them.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiscan.operators.joins import is_small
 
 WEIGHT_COLS = ["w_rsi", "w_atr", "w_beta", "w_der"]
 BOUND_COLS = ["rsi_low", "rsi_high", "atrp_low", "atrp_high", "beta_low", "beta_high", "der_low", "der_high"]
@@ -29,55 +30,52 @@ DEFAULT_BOUNDS = {
 DEFAULT_BETA = 1.0
 
 
-def in_force(dates: DataFrame, config: DataFrame, cols: list[str], from_alias: str) -> DataFrame:
-    """For each row of ``dates`` (column ``date``), the config row in force that day.
+def validity_days(config: DataFrame, from_alias: str, cols: list[str]) -> tuple[DataFrame, dict | None]:
+    """Per-day rows of every closed validity range, and the newest (open-ended) row.
 
-    Columns are NULL when no row is in force.  With a small config (it holds one
-    row per settings change) the lookup is a broadcast range join followed by a
-    per-day ``max_by``; a large config falls back to a union of both sides and
-    ``last(ignorenulls)`` over the ordered timeline.
+    A row is in force from its ``effective_from`` until the day before the next
+    row's.  The closed ranges are expanded to one row per calendar day, a table
+    bounded by the calendar span of the settings history, not by the data; the
+    newest row, in force from its date on, is returned as plain values.  A
+    settings table is keyed by its effective date, so it holds at most one row
+    per calendar day; ordering it in one window is cheap.
     """
-    payload = F.struct(F.col("effective_from").alias(from_alias), *[F.col(c) for c in cols])
-    if is_small(config, 100_000):
-        cfg = F.broadcast(config.select("effective_from", *cols))
-        hits = dates.join(cfg, cfg["effective_from"] <= dates["date"], "left")
-        best = hits.groupBy("date").agg(F.max_by(payload, F.col("effective_from")).alias("c"))
-    else:
-        marks = dates.select("date", F.lit(1).alias("__side"), F.lit(None).cast(payload_type(config, cols, from_alias)).alias("c"))
-        rows = config.select(F.col("effective_from").alias("date"), F.lit(0).alias("__side"), payload.alias("c"))
-        timeline = Window.orderBy("date", "__side").rowsBetween(Window.unboundedPreceding, 0)
-        best = (
-            marks.unionByName(rows)
-            .withColumn("c", F.last("c", ignorenulls=True).over(timeline))
-            .where(F.col("__side") == 1)
-            .select("date", "c")
-        )
-    return best.select("date", F.col(f"c.{from_alias}").alias(from_alias), *[F.col(f"c.{c}").alias(c) for c in cols])
-
-
-def payload_type(config: DataFrame, cols: list[str], from_alias: str) -> str:
-    fields = [f"{from_alias}: date"] + [f"{c}: double" for c in cols]
-    return "struct<" + ", ".join(fields) + ">"
+    nxt = F.lead("effective_from").over(Window.orderBy("effective_from"))
+    ranged = config.select("effective_from", *cols).withColumn("__next", nxt)
+    closed = ranged.where(F.col("__next").isNotNull()).select(
+        F.explode(F.sequence(F.col("effective_from"), F.date_sub("__next", 1))).alias("date"),
+        F.col("effective_from").alias(from_alias), *cols,
+    )
+    newest = ranged.where(F.col("__next").isNull()).first()
+    last = None if newest is None else {from_alias: newest["effective_from"], **{c: newest[c] for c in cols}}
+    return closed, last
+
+
+def attach_in_force(bars: DataFrame, config: DataFrame, cols: list[str], from_alias: str) -> DataFrame:
+    """Add the settings in force on each row's ``date`` (NULL when none is)."""
+    closed, last = validity_days(config, from_alias, cols)
+    out = bars.join(F.broadcast(closed), "date", "left")
+    if last is None:
+        return out
+    newer = F.col("date") >= F.lit(last[from_alias])
+    for c in [from_alias, *cols]:
+        out = out.withColumn(c, F.when(newer, F.lit(last[c]).cast(config.schema["effective_from"].dataType
+                                                                 if c == from_alias else "double"))
+                             .otherwise(F.col(c)))
+    return out
 
 
 def active_config(dates: DataFrame, weights: DataFrame, bounds: DataFrame) -> DataFrame:
     """Weights and bounds in force on every distinct date of ``dates``."""
     days = dates.select("date").distinct()
-    w = in_force(days, weights, WEIGHT_COLS, "weights_from")
-    b = in_force(days, bounds, BOUND_COLS, "bounds_from")
-    return w.join(b, "date").select("date", "weights_from", *WEIGHT_COLS, "bounds_from", *BOUND_COLS)
-
+    return with_config(days, weights, bounds).select(
+        "date", "weights_from", *WEIGHT_COLS, "bounds_from", *BOUND_COLS)
 
-def config_for_bars(bars: DataFrame, weights: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Attach the settings in force on each bar's date; bars without both settings are dropped.
 
-    The per-day table has one row per distinct trading day, a calendar bound, so
-    it is broadcast and the bars keep their partitioning.
-    """
-    cfg = active_config(bars, weights, bounds).where(
-        F.col("weights_from").isNotNull() & F.col("bounds_from").isNotNull()
-    )
-    return bars.join(F.broadcast(cfg), "date")
+def with_config(bars: DataFrame, weights: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Bars with the weights and bounds in force on their date; ``has_config`` when both are."""
+    out = attach_in_force(attach_in_force(bars, weights, WEIGHT_COLS, "weights_from"), bounds, BOUND_COLS, "bounds_from")
+    return out.withColumn("has_config", F.col("weights_from").isNotNull() & F.col("bounds_from").isNotNull())
 
 
 def config_on(weights: DataFrame, bounds: DataFrame, as_of) -> DataFrame:

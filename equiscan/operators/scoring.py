@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equiscan import EXCHANGE_TZ
 from equiscan.functions import clamp01, local_date, norm01, round9, safe_div, week_start
-from equiscan.operators.config import BOUND_COLS, DEFAULT_BETA, WEIGHT_COLS, active_config, config_on
+from equiscan.operators.config import BOUND_COLS, DEFAULT_BETA, WEIGHT_COLS, config_on, with_config
 from equiscan.operators.indicators import enriched_bars
 from equiscan.operators.joins import broadcast_if_small
 from equiscan.sources.feeds import fundamentals_fields
@@ -108,18 +108,13 @@ def scored_bars(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: D
                 compat: bool = False, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Every daily bar with indicators, reward, and risk where settings are in force.
 
-    The per-day settings table holds one row per distinct trading day, a bound
-    set by the calendar (under 400 rows a year) whatever the data volume, so it
-    is broadcast and the bars keep their per-symbol partitioning.
+    The settings lookup is a broadcast of per-day rows bounded by the calendar,
+    so the bars keep their per-symbol partitioning.
 
     ``has_config`` marks bars that have both weights and bounds in force; risk
     columns are NULL on the others.
     """
-    e = enriched_bars(daily)
-    cfg = F.broadcast(active_config(daily, weights, bounds))
-    e = e.join(cfg, "date", "left").withColumn(
-        "has_config", F.col("weights_from").isNotNull() & F.col("bounds_from").isNotNull()
-    )
+    e = with_config(enriched_bars(daily), weights, bounds)
     e = attach_debt_equity(e, docs, tz)
     e = reward_columns(risk_columns(e), compat)
     return e.withColumn("week_start", week_start("date"))

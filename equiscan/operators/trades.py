@@ -105,7 +105,13 @@ def plan_trades(plans: DataFrame, trades: DataFrame, tz: str = EXCHANGE_TZ, plan
     matched = t.join(plan_sized(keys), PLAN_KEY).select(
         *PLAN_KEY, "id", "entry_price", "exit_price", "qty"
     )
-    untraded = keys.join(matched.select(*PLAN_KEY).distinct(), PLAN_KEY, "left_anti").select(
+    # Plan weeks with any trade, from a light pass (copies share symbol and open time,
+    # so no per-id dedupe is needed; partial aggregation keeps the hot symbol small).
+    opened = trades.where(F.col("id").isNotNull()).select(
+        "symbol", local_date("ts_open", tz).alias("d_open")
+    ).where(weekday_index("d_open") < 5).select("symbol", week_start("d_open").alias("week_start"))
+    traded = opened.join(plan_sized(keys), PLAN_KEY, "left_semi").distinct()
+    untraded = keys.join(traded, PLAN_KEY, "left_anti").select(
         *PLAN_KEY,
         F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("double").alias("entry_price"),
         F.lit(None).cast("double").alias("exit_price"), F.lit(None).cast("int").alias("qty"),

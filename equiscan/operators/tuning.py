@@ -23,13 +23,24 @@ W_MIN, W_MAX = 0.1, 0.5
 NOTE_TUNED, NOTE_FEW, NOTE_NONE = "auto-tuned via tradelog", "few samples", "no data"
 
 
+def _complete() -> Column:
+    c = F.col("r_multiple").isNotNull() & F.col("__risk")
+    for f in RISK_FACTORS:
+        c = c & F.col(f).isNotNull()
+    return F.coalesce(c, F.lit(False))
+
+
+def _with_risk(outcomes: DataFrame, weekly_risk: DataFrame) -> DataFrame:
+    """Outcomes with that week's risk factors of the symbol (NULL, and ``__risk`` false, when none)."""
+    r = weekly_risk.select("symbol", "week_start", *RISK_FACTORS, F.lit(True).alias("__risk"))
+    return outcomes.join(r, ["symbol", "week_start"], "left").withColumn(
+        "__risk", F.coalesce(F.col("__risk"), F.lit(False)))
+
+
 def tuning_samples(outcomes: DataFrame, weekly_risk: DataFrame) -> DataFrame:
     """Outcomes with that week's four risk factors of the symbol; complete rows only."""
-    j = outcomes.join(weekly_risk.select("symbol", "week_start", *RISK_FACTORS), ["symbol", "week_start"])
-    complete = F.col("r_multiple").isNotNull()
-    for f in RISK_FACTORS:
-        complete = complete & F.col(f).isNotNull()
-    return j.where(complete).select("symbol", "week_start", "id", "r_multiple", *RISK_FACTORS)
+    j = _with_risk(outcomes, weekly_risk)
+    return j.where(_complete()).select("symbol", "week_start", "id", "r_multiple", *RISK_FACTORS)
 
 
 def _corr(x: str, y: str) -> Column:
@@ -40,18 +51,27 @@ def _corr(x: str, y: str) -> Column:
     return F.least(F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
 
 
-def factor_correlations(samples: DataFrame) -> DataFrame:
-    """Per plan week: sample count and each factor's correlation with R (0 under 5 samples)."""
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        _corr(f, "r_multiple").alias(c) for f, c in zip(RISK_FACTORS, CORR_COLS)
-    ]
-    g = samples.groupBy("week_start").agg(*aggs)
+def _week_stats(j: DataFrame) -> DataFrame:
+    """Per week: outcomes with a risk row, complete samples and the four correlations, in one aggregation."""
+    ok = _complete()
+    fs = [F.when(ok, F.col(f)).alias(f"__{f}") for f in RISK_FACTORS]
+    x = j.select("week_start", F.col("__risk"), ok.alias("__ok"), F.when(ok, F.col("r_multiple")).alias("__r"), *fs)
+    g = x.groupBy("week_start").agg(
+        F.count_if("__risk").alias("n_joined"), F.count_if("__ok").alias("n"),
+        *[_corr(f"__{f}", "__r").alias(c) for f, c in zip(RISK_FACTORS, CORR_COLS)],
+    )
     return g.select(
-        "week_start", "n",
+        "week_start", "n_joined", "n",
         *[F.when(F.col("n") < MIN_SAMPLES, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in CORR_COLS],
     )
 
 
+def factor_correlations(samples: DataFrame) -> DataFrame:
+    """Per plan week: sample count and each factor's correlation with R (0 under 5 samples)."""
+    stats = _week_stats(samples.withColumn("__risk", F.lit(True)))
+    return stats.where(F.col("n") > 0).select("week_start", "n", *CORR_COLS)
+
+
 def weights_from_correlations(corrs: list[Column]) -> list[Column]:
     """Floor at 0, share of the sum (1 if 0), clip to [.1, .5], renormalise."""
     pos = [F.greatest(c, F.lit(0.0)) for c in corrs]
@@ -63,14 +83,14 @@ def weights_from_correlations(corrs: list[Column]) -> list[Column]:
 
 
 def retune_weights(plans: DataFrame, outcomes: DataFrame, weekly_risk: DataFrame) -> DataFrame:
-    """One proposed weights row per plan week, effective 14 days after the week began."""
+    """One proposed weights row per plan week, effective 14 days after the week began.
+
+    Outcomes are joined to the weekly risk once and summarised per week in one
+    aggregation (partial sums per task), so the outcomes are read once.
+    """
     weeks = plans.select("week_start").where(F.col("week_start").isNotNull()).distinct()
-    with_risk = (
-        outcomes.join(weekly_risk.select("symbol", "week_start"), ["symbol", "week_start"], "left_semi")
-        .groupBy("week_start").agg(F.count(F.lit(1)).alias("n_joined"))
-    )
-    corr = factor_correlations(tuning_samples(outcomes, weekly_risk))
-    g = weeks.join(with_risk, "week_start", "left").join(corr, "week_start", "left")
+    stats = _week_stats(_with_risk(outcomes, weekly_risk))
+    g = weeks.join(stats, "week_start", "left")
     tuned = weights_from_correlations([F.col(c) for c in CORR_COLS])
     n_joined = F.coalesce(F.col("n_joined"), F.lit(0))
     n = F.coalesce(F.col("n"), F.lit(0))

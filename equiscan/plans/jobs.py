@@ -346,7 +346,8 @@ def trade_outcomes(spark: SparkSession, data_dir: str, week=None) -> DataFrame:
 
 
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
-    d = daily(spark, data_dir)
+    """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
+    d = daily(spark, data_dir).checkpoint()
     sc = S.scored_bars(d, read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "risk_weights"),
                        read_table(spark, data_dir, "norm_bounds"))
     risk = S.weekly_risk(S.last_bar_of_week(sc))
