@@ -99,7 +99,7 @@ def _orphans(df: DataFrame, table: str, master: DataFrame) -> DataFrame:
 def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated and NULL keys, symbols absent from the symbol table, and NULL weights."""
     bars, trades, master = tables["intraday_bars"], tables["trade_log"], tables["symbol_master"]
-    ts_text = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("ts")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    ts_text = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("ts")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     found = [
         _dupes(trades, "trade_log", ["id"], F.col("id").cast("string")),
         _dupes(bars, "intraday_bars", ["symbol", "ts"], F.concat_ws("|", F.col("symbol"), ts_text)),
