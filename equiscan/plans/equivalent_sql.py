@@ -315,8 +315,8 @@ SELECT d.symbol, d.date, p.week_start, d.open, d.high, d.low, d.close,
        ELSE round((100 * (d.close - d.open) / d.open)::DECIMAL(38, 12), 2)::DOUBLE END AS pct_day
 FROM d JOIN p ON p.symbol = d.symbol AND p.week_start = date_trunc('week', d.date)::DATE"""
 
-PARSE_INDEX_FEED_SQL = """
-WITH f AS (
+_INDEX = """
+idx_f AS (
   SELECT fetched_at, raw,
     try_cast(coalesce(
       CASE WHEN json_type(json_extract(raw, '$.date')) = 'VARCHAR' THEN json_extract_string(raw, '$.date') END,
@@ -324,7 +324,7 @@ WITH f AS (
       AS DATE) AS date
   FROM index_feed WHERE json_valid(raw)
 ),
-v AS (
+idx_v AS (
   SELECT fetched_at, date,
     CASE WHEN json_type(json_extract(raw, '$.open')) IN ('DOUBLE','UBIGINT','BIGINT','VARCHAR')
          THEN try_cast(json_extract_string(raw, '$.open') AS DOUBLE) END AS open,
@@ -336,12 +336,351 @@ v AS (
          THEN try_cast(json_extract_string(raw, '$.close') AS DOUBLE) END AS close,
     CASE WHEN json_type(json_extract(raw, '$.volume')) IN ('DOUBLE','UBIGINT','BIGINT','VARCHAR')
          THEN try_cast(json_extract_string(raw, '$.volume') AS DOUBLE) END AS volume
-  FROM f WHERE date IS NOT NULL
-)
+  FROM idx_f WHERE date IS NOT NULL
+),
+idx AS (
 SELECT '^CMPX' AS symbol, date, open, high, low, close, volume FROM (
-  SELECT *, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, close DESC NULLS LAST, high DESC NULLS LAST) rn FROM v
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, close DESC NULLS LAST, high DESC NULLS LAST) rn FROM idx_v
+) WHERE rn = 1
+)"""
+
+PARSE_INDEX_FEED_SQL = "WITH" + _INDEX + "\nSELECT * FROM idx"
+
+# Listing entries with typed fields: title-case key if a non-empty string, else lower-case key.
+def _field(title: str) -> str:
+    lower = title.lower()
+    return (f"coalesce(nullif(CASE WHEN json_type(json_extract(raw, '$.{title}')) = 'VARCHAR' "
+            f"THEN json_extract_string(raw, '$.{title}') END, ''), "
+            f"nullif(CASE WHEN json_type(json_extract(raw, '$.{lower}')) = 'VARCHAR' "
+            f"THEN json_extract_string(raw, '$.{lower}') END, ''))")
+
+
+_LISTING = f"""
+listing AS (
+  SELECT entry_id, fetched_at,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN {_field('Code')} END AS code,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN {_field('Name')} END AS name,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN {_field('Type')} END AS type,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN {_field('Sector')} END AS sector
+  FROM listing_snapshots
+),
+stock AS (
+  SELECT * FROM listing
+  WHERE fetched_at = (SELECT max(fetched_at) FROM listing_snapshots) AND contains(lower(type), 'stock')
+),
+norm AS (
+  SELECT symbol, name, sector, type FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY entry_id DESC) AS rn FROM (
+      SELECT CASE WHEN regexp_replace(code, '^(.*?)\\.JK', '\\1') = '' THEN code
+                  ELSE regexp_replace(code, '^(.*?)\\.JK', '\\1') END AS symbol,
+             name, sector, type, entry_id
+      FROM stock) WHERE symbol IS NOT NULL
+  ) WHERE rn = 1
+),
+split AS (
+  SELECT entry_id,
+    CASE WHEN split_part(trim(code), '.', 1) <> '' THEN split_part(trim(code), '.', 1) ELSE trim(code) END AS symbol,
+    CASE WHEN split_part(trim(code), '.', 2) <> '' THEN split_part(trim(code), '.', 2) ELSE 'JK' END AS exchange,
+    name, sector
+  FROM stock
+)"""
+
+PARSE_LISTING_SQL = "WITH" + _LISTING + "\nSELECT entry_id, fetched_at, code, name, type, sector FROM listing"
+NORMALIZE_SYMBOLS_SQL = "WITH" + _LISTING + "\nSELECT * FROM norm"
+SPLIT_TICKERS_SQL = "WITH" + _LISTING + "\nSELECT * FROM split"
+
+SYNC_SYMBOL_MASTER_SQL = "WITH" + _LISTING + """
+SELECT coalesce(m.symbol, i.symbol) AS symbol, coalesce(i.name, m.name) AS name, coalesce(i.sector, m.sector) AS sector,
+  m.last_synced_at, m.last_fundamentals_at
+FROM symbol_master m FULL OUTER JOIN norm i ON m.symbol = i.symbol"""
+
+SEED_SYMBOL_MASTER_SQL = "WITH" + _LISTING + """,
+inc AS (
+  SELECT symbol, name, sector, true AS present FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY entry_id DESC) AS rn FROM split) WHERE rn = 1
+)
+SELECT coalesce(m.symbol, i.symbol) AS symbol, coalesce(i.name, m.name) AS name, coalesce(m.sector, i.sector) AS sector,
+  CASE WHEN i.present THEN (SELECT max(fetched_at) FROM listing_snapshots) ELSE m.last_synced_at END AS last_synced_at,
+  m.last_fundamentals_at
+FROM symbol_master m FULL OUTER JOIN inc i ON m.symbol = i.symbol"""
+
+_NEWEST_DOC = "WITH" + _FUNDAMENTALS + """,
+newest_doc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM docs)
+  WHERE rn = 1
+)"""
+
+LOAD_FUNDAMENTALS_SQL = _NEWEST_DOC + "\nSELECT symbol, doc_id, fetched_at, payload FROM newest_doc"
+
+ENRICH_SECTORS_SQL = _NEWEST_DOC + """
+SELECT m.symbol, m.name, coalesce(f.sector, m.sector) AS sector, m.last_synced_at,
+  CASE WHEN f.symbol IS NOT NULL THEN (SELECT max(fetched_at) FROM fundamental_docs) ELSE m.last_fundamentals_at END
+    AS last_fundamentals_at
+FROM symbol_master m LEFT JOIN newest_doc f ON m.symbol = f.symbol"""
+
+REGISTER_INDEX_SYMBOL_SQL = """
+SELECT symbol, name, sector, last_synced_at, last_fundamentals_at FROM symbol_master
+UNION ALL
+SELECT '^CMPX', 'Market index', NULL, (SELECT max(last_synced_at) FROM symbol_master), NULL
+WHERE NOT EXISTS (SELECT 1 FROM symbol_master WHERE symbol = '^CMPX')"""
+
+INGEST_INDEX_BARS_SQL = "WITH" + _INDEX + """,
+h AS (SELECT symbol, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY open DESC NULLS LAST) AS rn FROM daily_history)
+  WHERE rn = 1),
+upd AS (
+  SELECT * FROM idx
+  WHERE date > (SELECT coalesce(max(date), DATE '2000-01-01') FROM daily_history WHERE symbol = '^CMPX')
+)
+SELECT * FROM upd
+UNION ALL
+SELECT h.* FROM h WHERE NOT EXISTS (SELECT 1 FROM upd WHERE upd.symbol = h.symbol AND upd.date = h.date)"""
+
+TABLE_SUMMARY_SQL = """
+SELECT 'intraday_bars' AS table_name, count(*)::BIGINT AS n_rows, count(DISTINCT symbol)::BIGINT AS n_symbols,
+  max((ts AT TIME ZONE 'Asia/Jakarta')::DATE) AS newest FROM intraday_bars
+UNION ALL SELECT 'trade_log', count(*), count(DISTINCT symbol), max((ts_open AT TIME ZONE 'Asia/Jakarta')::DATE) FROM trade_log
+UNION ALL SELECT 'daily_history', count(*), count(DISTINCT symbol), max(date) FROM daily_history
+UNION ALL SELECT 'plan_history', count(*), count(DISTINCT symbol), max(week_start) FROM plan_history
+UNION ALL SELECT 'symbol_master', count(*), count(DISTINCT symbol), NULL::DATE FROM symbol_master
+UNION ALL SELECT 'fundamental_docs', count(*), count(DISTINCT symbol), max((fetched_at AT TIME ZONE 'Asia/Jakarta')::DATE)
+  FROM fundamental_docs
+UNION ALL SELECT 'listing_snapshots', count(*), NULL::BIGINT, max((fetched_at AT TIME ZONE 'Asia/Jakarta')::DATE)
+  FROM listing_snapshots"""
+
+
+def _orphans(table: str) -> str:
+    return (f"SELECT 'orphan_symbol', '{table}', symbol, count(*) FROM {table} WHERE symbol IS NOT NULL "
+            f"AND symbol NOT IN (SELECT symbol FROM symbol_master WHERE symbol IS NOT NULL) GROUP BY symbol")
+
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'duplicate_key' AS "check", 'trade_log' AS table_name, id::VARCHAR AS key, count(*)::BIGINT AS n
+  FROM trade_log WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'duplicate_key', 'intraday_bars', symbol || '|' || strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ'), count(*)
+  FROM intraday_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL GROUP BY symbol, ts HAVING count(*) > 1
+UNION ALL SELECT 'null_key', 'intraday_bars', 'ts', count(*) FROM intraday_bars WHERE ts IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'null_key', 'trade_log', 'id', count(*) FROM trade_log WHERE id IS NULL HAVING count(*) > 0
+UNION ALL """ + "\nUNION ALL ".join(_orphans(t) for t in ("intraday_bars", "trade_log", "daily_history", "plan_history",
+                                                          "fundamental_docs")) + """
+UNION ALL SELECT 'null_weight', 'risk_weights', effective_from::VARCHAR, count(*) FROM risk_weights
+  WHERE w_rsi IS NULL OR w_atr IS NULL OR w_beta IS NULL OR w_der IS NULL GROUP BY effective_from"""
+
+_AS_OF = "run_day AS (SELECT max((ts AT TIME ZONE 'Asia/Jakarta')::DATE) AS as_of FROM intraday_bars)"
+
+LATEST_BAR_PER_SYMBOL_SQL = "WITH" + _DAILY + ", " + _AS_OF + """
+SELECT symbol, date, open, high, low, close, volume, (as_of - date)::INT AS days_old FROM (
+  SELECT d.*, run_day.as_of, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+  FROM d, run_day WHERE date <= run_day.as_of
 ) WHERE rn = 1"""
 
+STALE_SYMBOLS_SQL = "WITH" + _DAILY + ", " + _AS_OF + """,
+last AS (SELECT symbol, max(date) AS last_date FROM d GROUP BY symbol)
+SELECT s.symbol, l.last_date, CASE WHEN l.last_date IS NULL THEN 'no_bars' ELSE 'stale' END AS reason
+FROM (SELECT DISTINCT symbol FROM symbol_master) s LEFT JOIN last l USING (symbol), run_day
+WHERE l.last_date IS NULL OR l.last_date < run_day.as_of - 7"""
+
+LOAD_WORK_LIST_SQL = """
+WITH a AS (SELECT max(date) AS as_of FROM daily_history),
+last AS (SELECT symbol, max(date) AS last_date FROM daily_history GROUP BY symbol)
+SELECT s.symbol, l.last_date, coalesce(l.last_date + 1, DATE '2000-01-01') AS from_date, a.as_of AS to_date,
+  coalesce(l.last_date + 1, DATE '2000-01-01') > a.as_of AS up_to_date
+FROM (SELECT DISTINCT symbol FROM symbol_master) s LEFT JOIN last l USING (symbol), a"""
+
+# Distinct trades with local open and close dates.
+_TRADES = """
+trades_d AS (
+  SELECT id, any_value(symbol) AS symbol, any_value(ts_open) AS ts_open, any_value(ts_close) AS ts_close,
+    any_value(entry_price) AS entry_price, any_value(exit_price) AS exit_price, any_value(qty) AS qty
+  FROM trade_log WHERE id IS NOT NULL GROUP BY id
+),
+trades_l AS (
+  SELECT *, (ts_open AT TIME ZONE 'Asia/Jakarta')::DATE AS d_open, (ts_close AT TIME ZONE 'Asia/Jakarta')::DATE AS d_close
+  FROM trades_d
+),
+plans AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, week_start ORDER BY entry_min DESC NULLS LAST) AS rn
+                 FROM plan_history) WHERE rn = 1
+),
+pt AS (
+  SELECT p.symbol, p.week_start, t.id, t.entry_price, t.exit_price, t.qty
+  FROM plans p LEFT JOIN trades_l t ON t.symbol = p.symbol AND t.d_open BETWEEN p.week_start AND p.week_start + 4
+)"""
+
+WEEK_TRADES_SQL = "WITH" + _TRADES + """,
+wk AS (SELECT max(d_open) - (isodow(max(d_open)) - 1)::INT - 7 AS w FROM trades_l)
+SELECT id, symbol, d_open, d_close, entry_price, exit_price, qty FROM trades_l, wk WHERE d_open BETWEEN wk.w AND wk.w + 4"""
+
+PLAN_TRADES_SQL = "WITH" + _TRADES + "\nSELECT * FROM pt"
+
+_EXT_OC = """
+ext AS (
+  SELECT p.symbol, p.week_start, min(d.low) AS min_low, max(d.high) AS max_high
+  FROM plans p LEFT JOIN d ON d.symbol = p.symbol AND d.date BETWEEN p.week_start AND p.week_start + 4
+  GROUP BY p.symbol, p.week_start
+),
+oc0 AS (
+  SELECT pt.symbol, pt.week_start, pt.id, coalesce(pt.entry_price, (p.entry_min + p.entry_max) / 2) AS fill_price,
+    pt.exit_price, p.entry_min - p.stop_loss AS risk_per_share, ext.min_low, ext.max_high, p.target_1, p.target_2, p.stop_loss
+  FROM pt JOIN plans p USING (symbol, week_start) JOIN ext USING (symbol, week_start)
+),
+oc AS (
+  SELECT symbol, week_start, id, fill_price, exit_price, risk_per_share, min_low, max_high,
+    CASE WHEN exit_price IS NOT NULL THEN (exit_price - fill_price) / nullif(risk_per_share, 0)
+         WHEN fill_price IS NULL THEN 0.0
+         WHEN max_high >= target_2 THEN (target_2 - fill_price) / nullif(risk_per_share, 0)
+         WHEN max_high >= target_1 THEN (target_1 - fill_price) / nullif(risk_per_share, 0)
+         WHEN min_low <= stop_loss THEN (stop_loss - fill_price) / nullif(risk_per_share, 0)
+         ELSE 0.0 END AS r_multiple
+  FROM oc0
+)"""
+
+_OUTCOMES = _DAILY + "," + _TRADES + "," + _EXT_OC
+
+TRADE_OUTCOMES_SQL = "WITH" + _OUTCOMES + "\nSELECT * FROM oc"
+
+_TUNING = _SCORED + "," + _TRADES + "," + _EXT_OC + """,
+wr AS (SELECT symbol, week_start, rsi_norm, atrp_norm, beta_norm, der_norm FROM weekly WHERE has_config),
+joined AS (
+  SELECT oc.*, wr.rsi_norm, wr.atrp_norm, wr.beta_norm, wr.der_norm, wr.symbol IS NOT NULL AS has_risk,
+    coalesce(wr.symbol IS NOT NULL AND oc.r_multiple IS NOT NULL AND wr.rsi_norm IS NOT NULL AND wr.atrp_norm IS NOT NULL
+             AND wr.beta_norm IS NOT NULL AND wr.der_norm IS NOT NULL, false) AS complete
+  FROM oc LEFT JOIN wr USING (symbol, week_start)
+),
+samples AS (SELECT symbol, week_start, id, r_multiple, rsi_norm, atrp_norm, beta_norm, der_norm FROM joined WHERE complete),
+corr AS (
+  SELECT week_start, count(*)::BIGINT AS n,
+    CASE WHEN count(*) < 5 OR round(var_pop(rsi_norm), 12) = 0 OR round(var_pop(r_multiple), 12) = 0 THEN 0.0
+         ELSE greatest(least(covar_pop(rsi_norm, r_multiple) / sqrt(var_pop(rsi_norm) * var_pop(r_multiple)), 1), -1) END AS corr_rsi,
+    CASE WHEN count(*) < 5 OR round(var_pop(atrp_norm), 12) = 0 OR round(var_pop(r_multiple), 12) = 0 THEN 0.0
+         ELSE greatest(least(covar_pop(atrp_norm, r_multiple) / sqrt(var_pop(atrp_norm) * var_pop(r_multiple)), 1), -1) END AS corr_atr,
+    CASE WHEN count(*) < 5 OR round(var_pop(beta_norm), 12) = 0 OR round(var_pop(r_multiple), 12) = 0 THEN 0.0
+         ELSE greatest(least(covar_pop(beta_norm, r_multiple) / sqrt(var_pop(beta_norm) * var_pop(r_multiple)), 1), -1) END AS corr_beta,
+    CASE WHEN count(*) < 5 OR round(var_pop(der_norm), 12) = 0 OR round(var_pop(r_multiple), 12) = 0 THEN 0.0
+         ELSE greatest(least(covar_pop(der_norm, r_multiple) / sqrt(var_pop(der_norm) * var_pop(r_multiple)), 1), -1) END AS corr_der
+  FROM samples GROUP BY week_start
+)"""
+
+TUNING_SAMPLES_SQL = "WITH" + _TUNING + "\nSELECT * FROM samples"
+FACTOR_CORRELATIONS_SQL = "WITH" + _TUNING + "\nSELECT * FROM corr"
+
+RETUNE_RISK_WEIGHTS_SQL = "WITH" + _TUNING + """,
+wk AS (
+  SELECT w.week_start, coalesce(j.n_joined, 0) AS n_joined, coalesce(c.n, 0) AS n,
+    greatest(c.corr_rsi, 0) AS c1, greatest(c.corr_atr, 0) AS c2, greatest(c.corr_beta, 0) AS c3, greatest(c.corr_der, 0) AS c4
+  FROM (SELECT DISTINCT week_start FROM plan_history) w
+  LEFT JOIN (SELECT week_start, count(*) FILTER (WHERE has_risk) AS n_joined FROM joined GROUP BY week_start) j USING (week_start)
+  LEFT JOIN corr c USING (week_start)
+),
+sh AS (
+  SELECT *, CASE WHEN c1 + c2 + c3 + c4 = 0 THEN 1.0 ELSE c1 + c2 + c3 + c4 END AS s FROM wk
+),
+cl AS (
+  SELECT *, least(greatest(c1 / s, 0.1), 0.5) AS k1, least(greatest(c2 / s, 0.1), 0.5) AS k2,
+    least(greatest(c3 / s, 0.1), 0.5) AS k3, least(greatest(c4 / s, 0.1), 0.5) AS k4 FROM sh
+)
+SELECT week_start + 14 AS effective_from,
+  CASE WHEN n_joined > 0 AND n >= 5 THEN k1 / (k1 + k2 + k3 + k4) ELSE 0.3 END AS w_rsi,
+  CASE WHEN n_joined > 0 AND n >= 5 THEN k2 / (k1 + k2 + k3 + k4) ELSE 0.3 END AS w_atr,
+  CASE WHEN n_joined > 0 AND n >= 5 THEN k3 / (k1 + k2 + k3 + k4) ELSE 0.2 END AS w_beta,
+  CASE WHEN n_joined > 0 AND n >= 5 THEN k4 / (k1 + k2 + k3 + k4) ELSE 0.2 END AS w_der,
+  CASE WHEN n_joined = 0 THEN 'no data' WHEN n < 5 THEN 'few samples' ELSE 'auto-tuned via tradelog' END AS note
+FROM cl"""
+
+_STATUS = _DAILY + """,
+p_status AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, week_start ORDER BY entry_min) rn
+                            FROM plan_history) WHERE rn = 1),
+st AS (
+  SELECT d.symbol, d.date, p.week_start, d.open, d.high, d.low, d.close,
+    CASE WHEN d.high >= p.target_2 THEN 'TP2' WHEN d.high >= p.target_1 THEN 'TP1' WHEN d.low <= p.stop_loss THEN 'SL'
+         WHEN d.low <= p.entry_max AND d.high >= p.entry_min THEN 'ENTRY' ELSE 'WATCH' END AS status,
+    CASE WHEN d.open IS NULL OR d.open = 0 OR d.close IS NULL THEN NULL
+         ELSE round((100 * (d.close - d.open) / d.open)::DECIMAL(38, 12), 2)::DOUBLE END AS pct_day
+  FROM d JOIN p_status p ON p.symbol = d.symbol AND p.week_start = date_trunc('week', d.date)::DATE
+),
+rep AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date ORDER BY status, symbol)::INT AS pos FROM st)
+  WHERE pos <= 30
+)"""
+
+EOD_REPORT_SQL = "WITH" + _STATUS + "\nSELECT * FROM rep"
+
+EOD_DIGEST_SQL = "WITH" + _STATUS + """
+SELECT date, count(*)::INT AS n_lines,
+  string_agg(symbol || chr(9) || status || chr(9) || 'Δ' || printf('%.2f', coalesce(pct_day, 0.0)) || '%' || chr(9)
+             || 'C:' || regexp_replace(regexp_replace(close::DECIMAL(38, 12)::VARCHAR, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', ''),
+             chr(10) ORDER BY pos) AS digest
+FROM rep GROUP BY date"""
+
+PLAN_DIGEST_SQL = "WITH pl AS (" + WEEKLY_PLAN_SQL.strip() + """)
+SELECT week_start, count(*)::INT AS n_lines,
+  string_agg(symbol || chr(9) || 'R:' || printf('%.2f', risk_score) || chr(9) || 'W:' || printf('%.2f', reward_score)
+    || chr(9) || 'RR:' || printf('%.2f', coalesce(rr_ratio, 0.0)) || chr(9) || 'Entry:' || printf('%.2f', entry_min)
+    || '–' || printf('%.2f', entry_max) || chr(9) || 'SL:' || printf('%.2f', stop_loss) || chr(9) || 'TP1:'
+    || printf('%.2f', target_1) || chr(9) || 'TP2:' || printf('%.2f', target_2) || chr(9) || 'Sz:' || position_sz::VARCHAR,
+    chr(10) ORDER BY rr_rank) AS digest
+FROM pl GROUP BY week_start"""
+
+SCORE_HISTORY_SQL = "WITH" + _SCORED + """,
+pk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, week_start ORDER BY entry_min DESC NULLS LAST) rn
+                      FROM plan_history) WHERE rn = 1),
+sym AS (SELECT symbol FROM pk GROUP BY symbol ORDER BY count(*) DESC, symbol ASC LIMIT 1),
+r AS (SELECT week_start, score, CASE WHEN round(score, 9) < 0.30 THEN 'LOW' WHEN round(score, 9) < 0.60 THEN 'MED'
+                                     ELSE 'HIGH' END AS bucket
+      FROM weekly WHERE has_config AND symbol = (SELECT symbol FROM sym)),
+w AS (SELECT week_start, reward_score FROM weekly WHERE symbol = (SELECT symbol FROM sym)),
+pl AS (SELECT week_start, entry_min, stop_loss, target_1, position_sz FROM pk WHERE symbol = (SELECT symbol FROM sym)),
+j AS (
+  SELECT coalesce(r.week_start, w.week_start) AS week_start, r.score, r.bucket, w.reward_score
+  FROM r FULL OUTER JOIN w ON r.week_start = w.week_start
+)
+SELECT coalesce(j.week_start, pl.week_start) AS week_start, j.score, j.bucket, j.reward_score, pl.entry_min, pl.stop_loss,
+  pl.target_1, pl.position_sz, row_number() OVER (ORDER BY coalesce(j.week_start, pl.week_start) DESC)::INT AS pos
+FROM j FULL OUTER JOIN pl ON j.week_start = pl.week_start"""
+
+RISK_AS_OF_SQL = "WITH" + _ENRICHED + "," + _FUNDAMENTALS + ", " + _AS_OF + """,
+lb AS (SELECT * FROM (SELECT ind.*, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+                      FROM ind, run_day WHERE date <= run_day.as_of) WHERE rn = 1),
+cw AS (SELECT w.* FROM risk_weights w, run_day WHERE w.effective_from =
+         (SELECT max(effective_from) FROM risk_weights WHERE effective_from <= run_day.as_of)),
+cb AS (SELECT b.* FROM norm_bounds b, run_day WHERE b.effective_from =
+         (SELECT max(effective_from) FROM norm_bounds WHERE effective_from <= run_day.as_of)),
+dd AS (SELECT symbol, first(debt_equity ORDER BY fetched_at DESC, doc_id DESC) AS debt_equity FROM docs, run_day
+       WHERE (fetched_at AT TIME ZONE 'Asia/Jakarta')::DATE <= run_day.as_of GROUP BY symbol),
+f AS (
+  SELECT lb.symbol, date_trunc('week', lb.date)::DATE AS week_start, cw.w_rsi, cw.w_atr, cw.w_beta, cw.w_der,
+    least(greatest(coalesce(CASE WHEN cb.rsi_high - cb.rsi_low = 0 THEN NULL ELSE (lb.rsi_14 - cb.rsi_low) / (cb.rsi_high - cb.rsi_low) END, 0), 0), 1) AS rsi_norm,
+    least(greatest(coalesce(CASE WHEN cb.atrp_high - cb.atrp_low = 0 THEN NULL ELSE (lb.atr_pct - cb.atrp_low) / (cb.atrp_high - cb.atrp_low) END, 0), 0), 1) AS atrp_norm,
+    least(greatest(coalesce(CASE WHEN cb.beta_high - cb.beta_low = 0 THEN NULL ELSE (1.0 - cb.beta_low) / (cb.beta_high - cb.beta_low) END, 0), 0), 1) AS beta_norm,
+    least(greatest(coalesce(CASE WHEN cb.der_high - cb.der_low = 0 THEN NULL ELSE (coalesce(dd.debt_equity, 1.0) - cb.der_low) / (cb.der_high - cb.der_low) END, 0), 0), 1) AS der_norm
+  FROM lb CROSS JOIN cw CROSS JOIN cb LEFT JOIN dd ON dd.symbol = lb.symbol
+)
+SELECT symbol, week_start, rsi_norm, atrp_norm, beta_norm, der_norm,
+  w_rsi * rsi_norm + w_atr * atrp_norm + w_beta * beta_norm + w_der * der_norm AS score,
+  CASE WHEN round(w_rsi * rsi_norm + w_atr * atrp_norm + w_beta * beta_norm + w_der * der_norm, 9) < 0.30 THEN 'LOW'
+       WHEN round(w_rsi * rsi_norm + w_atr * atrp_norm + w_beta * beta_norm + w_der * der_norm, 9) < 0.60 THEN 'MED'
+       ELSE 'HIGH' END AS bucket
+FROM f"""
+
+WEEKLY_REWARD_COMPAT_SQL = "WITH" + _SCORED + """
+SELECT symbol, week_start, 0.0 AS mom_norm, trend_norm, bb_norm, 0.0 AS vol_norm, sector_norm,
+  0.25 * trend_norm + 0.20 * bb_norm + 0.15 * sector_norm AS reward_score
+FROM weekly"""
+
+SEED_RISK_WEIGHTS_SQL = """
+WITH a AS (SELECT max(effective_from) + (7 - (isodow(max(effective_from)) - 1))::INT AS d FROM risk_weights)
+SELECT * FROM risk_weights
+UNION ALL
+SELECT a.d, 0.3, 0.3, 0.2, 0.2, NULL, a.d::TIMESTAMPTZ FROM a
+WHERE NOT EXISTS (SELECT 1 FROM risk_weights WHERE effective_from = a.d)"""
+
+SEED_NORM_BOUNDS_SQL = """
+WITH a AS (SELECT max(effective_from) + (7 - (isodow(max(effective_from)) - 1))::INT AS d FROM norm_bounds)
+SELECT * FROM norm_bounds
+UNION ALL
+SELECT a.d, 30.0, 70.0, 1.5, 10.0, 0.6, 1.4, 0.3, 1.5, NULL, a.d::TIMESTAMPTZ FROM a
+WHERE NOT EXISTS (SELECT 1 FROM norm_bounds WHERE effective_from = a.d)"""
+
 # Query name -> statement, for the queries restated here.
 BY_QUERY = {
     "validate_intraday_bars": VALIDATE_INTRADAY_BARS_SQL,
@@ -377,4 +716,32 @@ BY_QUERY = {
     "active_config": ACTIVE_CONFIG_SQL,
     "daily_plan_status": DAILY_PLAN_STATUS_SQL,
     "parse_index_feed": PARSE_INDEX_FEED_SQL,
+    "parse_listing": PARSE_LISTING_SQL,
+    "normalize_symbols": NORMALIZE_SYMBOLS_SQL,
+    "split_tickers": SPLIT_TICKERS_SQL,
+    "sync_symbol_master": SYNC_SYMBOL_MASTER_SQL,
+    "seed_symbol_master": SEED_SYMBOL_MASTER_SQL,
+    "load_fundamentals": LOAD_FUNDAMENTALS_SQL,
+    "enrich_sectors": ENRICH_SECTORS_SQL,
+    "register_index_symbol": REGISTER_INDEX_SYMBOL_SQL,
+    "ingest_index_bars": INGEST_INDEX_BARS_SQL,
+    "table_summary": TABLE_SUMMARY_SQL,
+    "constraint_audit": CONSTRAINT_AUDIT_SQL,
+    "latest_bar_per_symbol": LATEST_BAR_PER_SYMBOL_SQL,
+    "stale_symbols": STALE_SYMBOLS_SQL,
+    "load_work_list": LOAD_WORK_LIST_SQL,
+    "week_trades": WEEK_TRADES_SQL,
+    "plan_trades": PLAN_TRADES_SQL,
+    "trade_outcomes": TRADE_OUTCOMES_SQL,
+    "tuning_samples": TUNING_SAMPLES_SQL,
+    "factor_correlations": FACTOR_CORRELATIONS_SQL,
+    "retune_risk_weights": RETUNE_RISK_WEIGHTS_SQL,
+    "eod_report": EOD_REPORT_SQL,
+    "eod_digest": EOD_DIGEST_SQL,
+    "plan_digest": PLAN_DIGEST_SQL,
+    "score_history": SCORE_HISTORY_SQL,
+    "risk_as_of": RISK_AS_OF_SQL,
+    "weekly_reward_compat": WEEKLY_REWARD_COMPAT_SQL,
+    "seed_risk_weights": SEED_RISK_WEIGHTS_SQL,
+    "seed_norm_bounds": SEED_NORM_BOUNDS_SQL,
 }
