@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscan import EXCHANGE_TZ
+from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
 from equiscan.functions import local_date
 from equiscan.operators import bars as B
 from equiscan.operators import scoring as S
@@ -23,9 +23,16 @@ def daily(spark: SparkSession, data_dir: str, tz: str = EXCHANGE_TZ) -> DataFram
     return B.daily_bar_table(read_table(spark, data_dir, "intraday_bars"), read_table(spark, data_dir, "daily_history"), tz)
 
 
-def scored(spark: SparkSession, data_dir: str, compat: bool = False, tz: str = EXCHANGE_TZ) -> DataFrame:
+def stocks(daily_bars: DataFrame, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """Daily bars without the excluded symbols (by default the market index)."""
+    return daily_bars.where(~F.col("symbol").isin(*exclude)) if exclude else daily_bars
+
+
+def scored(spark: SparkSession, data_dir: str, compat: bool = False, tz: str = EXCHANGE_TZ,
+           exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """Scored daily bars of every symbol except ``exclude`` (by default the market index)."""
     return S.scored_bars(
-        daily(spark, data_dir, tz), read_table(spark, data_dir, "fundamental_docs"),
+        stocks(daily(spark, data_dir, tz), exclude), read_table(spark, data_dir, "fundamental_docs"),
         read_table(spark, data_dir, "risk_weights"), read_table(spark, data_dir, "norm_bounds"), compat, tz,
     )
 

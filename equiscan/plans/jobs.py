@@ -23,7 +23,9 @@ from equiscan.operators import scoring as S
 from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
 from equiscan.operators import tuning as TU
-from equiscan.plans.inputs import daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored
+from equiscan.plans.inputs import (
+    daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks,
+)
 from equiscan.sources import feeds as FD
 from equiscan.sources.tables import read_table
 
@@ -120,28 +122,30 @@ def trailing_volume_20(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- breadth
 
 
-def advance_decline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BR.advance_decline(daily(spark, data_dir))
+def advance_decline(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return BR.advance_decline(stocks(daily(spark, data_dir), exclude))
 
 
-def market_breadth(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    return BR.market_breadth(daily(spark, data_dir), compat)
+def market_breadth(spark: SparkSession, data_dir: str, compat: bool = False, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """Daily advance/decline counts and shares above the 20- and 50-bar averages (index excluded)."""
+    return BR.market_breadth(stocks(daily(spark, data_dir), exclude), compat)
 
 
 def market_breadth_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BR.market_breadth(daily(spark, data_dir), compat=True)
+    return market_breadth(spark, data_dir, compat=True)
 
 
-def sector_rotation(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    return BR.sector_rotation(daily(spark, data_dir), read_table(spark, data_dir, "symbol_master"), compat)
+def sector_rotation(spark: SparkSession, data_dir: str, compat: bool = False, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """Weekly sector shares above averages and median one-week momentum (index excluded)."""
+    return BR.sector_rotation(stocks(daily(spark, data_dir), exclude), read_table(spark, data_dir, "symbol_master"), compat)
 
 
 def sector_rotation_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_rotation(spark, data_dir, compat=True)
 
 
-def sector_momentum_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BR.sector_momentum_approx(daily(spark, data_dir), read_table(spark, data_dir, "symbol_master"))
+def sector_momentum_approx(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return BR.sector_momentum_approx(stocks(daily(spark, data_dir), exclude), read_table(spark, data_dir, "symbol_master"))
 
 
 # ---------------------------------------------------------------- symbols and feeds
@@ -247,9 +251,9 @@ def weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.weekly_risk(S.last_bar_of_week(scored(spark, data_dir)))
 
 
-def risk_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def risk_as_of(spark: SparkSession, data_dir: str, as_of=None, exclude=(INDEX_SYMBOL,)) -> DataFrame:
     as_of = as_of or newest_bar_day(spark, data_dir)
-    return S.risk_as_of(daily(spark, data_dir), read_table(spark, data_dir, "fundamental_docs"),
+    return S.risk_as_of(stocks(daily(spark, data_dir), exclude), read_table(spark, data_dir, "fundamental_docs"),
                         read_table(spark, data_dir, "risk_weights"), read_table(spark, data_dir, "norm_bounds"), as_of)
 
 
@@ -347,7 +351,7 @@ def trade_outcomes(spark: SparkSession, data_dir: str, week=None) -> DataFrame:
 
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
     """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
-    d = daily(spark, data_dir).checkpoint()
+    d = stocks(daily(spark, data_dir)).checkpoint()
     sc = S.scored_bars(d, read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "risk_weights"),
                        read_table(spark, data_dir, "norm_bounds"))
     risk = S.weekly_risk(S.last_bar_of_week(sc))

@@ -24,7 +24,7 @@ from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
 from equiscan.operators import tuning as TU
 from equiscan.operators.merge import changed_rows
-from equiscan.plans.inputs import monday_before, newest_bar_day
+from equiscan.plans.inputs import monday_before, newest_bar_day, stocks
 from equiscan.plans.store import Store
 from equiscan.sources import feeds as FD
 from equiscan.sources.tables import fresh_dir, read_table
@@ -34,20 +34,15 @@ FACT_TABLES = ["daily_bars", "indicators", "weekly_risk", "weekly_reward", "week
                "fundamentals", "risk_weights", "norm_bounds"]
 
 
-def _stocks(daily: DataFrame, exclude=(INDEX_SYMBOL,)) -> DataFrame:
-    """Scoring, breadth and planning leave the market index out."""
-    return daily.where(~F.col("symbol").isin(*exclude)) if exclude else daily
-
-
 def _derived(store: Store, daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame,
              symbols: DataFrame, now, weeks=None, days=None) -> None:
     """Write indicators, weekly scores, breadth and rotation from the daily table.
 
     ``weeks`` / ``days`` restrict what is written (windows still see full history).
     """
-    stocks = _stocks(daily)
-    sc = S.scored_bars(stocks, docs, weights, bounds)
-    ind = I.indicators(stocks)
+    listed = stocks(daily)
+    sc = S.scored_bars(listed, docs, weights, bounds)
+    ind = I.indicators(listed)
     if days is not None:
         ind = ind.join(F.broadcast(days), "date", "left_semi")
     store.upsert("indicators", ind, keep=["ema_12", "ema_26", "macd", "macd_sig", "beta_1y"])
@@ -56,7 +51,7 @@ def _derived(store: Store, daily: DataFrame, docs: DataFrame, weights: DataFrame
         weekly = weekly.join(F.broadcast(weeks), "week_start", "left_semi")
     store.upsert("weekly_risk", S.weekly_risk(weekly))
     store.upsert("weekly_reward", S.weekly_reward(weekly))
-    e = I.enriched_bars(stocks)
+    e = I.enriched_bars(listed)
     br = BR.breadth_from_enriched(e).withColumn("created_at", F.lit(now).cast("timestamp"))
     if days is not None:
         br = br.join(F.broadcast(days), "date", "left_semi")
@@ -92,7 +87,7 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store.replace("fundamentals", SY.load_fundamentals(docs))
     store.replace("norm_bounds", bounds)
     _derived(store, daily, docs, weights, bounds, store.read("symbol_master"), now)
-    sc = S.scored_bars(_stocks(daily), docs, weights, bounds)
+    sc = S.scored_bars(stocks(daily), docs, weights, bounds)
     plan = P.weekly_plan(sc)
     store.upsert("weekly_plan", plan)
     store.upsert("plan_digest", P.plan_digest(store.read("weekly_plan")))
@@ -188,11 +183,11 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     monday = as_of - dt.timedelta(days=as_of.weekday())
     before = as_of - dt.timedelta(days=1)
     weights, bounds = store.read("risk_weights"), store.read("norm_bounds")
-    snap = S.risk_as_of(_stocks(daily), docs, weights, bounds, before)
-    reward = S.reward_factors(S.scored_bars(_stocks(daily).where(F.col("date") <= F.lit(before)), docs, weights, bounds))
-    last = B.latest_bar(_stocks(daily), before).select("symbol", "date", "close")
+    snap = S.risk_as_of(stocks(daily), docs, weights, bounds, before)
+    reward = S.reward_factors(S.scored_bars(stocks(daily).where(F.col("date") <= F.lit(before)), docs, weights, bounds))
+    last = B.latest_bar(stocks(daily), before).select("symbol", "date", "close")
     cands = (snap.join(last, "symbol").join(reward.select("symbol", "date", "reward_score"), ["symbol", "date"], "left")
-             .join(I.atr(_stocks(daily).where(F.col("date") <= F.lit(before))), ["symbol", "date"], "left"))
+             .join(I.atr(stocks(daily).where(F.col("date") <= F.lit(before))), ["symbol", "date"], "left"))
     cands = cands.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
                          F.coalesce("reward_score", F.lit(0.0)).alias("reward_score"),
                          F.col("close").alias("ref_close"), "atr_14")
@@ -217,7 +212,7 @@ def walk_forward_retune(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     weights = read_table(spark, data_dir, "risk_weights")
     bounds = read_table(spark, data_dir, "norm_bounds")
     docs, trades = read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "trade_log")
-    daily = _stocks(B.daily_bar_table(read_table(spark, data_dir, "intraday_bars"),
+    daily = stocks(B.daily_bar_table(read_table(spark, data_dir, "intraday_bars"),
                                       read_table(spark, data_dir, "daily_history")))
     sc = S.scored_bars(daily, docs, weights, bounds)
     cands = sc.where((F.weekday("date") == 0) & F.col("has_config")).select(
