@@ -1,8 +1,10 @@
 """Join helpers with checked sizes.
 
 A side is broadcast only after counting it: the count is a cheap job on an
-already small input (a config table, a plan list, distinct dates), and beyond
-the limit the join is left to a shuffle join that AQE may still convert.
+already small input (a plan list, the symbol dimension, per-symbol fundamentals
+ranges), and beyond the limit the join is left to a shuffle join that AQE may
+still convert at run time.  The sides passed here are narrow (a handful of
+columns), so the row limit keeps a broadcast to tens of megabytes.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows up to which a side counts as small enough to ship to every executor.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:

@@ -16,7 +16,6 @@ from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
 from equiscan.functions import local_date, week_start
 from equiscan.operators import bars as B
 from equiscan.operators import breadth as BR
-from equiscan.operators import config as C
 from equiscan.operators import indicators as I
 from equiscan.operators import planning as P
 from equiscan.operators import scoring as S
