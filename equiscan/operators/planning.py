@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.functions import fixed2, plain_number, week_start, weekday_index
+from equiscan.operators.joins import broadcast_if_small
 from equiscan.operators.merge import one_row_per_key
 from equiscan.operators.scoring import rank_in_week, safe_div
 
@@ -118,13 +119,17 @@ def plan_status() -> Column:
 
 
 def daily_plan_status(daily: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each daily bar of a planned symbol in its plan week, checked against the plan."""
+    """Each daily bar of a planned symbol in its plan week, checked against the plan.
+
+    Plans are a few rows a week, so after a size check they are broadcast and
+    the bars are not re-shuffled for the join.
+    """
     p = one_row_per_key(plans, ["symbol", "week_start"]).select(
         "symbol", "week_start", "entry_min", "entry_max", "stop_loss", "target_1", "target_2"
     )
     pct = F.round(F.try_divide(100.0 * (F.col("close") - F.col("open")), F.col("open")), 2)
     bars = daily.withColumn("week_start", week_start("date"))
-    return bars.join(p, ["symbol", "week_start"]).select(
+    return bars.join(broadcast_if_small(p), ["symbol", "week_start"]).select(
         "symbol", "date", "week_start", "open", "high", "low", "close",
         plan_status().alias("status"), pct.alias("pct_day"),
     )

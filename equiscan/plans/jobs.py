@@ -27,7 +27,7 @@ from equiscan.plans.inputs import (
     daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks,
 )
 from equiscan.sources import feeds as FD
-from equiscan.sources.tables import read_table
+from equiscan.sources.tables import read_table, work_dir
 
 # ---------------------------------------------------------------- bars
 
@@ -351,6 +351,7 @@ def trade_outcomes(spark: SparkSession, data_dir: str, week=None) -> DataFrame:
 
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
     """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
+    work_dir(spark)
     d = stocks(daily(spark, data_dir)).checkpoint()
     sc = S.scored_bars(d, read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "risk_weights"),
                        read_table(spark, data_dir, "norm_bounds"))

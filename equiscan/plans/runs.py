@@ -22,11 +22,12 @@ from equiscan.operators import scoring as S
 from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
 from equiscan.operators import tuning as TU
+from equiscan.operators.joins import broadcast_if_small
 from equiscan.operators.merge import changed_rows
 from equiscan.plans.inputs import monday_before, newest_bar_day, stocks
 from equiscan.plans.store import Store
 from equiscan.sources import feeds as FD
-from equiscan.sources.tables import fresh_dir, read_table
+from equiscan.sources.tables import fresh_dir, read_table, work_dir
 
 FACT_TABLES = ["daily_bars", "indicators", "weekly_risk", "weekly_reward", "weekly_plan", "plan_digest",
                "breadth_daily", "sector_rotation", "quarantine_intraday", "quarantine_trades", "symbol_master",
@@ -34,30 +35,34 @@ FACT_TABLES = ["daily_bars", "indicators", "weekly_risk", "weekly_reward", "week
 
 
 def _derived(store: Store, daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame,
-             symbols: DataFrame, now, weeks=None, days=None) -> None:
+             symbols: DataFrame, now, since: DataFrame | None = None) -> None:
     """Write indicators, weekly scores, breadth and rotation from the daily table.
 
-    ``weeks`` / ``days`` restrict what is written (windows still see full history).
+    Windows always see each symbol's full history.  With ``since`` (symbol,
+    from_date: the earliest changed day per symbol) only rows that a change can
+    reach are rewritten: a symbol's rows from its earliest changed day on, and
+    breadth and rotation from the earliest changed day of any symbol.
     """
     listed = stocks(daily)
     sc = S.scored_bars(listed, docs, weights, bounds)
     ind = I.indicators(listed)
-    if days is not None:
-        ind = ind.join(F.broadcast(days), "date", "left_semi")
-    store.upsert("indicators", ind, keep=["ema_12", "ema_26", "macd", "macd_sig", "beta_1y"])
     weekly = S.last_bar_of_week(sc)
-    if weeks is not None:
-        weekly = weekly.join(F.broadcast(weeks), "week_start", "left_semi")
-    store.upsert("weekly_risk", S.weekly_risk(weekly))
-    store.upsert("weekly_reward", S.weekly_reward(weekly))
     e = I.enriched_bars(listed)
     br = BR.breadth_from_enriched(e).withColumn("created_at", F.lit(now).cast("timestamp"))
-    if days is not None:
-        br = br.join(F.broadcast(days), "date", "left_semi")
-    store.upsert("breadth_daily", br, keep=["created_at"])
     rot = BR.sector_rotation_from_enriched(e, symbols)
-    if weeks is not None:
-        rot = rot.join(F.broadcast(weeks), "week_start", "left_semi")
+    if since is not None:
+        first_day = since.agg(F.min("from_date")).first()[0]
+        if first_day is None:
+            return
+        reach = broadcast_if_small(since)
+        ind = ind.join(reach, "symbol").where(F.col("date") >= F.col("from_date")).drop("from_date")
+        weekly = weekly.join(reach, "symbol").where(F.col("week_start") >= week_start("from_date")).drop("from_date")
+        br = br.where(F.col("date") >= F.lit(first_day))
+        rot = rot.where(F.col("week_start") >= week_start(F.lit(first_day)))
+    store.upsert("indicators", ind, keep=["ema_12", "ema_26", "macd", "macd_sig", "beta_1y"])
+    store.upsert("weekly_risk", S.weekly_risk(weekly))
+    store.upsert("weekly_reward", S.weekly_reward(weekly))
+    store.upsert("breadth_daily", br, keep=["created_at"])
     store.upsert("sector_rotation", rot)
 
 
@@ -99,13 +104,18 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.counts(FACT_TABLES)
 
 
-def _seed(store: Store, spark: SparkSession, data_dir: str) -> None:
-    """Start a store from the stored inputs when it is empty."""
-    if not store.exists("daily_bars"):
+def _seed(store: Store, spark: SparkSession, data_dir: str, now) -> None:
+    """Start a store from the stored inputs when it is empty, derived tables included."""
+    fresh = not store.exists("daily_bars")
+    if fresh:
         store.upsert("daily_bars", read_table(spark, data_dir, "daily_history"))
     for name in ("symbol_master", "risk_weights", "norm_bounds"):
         if not store.exists(name):
             store.replace(name, read_table(spark, data_dir, name))
+    if fresh:
+        docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(now))
+        _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
+                 store.read("symbol_master"), now)
     if not store.exists("weekly_plan"):
         store.upsert("weekly_plan", read_table(spark, data_dir, "plan_history").select(
             "symbol", "week_start", F.lit(None).cast("double").alias("risk_score"),
@@ -125,9 +135,10 @@ def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     the touched days and weeks only.
     """
     store = _store(spark, store_dir)
-    _seed(store, spark, data_dir)
+    work_dir(spark)
     as_of = dt.date.fromisoformat(str(as_of)) if as_of else newest_bar_day(spark, data_dir)
     run_at = dt.datetime.combine(as_of, dt.time(9, 35), dt.timezone.utc)
+    _seed(store, spark, data_dir, run_at)
     bars = read_table(spark, data_dir, "intraday_bars").where(F.col("received_at") <= F.lit(run_at))
     today = bars.where(local_date("received_at", tz) == F.lit(as_of))
     store.upsert("quarantine_intraday", B.quarantined_intraday_bars(today))
@@ -140,11 +151,10 @@ def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     # Materialised before the write: afterwards the stored files it came from are replaced.
     changed = changed_rows(merged, stored, B.DAILY_COLS).checkpoint()
     store.upsert("daily_bars", changed)
-    days = changed.select("date").distinct()
-    weeks = days.select(week_start("date").alias("week_start")).distinct()
+    since = changed.groupBy("symbol").agg(F.min("date").alias("from_date"))
     docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(run_at))
     _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
-             store.read("symbol_master"), run_at, weeks=weeks, days=days)
+             store.read("symbol_master"), run_at, since=since)
     return spark.createDataFrame([(as_of, changed.count())], "as_of date, changed_daily_rows bigint")
 
 
@@ -155,9 +165,10 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     the run day, scored under the settings in force on ``as_of``.
     """
     store = _store(spark, store_dir)
-    _seed(store, spark, data_dir)
+    work_dir(spark)
     as_of = dt.date.fromisoformat(str(as_of)) if as_of else newest_bar_day(spark, data_dir)
     now = dt.datetime.combine(as_of, dt.time(1, 0), dt.timezone.utc)
+    _seed(store, spark, data_dir, now)
     listing = read_table(spark, data_dir, "listing_snapshots").where(F.col("fetched_at") <= F.lit(now))
     docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(now))
     master = store.read("symbol_master")

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equiscan.operators.merge import changed_rows, upsert_columns, upsert_replace
 from equiscan.sources.tables import fresh_dir, path_exists, remove_own_dir, upsert_partitions
@@ -53,8 +56,20 @@ class Store:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def _schema_path(self, name: str) -> str:
+        return f"{self.path(name)}/_schema"
+
+    def _save_schema(self, name: str, schema: T.StructType) -> None:
+        """Keep the table's schema beside its files, so an empty table still reads back."""
+        self.spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.mode("overwrite").text(
+            self._schema_path(name))
+
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        schema = None
+        if path_exists(self.spark, self._schema_path(name)):
+            schema = T.StructType.fromJson(json.loads(self.spark.read.text(self._schema_path(name)).first()[0]))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(self.path(name))
         return df.drop(PERIOD) if PERIOD in df.columns else df
 
     def _with_period(self, name: str, df: DataFrame) -> DataFrame:
@@ -70,7 +85,10 @@ class Store:
             return
         upd = self._with_period(name, updates)
         merge = self._merge(keys, keep) if keys else _replace_equal_rows
+        fresh = not self.exists(name)
         upsert_partitions(self.spark, upd, self.path(name), PERIOD, merge, sort_within=keys)
+        if fresh:
+            self._save_schema(name, upd.schema)
 
     @staticmethod
     def _merge(keys: Sequence[str], keep: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -87,6 +105,7 @@ class Store:
         stage = fresh_dir(self.spark, "stage")
         df.write.mode("overwrite").parquet(stage)
         self.spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(self.path(name))
+        self._save_schema(name, df.schema)
         remove_own_dir(self.spark, stage)
 
     def counts(self, names: Sequence[str]) -> DataFrame:

@@ -34,16 +34,17 @@ def read_inputs(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for staged writes, stream checkpoints and lineage cuts.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a private temporary
-    folder is created and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    which on a cluster names shared storage.  Only when neither is set, as in a
+    local test session, a private temporary folder is created.  The folder is
+    also registered as the context's checkpoint folder, so ``checkpoint()`` works.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="equiscan-")
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
@@ -102,7 +103,7 @@ def upsert_partitions(
     if not path_exists(spark, path):
         write_table(merge(updates.limit(0), updates), path, [partition_col], sort_within)
         return
-    current = spark.read.parquet(path)
+    current = spark.read.schema(updates.schema).parquet(path)
     touched = updates.select(partition_col).distinct()
     affected = current.join(touched, partition_col, "left_semi")
     merged = merge(affected, updates)
