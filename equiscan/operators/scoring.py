@@ -16,7 +16,7 @@ from equiscan import EXCHANGE_TZ
 from equiscan.functions import clamp01, local_date, norm01, round9, safe_div, week_start
 from equiscan.operators.config import BOUND_COLS, DEFAULT_BETA, WEIGHT_COLS, config_on, with_config
 from equiscan.operators.indicators import enriched_bars
-from equiscan.operators.joins import broadcast_if_small
+from equiscan.operators.joins import broadcast_if_small, is_small
 from equiscan.sources.feeds import fundamentals_fields
 
 RISK_FACTORS = ["rsi_norm", "atrp_norm", "beta_norm", "der_norm"]
@@ -53,7 +53,8 @@ def attach_debt_equity(bars: DataFrame, docs: DataFrame, tz: str = EXCHANGE_TZ)
     partitioned by.
     """
     r = debt_equity_ranges(docs, tz).withColumnRenamed("symbol", "__sym")
-    r = broadcast_if_small(r)
+    # At most one range per document: the raw document count bounds the range table.
+    r = F.broadcast(r) if is_small(docs.select("doc_id")) else r
     cond = (
         (F.col("symbol") == F.col("__sym"))
         & (F.col("date") >= F.col("from_date"))
