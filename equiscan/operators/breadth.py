@@ -24,8 +24,8 @@ def breadth_from_enriched(e: DataFrame, compat: bool = False) -> DataFrame:
     """Per day: advances, declines, unchanged, their ratio, and shares above SMA-20 and SMA-50.
 
     A symbol's first bar, or a NULL on either side, counts in none of the three.
-    ``compat`` reproduces the stored job as written, which cut rows to the last
-    day before taking the previous close, so it never saw one.
+    ``compat`` gives the legacy breadth figures, computed on each day's rows
+    alone, so the previous close is never seen.
     """
     c, p = round9(F.col("close")), round9(F.col("prev_close"))
     a20 = above(F.col("close"), F.col("sma_20")).cast("double")
@@ -63,7 +63,7 @@ def sector_rotation_from_enriched(e: DataFrame, symbols: DataFrame, compat: bool
     The median is exact and interpolated between the two middle values; a
     group holds one week of one sector, so its size is set by the width of the
     universe, not by the length of history.  ``compat`` leaves the momentum
-    NULL, as the stored job did.  ``momentum_4w`` was never computed.
+    NULL, as in the legacy rotation table.  ``momentum_4w`` was never computed.
     """
     d = sector_days(e, symbols)
     mom = F.lit(None).cast("double") if compat else F.percentile("ret_5", 0.5)

@@ -1,4 +1,4 @@
-"""Load checks and audits: coverage, table summaries, key and reference audits, staleness."""
+"""Load checks and audits: coverage, table summaries, key and symbol-reference audits, staleness."""
 
 from __future__ import annotations
 

@@ -88,8 +88,8 @@ def risk_bucket(score: Column) -> Column:
 def reward_columns(df: DataFrame, compat: bool = False) -> DataFrame:
     """Normalised reward factors and score.
 
-    ``compat`` reproduces the stored job as written, where the momentum and
-    volume windows only ever see one row, so both factors are 0.
+    ``compat`` gives the legacy reward, whose momentum and volume windows only
+    ever saw one row, so both factors are 0.
     """
     mom = clamp01((safe_div(F.col("close") - F.col("close_5ago"), "atr_14") + 5.0) / 10.0)
     trend = clamp01((safe_div(F.col("sma_20") - F.col("sma_50"), "sma_50") + 0.1) / 0.3)
