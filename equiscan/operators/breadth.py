@@ -14,6 +14,8 @@ from equiscan.functions import round9, week_start, weekday_index
 from equiscan.operators.indicators import above, enriched_bars
 from equiscan.operators.joins import broadcast_if_small
 from equiscan.operators.merge import one_row_per_key
+from equiscan.operators.quantiles import exact_median
+from equiscan.sources.tables import work_dir
 
 UNKNOWN_SECTOR = "UNKNOWN"
 # Relative accuracy of the approximate median: rank error at most 1e-4 of the group size.
@@ -60,19 +62,27 @@ def sector_days(e: DataFrame, symbols: DataFrame) -> DataFrame:
 def sector_rotation_from_enriched(e: DataFrame, symbols: DataFrame, compat: bool = False) -> DataFrame:
     """Per (week, sector): shares of symbol-days above SMA-20/50 and the median five-bar return.
 
-    The median is exact and interpolated between the two middle values; a
-    group holds one week of one sector, so its size is set by the width of the
-    universe, not by the length of history.  ``compat`` leaves the momentum
-    NULL, as in the legacy rotation table.  ``momentum_4w`` was never computed.
+    The median is exact and interpolated between the two middle values.  It is
+    found without gathering a group (one sector may hold a large share of all
+    symbols): see ``exact_median``.  The symbol-days are cut from their lineage
+    once, since the shares and the median passes all read them.  ``compat``
+    leaves the momentum NULL, as in the legacy rotation table; ``momentum_4w``
+    was never computed.
     """
-    d = sector_days(e, symbols)
-    mom = F.lit(None).cast("double") if compat else F.percentile("ret_5", 0.5)
-    g = d.groupBy("week_start", "sector").agg(
-        F.avg(above(F.col("close"), F.col("sma_20")).cast("double")).alias("pct_above_ma20"),
-        F.avg(above(F.col("close"), F.col("sma_50")).cast("double")).alias("pct_above_ma50"),
-        mom.alias("momentum_1w"),
-    )
-    return g.withColumn("momentum_4w", F.lit(None).cast("double"))
+    work_dir(e.sparkSession)
+    d = sector_days(e, symbols).select(
+        "week_start", "sector", "ret_5",
+        above(F.col("close"), F.col("sma_20")).cast("double").alias("a20"),
+        above(F.col("close"), F.col("sma_50")).cast("double").alias("a50"),
+    ).checkpoint()
+    g = d.groupBy("week_start", "sector").agg(F.avg("a20").alias("pct_above_ma20"), F.avg("a50").alias("pct_above_ma50"))
+    if compat:
+        g = g.withColumn("momentum_1w", F.lit(None).cast("double"))
+    else:
+        med = exact_median(d, ["week_start", "sector"], "ret_5", "momentum_1w")
+        g = g.join(F.broadcast(med), ["week_start", "sector"], "left")
+    return g.select("week_start", "sector", "pct_above_ma20", "pct_above_ma50", "momentum_1w",
+                    F.lit(None).cast("double").alias("momentum_4w"))
 
 
 def sector_rotation(daily: DataFrame, symbols: DataFrame, compat: bool = False) -> DataFrame:
