@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equiscan.sources.tables import work_dir
+
 BUCKETS = 256
 SKETCH_ACCURACY = 4096
 # Groups up to this many values are small enough to sort in one task.
@@ -40,7 +42,8 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_c
     each group in one task; beyond it the three-pass method below never gathers
     a group.  The per-group sketch table has one row per group; callers group
     by a small, calendar- or dimension-bounded key (for example week and
-    sector), so it is broadcast.
+    sector), so it is broadcast.  Every pass reads ``df``: pass a frame whose
+    lineage is already cut (checkpointed or read from a table).
     """
     g = list(group_cols)
     v = df.select(*g, F.col(value_col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
@@ -73,3 +76,37 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_c
     lo = F.min_by("__v", "__slot")
     hi = F.max_by("__v", "__slot")
     return picked.groupBy(*g).agg((lo + (hi - lo) * 0.5).alias(out_col))
+
+
+def rank_within(df: DataFrame, group_cols: Sequence[str], primary: str, order: Sequence, out_col: str = "rank",
+                buckets: int = BUCKETS, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+    """Add 1, 2, 3... within each group by ``order``, whose first key is ``primary`` descending.
+
+    Groups up to ``gather_limit`` rows are ranked by one window each.  Larger
+    ones are cut into buckets of the primary key (cut points from a bounded
+    sketch; equal values share a bucket): rows are counted per bucket, the
+    cumulative counts give each bucket's offset, and rows are numbered within
+    their bucket only.  No task then holds more than about ``1 / buckets`` of a
+    group.  NULL primary values rank last, as in a descending sort.  The input
+    is checkpointed first, so its upstream plan runs once.
+    """
+    g = list(group_cols)
+    # Cut from its lineage once: the size check and the ranking both read it.
+    work_dir(df.sparkSession)
+    df = df.checkpoint()
+    biggest = df.groupBy(*g).count().agg(F.max("count")).first()[0]
+    if biggest is None or biggest <= gather_limit:
+        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*g).orderBy(*order)))
+    fracs = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(*g).agg(F.percentile_approx(primary, fracs, SKETCH_ACCURACY).alias("__cuts"))
+    # Bucket 0 holds the greatest values: count the cut points above the value.
+    b = F.when(F.col(primary).isNull(), F.lit(buckets)).otherwise(
+        F.size(F.filter("__cuts", lambda c: c > F.col(primary))))
+    bucketed = df.join(F.broadcast(cuts), g).withColumn("__b", b).drop("__cuts")
+    counts = bucketed.groupBy(*g, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(before), F.lit(0))).drop("__c")
+    within = Window.partitionBy(*g, "__b").orderBy(*order)
+    ranked = bucketed.join(F.broadcast(offsets), [*g, "__b"]).withColumn(
+        out_col, (F.col("__off") + F.row_number().over(within)).cast("int"))
+    return ranked.drop("__b", "__off")

@@ -17,6 +17,7 @@ from equiscan.functions import clamp01, local_date, norm01, round9, safe_div, we
 from equiscan.operators.config import BOUND_COLS, DEFAULT_BETA, WEIGHT_COLS, config_on, with_config
 from equiscan.operators.indicators import enriched_bars
 from equiscan.operators.joins import broadcast_if_small, is_small
+from equiscan.operators.quantiles import rank_within
 from equiscan.sources.feeds import fundamentals_fields
 
 RISK_FACTORS = ["rsi_norm", "atrp_norm", "beta_norm", "der_norm"]
@@ -156,8 +157,13 @@ def rank_in_week(df: DataFrame, group: str = "week_start") -> Column:
 
 
 def with_rr(df: DataFrame) -> DataFrame:
+    """Reward-to-risk ratio and the rank in the week (every symbol of the week is ranked).
+
+    The ranking never gathers a whole week beyond a checked size: see ``rank_within``.
+    """
     rr = F.when(F.col("risk_score") > 0, safe_div("reward_score", "risk_score"))
-    return df.withColumn("rr_ratio", rr).withColumn("rr_rank", rank_in_week(df))
+    order = [F.desc("reward_score"), F.asc("risk_score"), F.asc("symbol")]
+    return rank_within(df.withColumn("rr_ratio", rr), ["week_start"], "reward_score", order, "rr_rank")
 
 
 def risk_reward_from_weekly(weekly: DataFrame) -> DataFrame:

@@ -26,3 +26,29 @@ def test_matches_percentile(spark, gather_limit):
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-12)
     assert got["even"] == 2.5
+
+
+def _scores():
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        reward = rnd.choice([0.5, 0.5, 0.25]) if i % 4 == 0 else round(rnd.random(), 3)  # many ties
+        rows.append(("2024-01-08", f"S{i:05d}", reward, round(rnd.random(), 2)))
+    rows += [("2024-01-15", "A", 0.1, 0.2), ("2024-01-15", "B", 0.1, 0.1), ("2024-01-15", "C", None, 0.1)]
+    return rows
+
+
+@pytest.mark.parametrize("gather_limit", [0, 10**9])
+def test_rank_matches_window(spark, gather_limit):
+    from pyspark.sql import Window
+
+    from equiscan.operators.quantiles import rank_within
+
+    df = spark.createDataFrame(_scores(), "week_start string, symbol string, reward_score double, risk_score double")
+    order = [F.desc("reward_score"), F.asc("risk_score"), F.asc("symbol")]
+    want = {(r.week_start, r.symbol): r.rk for r in df.withColumn(
+        "rk", F.row_number().over(Window.partitionBy("week_start").orderBy(*order))).collect()}
+    got = {(r.week_start, r.symbol): r.rank for r in rank_within(
+        df.repartition(5), ["week_start"], "reward_score", order, gather_limit=gather_limit, buckets=16).collect()}
+    assert got == want
+    assert got[("2024-01-15", "B")] == 1 and got[("2024-01-15", "C")] == 3
