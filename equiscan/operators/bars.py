@@ -1,8 +1,10 @@
 """From raw 5-minute deliveries to the stored daily bar table.
 
-validate -> dedupe -> roll up -> merge.  The roll-up groups by symbol and
-exchange-local day, so even the most traded symbol spreads over one group per
-day and the map-side partial aggregation shrinks the shuffle about 80-fold.
+validate -> dedupe -> roll up -> merge.  The dedupe and the roll-up are grouped
+aggregations with map-side partial aggregation: repeated deliveries collapse
+before the first shuffle and the roll-up shrinks the second about 80-fold.
+Groups are one bar time or one symbol-day, so the most traded symbol spreads
+over many small groups.
 """
 
 from __future__ import annotations
@@ -43,31 +45,21 @@ def valid_intraday_bars(bars: DataFrame) -> DataFrame:
     return bars.where(intraday_reason().isNull()).select(*BAR_COLS)
 
 
-def _delivery_order() -> list[Column]:
-    """Newest arrival first; ties by close, high, volume (NULL lowest), open, low."""
-    return [
-        F.desc("received_at"), F.desc("close"), F.desc("high"), F.desc_nulls_last("volume"),
-        F.desc("open"), F.desc_nulls_last("low"),
-    ]
-
-
 def _latest_deliveries(valid: DataFrame, tz: str) -> DataFrame:
-    """Winning delivery of every (symbol, ts), carrying its local date.
-
-    Rows are hash-partitioned once by (symbol, local date): every delivery of a
-    bar time lands in one task, and the same partitioning serves the daily
-    roll-up, so raw bars cross the network once.  A day of one symbol is at most
-    a session of 5-minute bars, so the busiest symbol still spreads over one
-    task slice per day.
+    """Winning delivery of every (symbol, ts), carrying its local date and delivery count.
+
+    A grouped maximum of (received_at, close, high, volume, open, low), NULLs
+    lowest, aggregated partially in every task before the shuffle: repeated
+    deliveries of one bar collapse where they are read, so even a bar delivered
+    millions of times reaches the shuffle as one row per task.  The struct
+    covers every column, so the winner is unique and ties resolve the same way
+    in any order.
     """
-    by_bar = Window.partitionBy("symbol", "date", "ts")
-    dated = valid.withColumn("date", local_date("ts", tz)).repartition("symbol", "date")
-    return (
-        dated.withColumn("n_deliveries", F.count(F.lit(1)).over(by_bar))
-        .withColumn("__rn", F.row_number().over(by_bar.orderBy(*_delivery_order())))
-        .where(F.col("__rn") == 1)
-        .drop("__rn")
-    )
+    winner = F.struct("received_at", "close", "high", "volume", "open", "low")
+    agg = valid.withColumn("date", local_date("ts", tz)).groupBy("symbol", "date", "ts").agg(
+        F.max(winner).alias("w"), F.count(F.lit(1)).alias("n_deliveries"))
+    return agg.select("symbol", "date", "ts", "w.open", "w.high", "w.low", "w.close", "w.volume",
+                      "w.received_at", "n_deliveries")
 
 
 def dedupe_intraday_bars(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
@@ -104,7 +96,11 @@ def daily_bars(latest: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
 
 
 def build_daily_bars(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Raw deliveries -> valid -> latest per bar time -> daily bars (one shuffle)."""
+    """Raw deliveries -> valid -> latest per bar time -> daily bars.
+
+    Both steps aggregate partially before their shuffle; the second shuffle
+    carries at most one row per symbol, day and task.
+    """
     return _roll_up(_latest_deliveries(valid_intraday_bars(bars), tz))
 
 
@@ -117,7 +113,8 @@ def merge_daily_bars(history: DataFrame, built: DataFrame) -> DataFrame:
     key are copies; the ordering makes the pick deterministic anyway.
     """
     fresh = built.select(*DAILY_COLS).withColumn("__src", F.lit(1))
-    stored = history.select(*DAILY_COLS).withColumn("__src", F.lit(0))
+    # Exact repeats collapse in every task first, so a heavily repeated row never reaches one task whole.
+    stored = history.select(*DAILY_COLS).dropDuplicates().withColumn("__src", F.lit(0))
     pick = Window.partitionBy("symbol", "date").orderBy(
         F.desc("__src"), *[F.desc_nulls_last(c) for c in DAILY_COLS[2:]]
     )

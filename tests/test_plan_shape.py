@@ -26,12 +26,20 @@ def test_no_python_udf_or_cartesian(spark, small, name):
         assert bad not in txt
 
 
-def test_indicators_use_two_exchanges(spark, small):
-    """One exchange for the intraday roll-up and one per symbol for merge plus every window."""
-    txt = plan_text(jobs.compute_indicators(spark, small))
-    shuffles = [ln for ln in txt.splitlines() if "Exchange " in ln and "BroadcastExchange" not in ln]
-    assert len(shuffles) == 2, txt
-    assert any("hashpartitioning(symbol#" in ln and "date#" not in ln for ln in shuffles), txt
+def test_indicators_share_one_symbol_exchange(spark, small):
+    """Every indicator window reuses one exchange by symbol; every other shuffle is pre-aggregated.
+
+    The other shuffles are the delivery dedupe, the daily roll-up and the removal of repeated
+    stored rows, each a partial aggregation in every task before the exchange.
+    """
+    lines = plan_text(jobs.compute_indicators(spark, small)).splitlines()
+    shuffles = [i for i, ln in enumerate(lines) if "Exchange " in ln and "BroadcastExchange" not in ln]
+    by_symbol = [i for i in shuffles if "hashpartitioning(symbol#" in lines[i] and "date#" not in lines[i]]
+    assert len(by_symbol) == 1, "\n".join(lines)
+    for i in shuffles:
+        if i not in by_symbol:
+            assert "partial_" in lines[i + 1] or "keys=" in lines[i + 1], "\n".join(lines)
+    assert len(shuffles) == 4, "\n".join(lines)
 
 
 def test_filters_reach_the_scan(spark, small):
