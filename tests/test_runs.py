@@ -40,3 +40,12 @@ def test_after_close_run_twice_changes_nothing(spark, data_root):
     again = runs.after_close_run(spark, folder, root, as_of="2024-06-14").first()
     assert again.changed_daily_rows == 0
     assert _snapshot(store, names) == first
+
+
+def test_command_line_writes_a_job_result(spark, data_root):
+    from equiscan.__main__ import job_names, main
+
+    assert "weekly_plan" in job_names() and "compute_indicators" in job_names()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "day_change")
+    assert main(["job", "day_change", "--data", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.day_change(spark, os.path.join(data_root, "sf0.001")).count()
