@@ -671,14 +671,14 @@ SEED_RISK_WEIGHTS_SQL = """
 WITH a AS (SELECT max(effective_from) + (7 - (isodow(max(effective_from)) - 1))::INT AS d FROM risk_weights)
 SELECT * FROM risk_weights
 UNION ALL
-SELECT a.d, 0.3, 0.3, 0.2, 0.2, NULL, a.d::TIMESTAMPTZ FROM a
+SELECT a.d, 0.3, 0.3, 0.2, 0.2, NULL, timezone('UTC', a.d::TIMESTAMP) FROM a
 WHERE NOT EXISTS (SELECT 1 FROM risk_weights WHERE effective_from = a.d)"""
 
 SEED_NORM_BOUNDS_SQL = """
 WITH a AS (SELECT max(effective_from) + (7 - (isodow(max(effective_from)) - 1))::INT AS d FROM norm_bounds)
 SELECT * FROM norm_bounds
 UNION ALL
-SELECT a.d, 30.0, 70.0, 1.5, 10.0, 0.6, 1.4, 0.3, 1.5, NULL, a.d::TIMESTAMPTZ FROM a
+SELECT a.d, 30.0, 70.0, 1.5, 10.0, 0.6, 1.4, 0.3, 1.5, NULL, timezone('UTC', a.d::TIMESTAMP) FROM a
 WHERE NOT EXISTS (SELECT 1 FROM norm_bounds WHERE effective_from = a.d)"""
 
 # Query name -> statement, for the queries restated here.
