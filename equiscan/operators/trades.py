@@ -16,6 +16,8 @@ from equiscan import EXCHANGE_TZ
 from equiscan.functions import local_date, safe_div, week_start, weekday_index
 from equiscan.operators.joins import is_small
 from equiscan.operators.merge import one_row_per_key
+from equiscan.operators.quantiles import exact_median
+from equiscan.sources.tables import work_dir
 
 TRADE_COLS = ["id", "symbol", "ts_open", "ts_close", "entry_price", "exit_price", "qty"]
 PLAN_KEY = ["symbol", "week_start"]
@@ -149,3 +151,31 @@ def trade_outcomes(plans: DataFrame, trades: DataFrame, daily: DataFrame, week=N
         "symbol", "week_start", "id", "fill_price", "exit_price", "risk_per_share", "min_low", "max_high",
         r.alias("r_multiple"),
     )
+
+
+def plan_performance(plans: DataFrame, trades: DataFrame, daily: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per plan week: how many plans reached a target or their stop, and the R they realised.
+
+    ``n_plans`` counts the week's plans; ``share_target`` and ``share_stopped`` are
+    the shares whose Monday-to-Friday high reached target_1 or whose low reached
+    the stop (both can hold); ``mean_r`` and ``median_r`` summarise the outcome
+    rows (one per trade, or one per untraded plan) with an R.  The most traded
+    symbol can fill a week, so the median never gathers a week beyond a checked
+    size (``exact_median``).
+    """
+    p = plan_keys(plans)
+    plan_sized = _plan_sized(p)
+    ext = week_extremes(daily, p, plan_sized)
+    hits = p.join(ext, PLAN_KEY, "left").groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_plans"),
+        F.avg(F.coalesce(F.col("max_high") >= F.col("target_1"), F.lit(False)).cast("double")).alias("share_target"),
+        F.avg(F.coalesce(F.col("min_low") <= F.col("stop_loss"), F.lit(False)).cast("double")).alias("share_stopped"),
+    )
+    # Outcomes are read by two aggregations and the median passes: cut their lineage once.
+    work_dir(daily.sparkSession)
+    oc = trade_outcomes(p, trades, daily, tz=tz).select("week_start", "r_multiple").checkpoint()
+    r = oc.groupBy("week_start").agg(F.count("r_multiple").alias("n_outcomes"), F.avg("r_multiple").alias("mean_r"))
+    r = r.join(exact_median(oc, ["week_start"], "r_multiple", "median_r"), "week_start", "left")
+    return hits.join(r, "week_start", "left").select(
+        "week_start", "n_plans", "share_target", "share_stopped",
+        F.coalesce(F.col("n_outcomes"), F.lit(0)).alias("n_outcomes"), "mean_r", "median_r")

@@ -681,6 +681,21 @@ UNION ALL
 SELECT a.d, 30.0, 70.0, 1.5, 10.0, 0.6, 1.4, 0.3, 1.5, NULL, timezone('UTC', a.d::TIMESTAMP) FROM a
 WHERE NOT EXISTS (SELECT 1 FROM norm_bounds WHERE effective_from = a.d)"""
 
+PLAN_PERFORMANCE_SQL = "WITH" + _OUTCOMES + """,
+hits AS (
+  SELECT p.week_start, count(*)::BIGINT AS n_plans,
+    avg(coalesce(e.max_high >= p.target_1, false)::INT::DOUBLE) AS share_target,
+    avg(coalesce(e.min_low <= p.stop_loss, false)::INT::DOUBLE) AS share_stopped
+  FROM plans p JOIN ext e USING (symbol, week_start) GROUP BY p.week_start
+),
+r AS (
+  SELECT week_start, count(r_multiple)::BIGINT AS n_outcomes, avg(r_multiple) AS mean_r,
+    quantile_cont(r_multiple, 0.5) AS median_r
+  FROM oc GROUP BY week_start
+)
+SELECT hits.week_start, n_plans, share_target, share_stopped, coalesce(n_outcomes, 0)::BIGINT AS n_outcomes, mean_r, median_r
+FROM hits LEFT JOIN r USING (week_start)"""
+
 # Query name -> statement, for the queries restated here.
 BY_QUERY = {
     "validate_intraday_bars": VALIDATE_INTRADAY_BARS_SQL,
@@ -744,4 +759,5 @@ BY_QUERY = {
     "weekly_reward_compat": WEEKLY_REWARD_COMPAT_SQL,
     "seed_risk_weights": SEED_RISK_WEIGHTS_SQL,
     "seed_norm_bounds": SEED_NORM_BOUNDS_SQL,
+    "plan_performance": PLAN_PERFORMANCE_SQL,
 }

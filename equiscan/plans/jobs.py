@@ -349,6 +349,12 @@ def trade_outcomes(spark: SparkSession, data_dir: str, week=None) -> DataFrame:
                             daily(spark, data_dir), week)
 
 
+def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan week: plans reaching a target or the stop, and the mean and median R realised."""
+    return T.plan_performance(read_table(spark, data_dir, "plan_history"), read_table(spark, data_dir, "trade_log"),
+                              daily(spark, data_dir))
+
+
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
     """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
     work_dir(spark)
