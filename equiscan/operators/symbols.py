@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.operators.merge import newest_per_key
@@ -102,3 +102,38 @@ def register_index_symbol(master: DataFrame, now, symbol: str, name: str = INDEX
 def load_fundamentals(docs: DataFrame) -> DataFrame:
     """Each symbol's newest raw document, kept whole."""
     return newest_documents(docs).select("symbol", "doc_id", "fetched_at", "payload")
+
+
+def listing_symbols(snapshots: DataFrame) -> DataFrame:
+    """Stock symbols of every fetch, normalised as the daily sync does (greatest entry_id per symbol)."""
+    entries = _stock(parse_listing(snapshots))
+    stripped = F.regexp_replace(F.col("code"), r"^(.*?)\.JK", "$1")
+    sym = F.when(stripped == "", F.col("code")).otherwise(stripped)
+    rows = entries.select("fetched_at", sym.alias("symbol"), _blank_to_null("sector"), "entry_id").where(
+        F.col("symbol").isNotNull())
+    return newest_per_key(rows, ["fetched_at", "symbol"], [F.col("entry_id")]).select("fetched_at", "symbol", "sector")
+
+
+def symbol_churn(snapshots: DataFrame) -> DataFrame:
+    """Per listing fetch, the stock symbols that appeared, vanished or changed sector since the previous fetch.
+
+    Fetches are ordered by time (one row per fetch, a calendar-bounded list);
+    each fetch's symbols are full-outer-joined with the previous fetch's on
+    symbol.  A sector change includes a sector appearing or disappearing.
+    """
+    s = listing_symbols(snapshots)
+    fetches = s.select("fetched_at").distinct()
+    order = fetches.withColumn("prev_fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")))
+    order = F.broadcast(order.where(F.col("prev_fetched_at").isNotNull()))
+    cur = s.join(order, "fetched_at").select(
+        "fetched_at", "prev_fetched_at", "symbol", F.col("sector").alias("new_sector"), F.lit(True).alias("__cur"))
+    prev = s.select(F.col("fetched_at").alias("prev_fetched_at"), "symbol", F.col("sector").alias("old_sector"),
+                    F.lit(True).alias("__prev")).join(order, "prev_fetched_at")
+    j = cur.join(prev, ["fetched_at", "prev_fetched_at", "symbol"], "full_outer")
+    change = (
+        F.when(F.col("__prev").isNull(), "appeared")
+        .when(F.col("__cur").isNull(), "vanished")
+        .when(~F.col("old_sector").eqNullSafe(F.col("new_sector")), "sector_changed")
+    )
+    return j.select("fetched_at", "prev_fetched_at", "symbol", change.alias("change"), "old_sector", "new_sector").where(
+        F.col("change").isNotNull())

@@ -696,6 +696,36 @@ r AS (
 SELECT hits.week_start, n_plans, share_target, share_stopped, coalesce(n_outcomes, 0)::BIGINT AS n_outcomes, mean_r, median_r
 FROM hits LEFT JOIN r USING (week_start)"""
 
+SYMBOL_CHURN_SQL = "WITH" + _LISTING + """,
+per_fetch AS (
+  SELECT fetched_at, symbol, sector FROM (
+    SELECT fetched_at, symbol, sector,
+      row_number() OVER (PARTITION BY fetched_at, symbol ORDER BY entry_id DESC) AS rn
+    FROM (
+      SELECT fetched_at, entry_id, sector,
+        CASE WHEN regexp_replace(code, '^(.*?)\\.JK', '\\1') = '' THEN code
+             ELSE regexp_replace(code, '^(.*?)\\.JK', '\\1') END AS symbol
+      FROM listing WHERE contains(lower(type), 'stock')
+    ) WHERE symbol IS NOT NULL
+  ) WHERE rn = 1
+),
+fo AS (
+  SELECT * FROM (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev_fetched_at
+                 FROM (SELECT DISTINCT fetched_at FROM per_fetch)) WHERE prev_fetched_at IS NOT NULL
+),
+cur AS (SELECT fo.fetched_at, fo.prev_fetched_at, s.symbol, s.sector AS new_sector FROM per_fetch s JOIN fo USING (fetched_at)),
+prv AS (SELECT fo.fetched_at, fo.prev_fetched_at, s.symbol, s.sector AS old_sector FROM per_fetch s
+        JOIN fo ON s.fetched_at = fo.prev_fetched_at),
+j AS (
+  SELECT coalesce(c.fetched_at, p.fetched_at) AS fetched_at, coalesce(c.prev_fetched_at, p.prev_fetched_at) AS prev_fetched_at,
+    coalesce(c.symbol, p.symbol) AS symbol,
+    CASE WHEN p.symbol IS NULL THEN 'appeared' WHEN c.symbol IS NULL THEN 'vanished'
+         WHEN p.old_sector IS DISTINCT FROM c.new_sector THEN 'sector_changed' END AS change,
+    p.old_sector, c.new_sector
+  FROM cur c FULL OUTER JOIN prv p ON c.fetched_at = p.fetched_at AND c.symbol = p.symbol
+)
+SELECT * FROM j WHERE change IS NOT NULL"""
+
 # Query name -> statement, for the queries restated here.
 BY_QUERY = {
     "validate_intraday_bars": VALIDATE_INTRADAY_BARS_SQL,
@@ -760,4 +790,5 @@ BY_QUERY = {
     "seed_risk_weights": SEED_RISK_WEIGHTS_SQL,
     "seed_norm_bounds": SEED_NORM_BOUNDS_SQL,
     "plan_performance": PLAN_PERFORMANCE_SQL,
+    "symbol_churn": SYMBOL_CHURN_SQL,
 }

@@ -163,6 +163,11 @@ def split_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return SY.split_tickers(read_table(spark, data_dir, "listing_snapshots"))
 
 
+def symbol_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing fetch, stock symbols that appeared, vanished or changed sector since the previous fetch."""
+    return SY.symbol_churn(read_table(spark, data_dir, "listing_snapshots"))
+
+
 def sync_symbol_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sync: the newest normalised listing merged into the symbol table."""
     incoming = SY.normalize_symbols(read_table(spark, data_dir, "listing_snapshots"))

@@ -262,3 +262,19 @@ def test_digest_text(spark):
                                    "symbol string, date date, status string, pct_day double, close double, pos int")
     e = P.eod_digest(report).first()
     assert e.digest == "B\tENTRY\tΔ-1.01%\tC:1235.5\nA\tSL\tΔ0.00%\tC:1235"
+
+
+def test_symbol_churn(spark):
+    f1, f2 = ts("2024-03-04 01:00:00"), ts("2024-03-11 01:00:00")
+    snap = spark.createDataFrame([
+        (1, f1, '{"Code": "AAAA.JK", "Name": "A", "Type": "Common Stock", "Sector": "Energy"}'),
+        (2, f1, '{"Code": "BBBB.JK", "Name": "B", "Type": "Common Stock", "Sector": "Banks"}'),
+        (3, f1, '{"Code": "CCCC.JK", "Name": "C", "Type": "Common Stock"}'),
+        (4, f2, '{"Code": "AAAA.JK", "Name": "A", "Type": "Common Stock", "Sector": "Mining"}'),
+        (5, f2, '{"Code": "CCCC.JK", "Name": "C", "Type": "Common Stock"}'),
+        (6, f2, '{"code": "DDDD", "name": "D", "type": "common stock", "sector": "Retail"}'),
+        (7, f2, '{"code": "DDDD", "name": "D", "type": "common stock", "sector": "Retail"}'),  # repeated entry
+    ], LISTING)
+    got = {(r.symbol, r.change, r.old_sector, r.new_sector) for r in SY.symbol_churn(snap).collect()}
+    assert got == {("AAAA", "sector_changed", "Energy", "Mining"), ("BBBB", "vanished", "Banks", None),
+                   ("DDDD", "appeared", None, "Retail")}
