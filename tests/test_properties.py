@@ -81,3 +81,18 @@ def test_weekly_plan_equals_monday_snapshots(spark, small):
     monday = plan.agg(F.max("week_start")).first()[0]
     snap = jobs.risk_as_of(spark, small, as_of=monday).where(F.col("week_start") == monday)
     assert {r.symbol for r in plan.where(F.col("week_start") == monday).collect()} <= {r.symbol for r in snap.collect()}
+
+
+@pytest.mark.parametrize("name", ["build_daily_bars", "weekly_plan", "week_trades", "table_summary", "constraint_audit"])
+def test_results_ignore_session_zone_and_ansi(spark, small, name):
+    """The library does not own the session: results are the same under another zone or without ANSI."""
+    base = sorted(getattr(jobs, name)(spark, small).collect())
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        other = sorted(getattr(jobs, name)(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert other == base
