@@ -49,3 +49,24 @@ def test_command_line_writes_a_job_result(spark, data_root):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "day_change")
     assert main(["job", "day_change", "--data", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == jobs.day_change(spark, os.path.join(data_root, "sf0.001")).count()
+
+
+def test_morning_run_on_a_monday(spark, data_root):
+    import datetime as dt
+
+    folder = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="store-")
+    runs.history_backfill(spark, folder, root)
+    monday = dt.date(2024, 6, 17)
+    digest = runs.morning_run(spark, folder, root, as_of=monday).collect()
+    store = Store(spark, root)
+    plan = store.read("weekly_plan").where(F.col("week_start") == monday).collect()
+    assert len(digest) == 1 and digest[0].week_start == monday
+    assert 0 < len(plan) <= 5 and digest[0].n_lines == len(plan)
+    for p in plan:
+        assert p.stop_loss < p.entry_min <= p.entry_max < p.target_1 < p.target_2 and p.position_sz > 0
+    synced = store.read("symbol_master").where(F.col("last_synced_at") == F.lit("2024-06-17 01:00:00+00:00").cast("timestamp"))
+    assert synced.count() > 0
+    weights = {r.effective_from: r for r in store.read("risk_weights").collect()}
+    retuned = weights[monday - dt.timedelta(days=7) + dt.timedelta(days=14)]
+    assert abs(retuned.w_rsi + retuned.w_atr + retuned.w_beta + retuned.w_der - 1) < 1e-9
