@@ -190,26 +190,25 @@ def top_picks(rr: DataFrame, k: int = 5) -> DataFrame:
     return rr.where(F.col("rr_rank") <= k)
 
 
-def risk_as_of(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame, as_of,
-               tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Snapshot form for one run date: each symbol's newest bar on or before ``as_of``.
+def snapshot_scores(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame, as_of,
+                    tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Each symbol's newest bar on or before ``as_of`` with its indicators, risk and reward, in one pass.
 
     Bars after ``as_of`` are filtered before the windows (they only look back, so
-    the result cannot change), settings are those in force on ``as_of`` and the
-    debt/equity that of the newest document fetched by then.
+    the result cannot change), settings are those in force on ``as_of`` (no rows
+    when none are) and the debt/equity that of the newest document fetched by
+    then.
     """
     cfg_rows = config_on(weights, bounds, as_of).collect()
-    spark = daily.sparkSession
-    cols = ["symbol", "week_start", *RISK_FACTORS, "score", "bucket"]
-    if not cfg_rows:
-        return spark.createDataFrame([], risk_schema(cols))
-    cfg = cfg_rows[0]
     asof = F.lit(str(as_of)).cast("date")
     e = enriched_bars(daily.where(F.col("date") <= asof))
     last = e.withColumn("__rn", F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date"))))
     last = last.where(F.col("__rn") == 1).drop("__rn")
+    cfg = cfg_rows[0] if cfg_rows else None
     for c in WEIGHT_COLS + BOUND_COLS:
-        last = last.withColumn(c, F.lit(cfg[c]).cast("double"))
+        last = last.withColumn(c, F.lit(cfg[c] if cfg else None).cast("double"))
+    if cfg is None:
+        last = last.where(F.lit(False))
     de = (
         fundamentals_fields(docs.where(local_date("fetched_at", tz) <= asof))
         .groupBy("symbol")
@@ -218,9 +217,11 @@ def risk_as_of(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: Da
     last = last.join(broadcast_if_small(de), "symbol", "left").withColumn(
         "de", F.coalesce(F.col("debt_equity"), F.lit(1.0))
     )
-    return risk_columns(last).withColumn("week_start", week_start("date")).select(*cols)
+    return reward_columns(risk_columns(last)).withColumn("week_start", week_start("date"))
 
 
-def risk_schema(cols: list[str]) -> str:
-    types = {"symbol": "string", "week_start": "date", "bucket": "string"}
-    return ", ".join(f"{c} {types.get(c, 'double')}" for c in cols)
+def risk_as_of(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame, as_of,
+               tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Snapshot form for one run date: each symbol's newest bar on or before ``as_of``, scored."""
+    cols = ["symbol", "week_start", *RISK_FACTORS, "score", "bucket"]
+    return snapshot_scores(daily, docs, weights, bounds, as_of, tz).select(*cols)

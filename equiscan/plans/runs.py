@@ -193,14 +193,10 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     monday = as_of - dt.timedelta(days=as_of.weekday())
     before = as_of - dt.timedelta(days=1)
     weights, bounds = store.read("risk_weights"), store.read("norm_bounds")
-    snap = S.risk_as_of(stocks(daily), docs, weights, bounds, before)
-    reward = S.reward_factors(S.scored_bars(stocks(daily).where(F.col("date") <= F.lit(before)), docs, weights, bounds))
-    last = B.latest_bar(stocks(daily), before).select("symbol", "date", "close")
-    cands = (snap.join(last, "symbol").join(reward.select("symbol", "date", "reward_score"), ["symbol", "date"], "left")
-             .join(I.atr(stocks(daily).where(F.col("date") <= F.lit(before))), ["symbol", "date"], "left"))
-    cands = cands.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
-                         F.coalesce("reward_score", F.lit(0.0)).alias("reward_score"),
-                         F.col("close").alias("ref_close"), "atr_14")
+    snap = S.snapshot_scores(stocks(daily), docs, weights, bounds, before)
+    cands = snap.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
+                        F.coalesce("reward_score", F.lit(0.0)).alias("reward_score"),
+                        F.col("close").alias("ref_close"), "atr_14")
     cands = cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, F.col("reward_score") / F.col("risk_score")))
     ranked = cands.withColumn("rr_rank", S.rank_in_week(cands)).where(F.col("rr_rank") <= k)
     plan = P.plan_levels(ranked).select(*P.PLAN_COLS)
