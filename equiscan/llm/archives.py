@@ -96,6 +96,10 @@ def _page(reference: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+
 def _captures(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
@@ -109,7 +113,8 @@ def _captures(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[
                 run.append((url_key(headers["warc-target-uri"]), headers.get("warc-date", ""), _page(headers["warc-record-id"]),
                             path.rpartition("/")[2], position, headers["warc-type"], digest, size, _page(headers.get("warc-refers-to"))))
             run.sort(key=capture_order)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run, strict=True), schema, strict=True)], schema=schema)
+            if run:
+                yield _batch(run, schema)
 
 
 def capture_order(row: tuple) -> tuple:
@@ -160,10 +165,10 @@ def _merge_range(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
     for row in merge_runs(list(runs.values()), capture_order):
         out.append(row)
         if len(out) == 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+            yield _batch(out, schema)
             out = []
     if out:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+        yield _batch(out, schema)
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from equiscan.llm.exchange import ask_owners
 from equiscan.llm.work import staged
 
-# Bits of the exchanged fingerprints. A false suspect costs a comparison, never a wrong result.
-FINGERPRINT_BITS = 44
+# Bits of the exchanged fingerprints beyond those that number the rows: about one text in a thousand is
+# suspected wrongly, which costs a comparison but never a wrong result.
+SPARE_BITS = 10
 _BLANKS = re.compile(rb"[\x20\t-\r]+")
 
 
@@ -55,18 +57,18 @@ def golomb_decode(data: bytes) -> np.ndarray:
     return np.cumsum(gaps + 1) - 1
 
 
-def _fingerprint(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], "big") >> (64 - FINGERPRINT_BITS)
+def _fingerprint(digest: bytes, bits: int) -> int:
+    return int.from_bytes(digest[:8], "big") >> (64 - bits)
 
 
-def _ask(rows: Iterator, owners: int) -> Iterator[tuple[int, bytes]]:
+def _ask(rows: Iterator, owners: int, bits: int) -> Iterator[tuple[int, bytes]]:
     found, twice = set(), set()
     for _, text in rows:
-        print_ = _fingerprint(hashlib.sha256(normalised(text)).digest())
+        print_ = _fingerprint(hashlib.sha256(normalised(text)).digest(), bits)
         (twice if print_ in found else found).add(print_)
     values = np.array(sorted(found), np.int64)
     repeated = np.array([v in twice for v in values.tolist()], bool)
-    bounds = np.searchsorted(values, [(k << FINGERPRINT_BITS) // owners for k in range(owners + 1)])
+    bounds = np.searchsorted(values, [(k << bits) // owners for k in range(owners + 1)])
     for owner, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if a < b:
             coded = golomb_encode(values[a:b])
@@ -95,7 +97,7 @@ def _suspects(replies: Iterable[bytes]) -> set[int]:
     return found
 
 
-def _mark(rows: Iterator) -> Iterator[tuple]:
+def _mark(rows: Iterator, bits: int) -> Iterator[tuple]:
     suspects: set[int] = set()
     sent: dict[bytes, bytes] = {}
     for (doc_id, text), replies in rows:
@@ -103,7 +105,7 @@ def _mark(rows: Iterator) -> Iterator[tuple]:
             suspects = _suspects(replies)
         text = normalised(text)
         digest = hashlib.sha256(text).digest()
-        if _fingerprint(digest) not in suspects:
+        if _fingerprint(digest, bits) not in suspects:
             yield doc_id, digest.hex(), False, None
         elif digest not in sent:
             sent[digest] = text
@@ -126,8 +128,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).rdd.map(tuple)
-    marked = staged(spark.createDataFrame(ask_owners(rows, _ask, _answer).mapPartitions(_mark),
-                                          "doc_id bigint, text_sha256 string, suspect boolean, text binary", verifySchema=False))
+    bits = min(60, docs.count().bit_length() + SPARE_BITS)
+    found = ask_owners(rows, partial(_ask, bits=bits), _answer).mapPartitions(partial(_mark, bits=bits))
+    marked = staged(spark.createDataFrame(found, "doc_id bigint, text_sha256 string, suspect boolean, text binary", verifySchema=False))
     same = F.min("text").eqNullSafe(F.max("text"))
     groups = marked.where("suspect").groupBy("text_sha256").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"),

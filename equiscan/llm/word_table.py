@@ -65,6 +65,9 @@ def encode_corpus(docs: DataFrame, tokenizer: str) -> DataFrame:
     repeat or lack a doc_id.  ``docs`` is read twice and must give its rows in
     the same order, as files and checkpoints do.
     """
+    schema = "doc_id bigint, ids binary"
+    if docs.isEmpty():
+        return docs.sparkSession.createDataFrame([], schema)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).rdd.map(tuple)
 
     def encode(given: Iterator) -> Iterator[tuple]:
@@ -75,7 +78,7 @@ def encode_corpus(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield doc_id, bytearray(b"".join(map(table.__getitem__, bytes(text or b"").split())))
 
     found = ask_owners(rows, _ask, lambda messages: _answer(messages, tokenizer)).mapPartitions(encode)
-    return docs.sparkSession.createDataFrame(found, "doc_id bigint, ids binary", verifySchema=False)
+    return docs.sparkSession.createDataFrame(found, schema, verifySchema=False)
 
 
 def decode_corpus(coded: DataFrame, tokenizer: str) -> DataFrame:
