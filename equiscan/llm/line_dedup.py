@@ -9,10 +9,10 @@ meet are compared by edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,15 @@ from equiscan.llm.edit_distance import within_edits
 from equiscan.llm.exchange import beside_rows
 from equiscan.llm.work import staged
 
+if TYPE_CHECKING:  # most workers here never need it, and it takes memory in each
+    import pandas as pd
+
 MOST_EDITS = 2
 # Shorter lines are headings, list items and the like, which recur by right.
 LEAST_BYTES = 40
 # Lines that one comparison task holds of a key; keys with more are compared tile by tile.
 TILE = 1024
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
@@ -47,16 +50,21 @@ def segments(length: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(sizes, 0) - sizes, sizes
 
 
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
 class SubstringHash:
     """Hashes of any substrings of one buffer, from running sums."""
 
     def __init__(self, data: bytes):
-        steps = np.full(len(data) + 1, _BASE, np.uint64)
-        steps[0] = 1
-        back = np.full(len(data) + 1, _INVERSE, np.uint64)
-        back[0] = 1
-        self.back = np.cumprod(back)
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[np.frombuffer(data, np.uint8)] * np.cumprod(steps)[:-1], dtype=np.uint64)])
+        size = 1 << max(18, len(data).bit_length())
+        self.back = _powers(_INVERSE, size)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUES[np.frombuffer(data, np.uint8)] * _powers(_BASE, size)[: len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         return (self.sums[start + size] - self.sums[start]) * self.back[start]
@@ -127,7 +135,7 @@ def _compare(group: pd.DataFrame, most: int) -> pd.DataFrame:
         found[np.array(left)[near]] = True
         at, width = at + width, width * 2
         todo = [k for k in todo if not found[k] and len(earlier[k - 1]) > at]
-    return pd.DataFrame({"line": group["line"][found]})
+    return group.loc[found, ["line"]]
 
 
 def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, least: int) -> DataFrame:

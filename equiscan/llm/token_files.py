@@ -114,25 +114,26 @@ def decode_block(block: dict, table: Frequencies) -> np.ndarray:
     return ids
 
 
-def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    # Ids travel as compressed 16-bit halves when they fit, as most vocabularies do.
-    words, end = word_ids(path), np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        rows = [words.ids(text) + end for text in batch["text"].to_pylist()]
-        packed = []
-        for row in rows:
-            ids = np.frombuffer(row, "<u4")
-            small = ids.max() < 1 << 16
-            packed.append((b"2" if small else b"4") + zlib.compress(ids.astype("<u2" if small else "<u4").view(np.uint8).reshape(len(ids), -1).T.tobytes(), 1))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+def _pack(ids: np.ndarray) -> bytes:
+    """Ids on their way between steps: byte planes of 16-bit numbers if all fit, compressed."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    planes = ids.astype(f"<u{width}").view(np.uint8).reshape(len(ids), width).T.tobytes()
+    return width.to_bytes(1, "little") + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    width = int(packed[:1])
-    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    width, size = packed[0], int.from_bytes(packed[1:9], "little")
+    planes = np.frombuffer(pa.decompress(packed[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
     return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.uint32)
 
 
+def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    words, end = word_ids(path), np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        packed = [_pack(np.frombuffer(words.ids(text) + end, "<u4")) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:

@@ -12,11 +12,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.exchange import ask_owners
-from equiscan.llm.word_ids import WordIds, word_ids
+from equiscan.llm.word_ids import WordIds, pieces
 
 
 def _ask(rows: Iterator, owners: int) -> Iterator[tuple[int, bytes]]:
@@ -48,10 +49,8 @@ def _unpack(reply: bytes) -> Iterator[tuple[bytes, bytes]]:
 def _answer(messages: list[bytes], path: str) -> Iterator[bytes]:
     encoder = WordIds(path)
     lists = [zlib.decompress(m).split(b"\n") for m in messages]
-    words = sorted(set().union(*lists))
-    table: dict[bytes, bytes] = {}
-    for at in range(0, len(words), 10_000):
-        table.update(zip(words[at : at + 10_000], encoder.encode_words(words[at : at + 10_000]), strict=True))
+    words = set().union(*lists)
+    table = dict(zip(words, encoder.encode_words(words), strict=True))
     for message, own in zip(messages, lists, strict=True):
         yield _pack(message, [table[w] for w in own])
 
@@ -82,28 +81,16 @@ def encode_corpus(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode_corpus(coded: DataFrame, tokenizer: str) -> DataFrame:
-    """``coded`` with the column ``text``: the pieces of its ids as the tokenizer's decoder joins them.
+    """``coded(doc_id, ids)`` with the column ``text``: the pieces of its ids as the tokenizer's decoder joins them.
 
     The pieces are looked up in the vocabulary's own table, at most one entry per
     id.  Only for tokenizers whose decoder joins pieces by spaces.
     """
 
-    def decode(column):
-        pieces = _pieces(tokenizer)
-        return column.map(lambda ids: b" ".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode())
-
-    import pandas as pd
-
-    decode.__annotations__ = {"column": pd.Series, "return": pd.Series}
-    return coded.withColumn("text", F.pandas_udf(decode, "string")("ids"))
-
-
-def _pieces(path: str) -> list[bytes]:
-    encoder = word_ids(path)
-    if not hasattr(encoder, "pieces"):
-        table = encoder.tokenizer
-        if table.decoder is not None:
-            raise ValueError("this tokenizer's decoder does more than join pieces")
-        encoder.pieces = [(table.id_to_token(i) or "").encode() for i in range(table.get_vocab_size())]
-    return encoder.pieces
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pieces(tokenizer)
+        for batch in batches:
+            texts = [b" ".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "ids", "text"])
 
+    return coded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
