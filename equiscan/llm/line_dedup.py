@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,7 @@ from pyspark.sql import functions as F
 
 from equiscan.llm.edit_distance import within_edits
 from equiscan.llm.exchange import beside_rows
-from equiscan.llm.work import staged
-
-if TYPE_CHECKING:  # most workers here never need it, and it takes memory in each
-    import pandas as pd
+from equiscan.llm.work import staged, texts_in
 
 MOST_EDITS = 2
 # Shorter lines are headings, list items and the like, which recur by right.
@@ -104,7 +100,7 @@ def _keys(batches: Iterator[pa.RecordBatch], most: int, least: int) -> Iterator[
     found: set[bytes] = set()
     size = 0
     for batch in batches:
-        for text in batch["text"].to_pylist():
+        for text in texts_in(batch):
             for _, line in _long_lines(text, least):
                 if line not in found:
                     found.add(line)
@@ -116,26 +112,52 @@ def _keys(batches: Iterator[pa.RecordBatch], most: int, least: int) -> Iterator[
         yield from rows(found)
 
 
-def _compare(group: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Lines of a tile that are within ``most`` edits of an earlier one."""
-    group = group.sort_values(["rank", "line"], ignore_index=True)
-    first, second = group["first"].iloc[0], group["second"].iloc[0]
-    texts, tile = group["text"].tolist(), group["tile"].to_numpy()
-    # Bytes folded to 64 kinds: each edit changes at most two counts by one.
-    kinds = np.array([np.bincount(np.frombuffer(t, np.uint8) & 63, minlength=64) for t in texts], np.int32)
-    earlier = []
-    for k in range(1, len(texts)):
+def _earlier_like(kinds: np.ndarray, tiles: list[int], most: int, apart: bool) -> list[np.ndarray]:
+    """For each line, the earlier ones whose byte counts allow ``most`` edits; ``apart``: only those of the other tile."""
+    tile, found = np.array(tiles), []
+    for k in range(len(kinds)):
         others = np.flatnonzero(np.abs(kinds[:k] - kinds[k]).sum(1) <= 2 * most)
-        earlier.append(others if first == second else others[tile[others] != tile[k]])
-    found = np.zeros(len(texts), bool)
-    todo, at, width = [k for k, e in enumerate(earlier, 1) if len(e)], 0, 4
+        found.append(others[tile[others] != tile[k]] if apart else others)
+    return found
+
+
+def _repeats(groups: list[list[tuple]], most: int) -> set[int]:
+    """Lines of ``groups`` (each of one key and pair of tiles) that are within ``most`` edits of an earlier one of their group."""
+    texts, todo = [], []
+    for group in groups:
+        group.sort(key=lambda x: (x[4], x[3]))
+        base = len(texts)
+        texts += [(line, text) for _, _, _, line, _, text, _ in group]
+        # Bytes folded to 64 kinds: each edit changes at most two counts by one.
+        kinds = np.array([np.bincount(np.frombuffer(x[5], np.uint8) & 63, minlength=64) for x in group], np.int32)
+        likely = _earlier_like(kinds, [x[6] for x in group], most, group[0][1] != group[0][2])
+        todo += [(base + k, others + base) for k, others in enumerate(likely) if len(others)]
+    found: set[int] = set()
+    at, width = 0, 4
     while todo:  # most repeats match one of the first lines that they resemble
-        left, right = zip(*((k, j) for k in todo for j in earlier[k - 1][at : at + width]), strict=True)
-        near = within_edits([texts[k] for k in left], [texts[j] for j in right], most)
-        found[np.array(left)[near]] = True
+        pairs = [(k, int(j)) for k, others in todo for j in others[at : at + width]]
+        near = within_edits([texts[k][1] for k, _ in pairs], [texts[j][1] for _, j in pairs], most)
+        found.update(texts[k][0] for (k, _), close in zip(pairs, near, strict=True) if close)
         at, width = at + width, width * 2
-        todo = [k for k in todo if not found[k] and len(earlier[k - 1]) > at]
-    return group.loc[found, ["line"]]
+        todo = [(k, others) for k, others in todo if len(others) > at and texts[k][0] not in found]
+    return found
+
+
+def _compare(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of each key and pair of tiles; groups are taken together up to a size, as a step costs the same for many pairs."""
+    groups: list[list[tuple]] = []
+    size = 0
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if not groups or groups[-1][0][:3] != row[:3]:
+                if size > _CHUNK * 8:
+                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, most), pa.int64())], names=["line"])
+                    groups, size = [], 0
+                groups.append([])
+            groups[-1].append(row)
+            size += len(row[5])
+    if groups:
+        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, most), pa.int64())], names=["line"])
 
 
 def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, least: int) -> DataFrame:
@@ -153,7 +175,8 @@ def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, lea
     texts = texts_of(firsts.join(members.select("line").distinct(), "line", "left_semi"))
     members = members.withColumn("tile", F.pmod(F.xxhash64("line"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = members.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("other", "tiles")
-    return members.join(texts, "line").groupBy("key", "first", "second").applyInPandas(lambda group: _compare(group, most), "line bigint").distinct()
+    together = members.join(texts, "line").repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
+    return together.select("key", "first", "second", "line", "rank", "text", "tile").mapInArrow(partial(_compare, most=most), "line bigint").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_bytes: int = LEAST_BYTES) -> DataFrame:

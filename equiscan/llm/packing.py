@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.word_ids import word_ids
-from equiscan.llm.work import staged
+from equiscan.llm.work import staged, texts_in
 
 OPEN_WINDOWS = 32
 # A gap of at least so many tokens is filled with the head of the next piece.
@@ -73,7 +73,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
         return pa.RecordBatch.from_arrays(columns, schema=schema)
 
     for given in batches:
-        for doc_id, text in zip(given["doc_id"].to_pylist(), given["text"].to_pylist(), strict=True):
+        for doc_id, text in zip(given["doc_id"].to_pylist(), texts_in(given), strict=True):
             ids = words.ids(text) + end
             total, start = len(ids) // 4, 0
             while start < total:

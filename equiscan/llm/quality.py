@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiscan.llm.work import staged
+from equiscan.llm.work import staged, texts_in
 
 # Groups of bytes whose shares describe how a text is written.
 BYTE_GROUPS = (
@@ -61,7 +61,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [features(t).tolist() for t in batch["text"].to_pylist()]
+        rows = [features(t).tolist() for t in texts_in(batch)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.list_(pa.float64()))], names=["doc_id", "x"])
 
 

@@ -45,8 +45,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document through the distinct-word table and decode it again; digests of both."""
-    coded = word_table.encode_corpus(_documents(spark, folder), default_tokenizer())
-    decoded = word_table.decode_corpus(coded, default_tokenizer())
+    decoded = word_table.encode_corpus(_documents(spark, folder), default_tokenizer(), decoded=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.components import components
-from equiscan.llm.work import staged
+from equiscan.llm.work import staged, texts_in
 
 BITS = 64
 SEED = 42
@@ -46,7 +46,7 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64).view(np.int64)
+        found = np.array([fingerprint(t, shingle_words) for t in texts_in(batch)], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], names=["doc_id", "fingerprint"])
 
 

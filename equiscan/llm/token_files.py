@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.llm.word_ids import word_ids
-from equiscan.llm.work import staged
+from equiscan.llm.work import staged, texts_in
 
 SCALE_BITS = 20
 LANES = 1024
@@ -130,7 +130,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     words, end = word_ids(path), np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        packed = [_pack(np.frombuffer(words.ids(text) + end, "<u4")) for text in batch["text"].to_pylist()]
+        packed = [_pack(np.frombuffer(words.ids(text) + end, "<u4")) for text in texts_in(batch)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
 
 

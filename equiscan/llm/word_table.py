@@ -12,7 +12,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,16 +54,17 @@ def _answer(messages: list[bytes], path: str) -> Iterator[bytes]:
         yield _pack(message, [table[w] for w in own])
 
 
-def encode_corpus(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_corpus(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) for every ``docs(doc_id, text)`` row, ids as little-endian unsigned 32-bit integers.
 
     They equal the tokenizer's own without special tokens, truncation and
     padding.  ``tokenizer`` is a tokenizers JSON file that drops white space and
-    that every executor can open.  Null and blank texts have no ids.  Rows may
-    repeat or lack a doc_id.  ``docs`` is read twice and must give its rows in
-    the same order, as files and checkpoints do.
+    that every executor can open.  With ``decoded`` the ids are also turned back
+    into the column ``text``.  Null and blank texts have no ids.  Rows may repeat
+    or lack a doc_id.  ``docs`` is read twice and must give its rows in the same
+    order, as files and checkpoints do.
     """
-    schema = "doc_id bigint, ids binary"
+    schema = "doc_id bigint, ids binary" + ", text string" * decoded
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], schema)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).rdd.map(tuple)
@@ -74,23 +74,13 @@ def encode_corpus(docs: DataFrame, tokenizer: str) -> DataFrame:
         for (doc_id, text), replies in given:
             for reply in replies or ():
                 table.update(_unpack(reply))
-            yield doc_id, bytearray(b"".join(map(table.__getitem__, bytes(text or b"").split())))
+            ids = b"".join(map(table.__getitem__, bytes(text or b"").split()))
+            yield (doc_id, bytearray(ids), decode(ids, tokenizer)) if decoded else (doc_id, bytearray(ids))
 
     found = ask_owners(rows, _ask, lambda messages: _answer(messages, tokenizer)).mapPartitions(encode)
     return docs.sparkSession.createDataFrame(found, schema, verifySchema=False)
 
 
-def decode_corpus(coded: DataFrame, tokenizer: str) -> DataFrame:
-    """``coded(doc_id, ids)`` with the column ``text``: the pieces of its ids as the tokenizer's decoder joins them.
-
-    The pieces are looked up in the vocabulary's own table, at most one entry per
-    id.  Only for tokenizers whose decoder joins pieces by spaces.
-    """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces(tokenizer)
-        for batch in batches:
-            texts = [b" ".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "ids", "text"])
-
-    return coded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
+def decode(ids: bytes, tokenizer: str) -> str:
+    """The text of ``ids`` as the tokenizer's decoder gives it: each id's piece from the vocabulary, joined by spaces."""
+    return b" ".join(map(pieces(tokenizer).__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+def texts_in(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch one by one: a batch may hold a whole file's, and a list of them would double it."""
+    return (text.as_py() for text in batch["text"])
+
+
 def staged(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """``df`` written once as Parquet and read back with the same columns."""
     spark = df.sparkSession
