@@ -34,9 +34,9 @@ from equiscan.llm.word_ids import word_ids
 from equiscan.llm.work import staged, texts_in
 
 SCALE_BITS = 20
-LANES = 1024
-BLOCK_IDS = 1 << 20
-MARK_STEPS = 256
+LANES = 4096
+BLOCK_IDS = 1 << 21
+MARK_STEPS = 128
 _LOW = np.uint64(1 << 31)
 _32 = np.uint64(32)
 
@@ -127,6 +127,34 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.uint32)
 
 
+def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """A row per text, then one with how often each id occurred in all of them."""
+    words, end, counts = word_ids(path), np.array([end_id], "<u4").tobytes(), np.zeros(0, np.int64)
+    for batch in batches:
+        packed = []
+        for text in texts_in(batch):
+            ids = np.frombuffer(words.ids(text) + end, "<u4")
+            packed.append(_pack(ids))
+            if (top := int(ids.max())) >= len(counts):
+                counts = np.concatenate([counts, np.zeros(top + 1 - len(counts), np.int64)])
+            np.add.at(counts, ids, 1)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.binary())], names=["doc_id", "packed", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.astype("<i8").tobytes()])], names=["doc_id", "packed", "counts"])
+
+
+def _pack(ids: np.ndarray) -> bytes:
+    """Ids on their way between steps: byte planes of 16-bit numbers if all fit, compressed."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    planes = ids.astype(f"<u{width}").view(np.uint8).reshape(len(ids), width).T.tobytes()
+    return width.to_bytes(1, "little") + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    width, size = packed[0], int.from_bytes(packed[1:9], "little")
+    planes = np.frombuffer(pa.decompress(packed[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.uint32)
+
+
 def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     words, end = word_ids(path), np.array([end_id], "<u4").tobytes()
     for batch in batches:
@@ -134,16 +162,12 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) ->
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for packed in batch["packed"].to_pylist():
-            new = np.bincount(_unpack(packed))
-            if len(new) > len(counts):
-                new, counts = counts, new.astype(np.int64)
-            counts[: len(new)] += new
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts[found], pa.int64())], names=["id", "n"])
+        for raw in batch["counts"].to_pylist():
+            counts = np.frombuffer(raw, "<i8")
+            found = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts[found])], names=["id", "n"])
 
 
 def _write_blocks(batches: Iterator[pa.RecordBatch], table: Frequencies, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -178,12 +202,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     spark = docs.sparkSession
     coded = staged(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        partial(_encode_texts, path=tokenizer, end_id=end_id), "doc_id bigint, packed binary"), "none")
-    counts = coded.select("packed").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+        partial(_encode_texts, path=tokenizer, end_id=end_id), "doc_id bigint, packed binary, counts binary"), "none")
+    counts = coded.where("counts IS NOT NULL").select("counts").mapInArrow(_counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     counts.orderBy("id").coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(read_frequencies(spark, path))
     schema = to_arrow_schema(spark.createDataFrame([], BLOCK_SCHEMA).schema)
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "packed")
+    ordered = coded.where("packed IS NOT NULL").select("doc_id", "packed").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "packed")
     ordered.mapInArrow(lambda batches: _write_blocks(batches, table.value, schema), BLOCK_SCHEMA).write.option(
         "compression", "none").parquet(f"{path}/blocks")
 

@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 # Words and word stems whose ids one worker keeps, about 200 bytes each.
-KEPT_WORDS = 250_000
-KEPT_STEMS = 500_000
+KEPT_WORDS = 350_000
+KEPT_STEMS = 800_000
 
 # Marks that end a word as a token run of their own.
 _MARKS = b".,;:!?#$%&*|"
