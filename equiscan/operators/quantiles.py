@@ -1,21 +1,8 @@
-"""Exact medians per group without gathering any group into one task.
+"""Exact ranks and medians of groups too large for one task.
 
-``percentile`` keeps every value of a group in one aggregation buffer; with one
-group holding a large share of the rows that buffer becomes one huge task.
-Here the middle ranks are located in three distributed passes:
-
-1. per group, the count and ``buckets - 1`` approximate cut points, from a
-   bounded quantile sketch merged across tasks;
-2. values counted per (group, bucket) with map-side partial aggregation, and
-   cumulative counts (at most ``buckets`` rows per group) locating the bucket
-   that holds each middle rank;
-3. only the values of those buckets, collapsed to distinct values with their
-   counts, ranked exactly.
-
-The largest task then holds about ``1 / buckets`` of one group (the sketch's
-rank error, 1 / 4096 of the group, widens a bucket only slightly).  The result is
-the median with linear interpolation between the two middle values, as
-``percentile(x, 0.5)`` gives.
+Rows are range-partitioned by group and order, numbered within their partition,
+and shifted by how many rows of their group lie in earlier partitions.  A hot
+group, also one of equal values, is thereby spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,86 +14,31 @@ from pyspark.sql import functions as F
 
 from equiscan.sources.tables import work_dir
 
-BUCKETS = 256
-SKETCH_ACCURACY = 4096
-# Groups up to this many values are small enough to sort in one task.
-GATHER_LIMIT = 1_000_000
-
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median",
-                 buckets: int = BUCKETS, gather_limit: int = GATHER_LIMIT) -> DataFrame:
-    """One row per group that has a non-NULL value: the group keys and the exact median.
+def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence, out_col: str = "rank") -> DataFrame:
+    """Add 1, 2, 3... within each group by ``order``, a full order if ranks must be reproducible.
 
-    A first pass counts the values of every group (partial aggregation).  When
-    the largest group is within ``gather_limit`` values, ``percentile`` sorts
-    each group in one task; beyond it the three-pass method below never gathers
-    a group.  The per-group sketch table has one row per group; callers group
-    by a small, calendar- or dimension-bounded key (for example week and
-    sector), so it is broadcast.  Every pass reads ``df``: pass a frame whose
-    lineage is already cut (checkpointed or read from a table).
+    The ranges are checkpointed, so that counting and numbering see the same ones.
     """
     g = list(group_cols)
-    v = df.select(*g, F.col(value_col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    biggest = v.groupBy(*g).count().agg(F.max("count")).first()[0]
-    if biggest is None or biggest <= gather_limit:
-        return v.groupBy(*g).agg(F.percentile("__v", 0.5).alias(out_col))
-    fracs = [i / buckets for i in range(1, buckets)]
-    stats = v.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("__n"), F.percentile_approx("__v", fracs, SKETCH_ACCURACY).alias("__cuts"))
-    # Bucket = number of cut points strictly below the value: monotone in the value.
-    bucketed = v.join(F.broadcast(stats.select(*g, "__cuts")), g).select(
-        *g, "__v", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))).alias("__b"))
-    counts = bucketed.groupBy(*g, "__b").agg(F.count(F.lit(1)).alias("__c"))
-    upto = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("__hi", F.sum("__c").over(upto)).withColumn("__lo", F.col("__hi") - F.col("__c"))
-    # The two middle ranks (equal for an odd count), each with the bucket that holds it.
-    ranks = stats.select(*g, F.explode(F.array(
-        F.struct(F.lit(1).alias("__slot"), F.floor((F.col("__n") + 1) / 2).alias("__k")),
-        F.struct(F.lit(2).alias("__slot"), (F.floor(F.col("__n") / 2) + 1).alias("__k")),
-    )).alias("__t")).select(*g, "__t.__slot", "__t.__k")
-    targets = ranks.join(cum, g).where((F.col("__k") > F.col("__lo")) & (F.col("__k") <= F.col("__hi"))).select(
-        *g, "__b", "__slot", (F.col("__k") - F.col("__lo")).alias("__r"))
-    targets = F.broadcast(targets)
-    distinct = (bucketed.join(targets.select(*g, "__b").distinct(), [*g, "__b"], "left_semi")
-                .groupBy(*g, "__b", "__v").agg(F.count(F.lit(1)).alias("__m")))
-    within = Window.partitionBy(*g, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.withColumn("__hi2", F.sum("__m").over(within)).withColumn("__lo2", F.col("__hi2") - F.col("__m"))
-    picked = ranked.join(targets, [*g, "__b"]).where(
-        (F.col("__r") > F.col("__lo2")) & (F.col("__r") <= F.col("__hi2")))
-    lo = F.min_by("__v", "__slot")
-    hi = F.max_by("__v", "__slot")
-    return picked.groupBy(*g).agg((lo + (hi - lo) * 0.5).alias(out_col))
-
+    work_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*g, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    counts = ranges.groupBy(*g, "__part").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*g).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(before), F.lit(0))).drop("__c")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*g, "__part"]]
+    number = F.row_number().over(Window.partitionBy(*g, "__part").orderBy(*order))
+    ranked = ranges.withColumn("__n", number).alias("r").join(offsets.alias("o"), same, "left")
+    return ranked.select(*[F.col(f"r.{c}") for c in df.columns], (F.col("__n") + F.col("__off")).cast("int").alias(out_col))
 
-def rank_within(df: DataFrame, group_cols: Sequence[str], primary: str, order: Sequence, out_col: str = "rank",
-                buckets: int = BUCKETS, gather_limit: int = GATHER_LIMIT) -> DataFrame:
-    """Add 1, 2, 3... within each group by ``order``, whose first key is ``primary`` descending.
 
-    Groups up to ``gather_limit`` rows are ranked by one window each.  Larger
-    ones are cut into buckets of the primary key (cut points from a bounded
-    sketch; equal values share a bucket): rows are counted per bucket, the
-    cumulative counts give each bucket's offset, and rows are numbered within
-    their bucket only.  No task then holds more than about ``1 / buckets`` of a
-    group.  NULL primary values rank last, as in a descending sort.  The input
-    is checkpointed first, so its upstream plan runs once.
-    """
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """One row per group that has a non-NULL value: the group keys and the exact median."""
     g = list(group_cols)
-    # Cut from its lineage once: the size check and the ranking both read it.
-    work_dir(df.sparkSession)
-    df = df.checkpoint()
-    biggest = df.groupBy(*g).count().agg(F.max("count")).first()[0]
-    if biggest is None or biggest <= gather_limit:
-        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*g).orderBy(*order)))
-    fracs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*g).agg(F.percentile_approx(primary, fracs, SKETCH_ACCURACY).alias("__cuts"))
-    # Bucket 0 holds the greatest values: count the cut points above the value.
-    b = F.when(F.col(primary).isNull(), F.lit(buckets)).otherwise(
-        F.size(F.filter("__cuts", lambda c: c > F.col(primary))))
-    bucketed = df.join(F.broadcast(cuts), g).withColumn("__b", b).drop("__cuts")
-    counts = bucketed.groupBy(*g, "__b").agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(before), F.lit(0))).drop("__c")
-    within = Window.partitionBy(*g, "__b").orderBy(*order)
-    ranked = bucketed.join(F.broadcast(offsets), [*g, "__b"]).withColumn(
-        out_col, (F.col("__off") + F.row_number().over(within)).cast("int"))
-    return ranked.drop("__b", "__off")
+    values = df.select(*g, F.col(value_col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    ranked = rank_within(values, g, [F.asc("__v")], "__k")
+    sizes = ranked.groupBy(*g).agg(F.max("__k").alias("__size"))
+    # The two middle values; one row if their number is odd.
+    middle = ranked.join(sizes, g).where((2 * F.col("__k") >= F.col("__size")) & (2 * F.col("__k") <= F.col("__size") + 2))
+    low, high = F.min("__v"), F.max("__v")
+    return middle.groupBy(*g).agg((low + (high - low) * 0.5).alias(out_col))

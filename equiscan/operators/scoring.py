@@ -159,11 +159,11 @@ def rank_in_week(df: DataFrame, group: str = "week_start") -> Column:
 def with_rr(df: DataFrame) -> DataFrame:
     """Reward-to-risk ratio and the rank in the week (every symbol of the week is ranked).
 
-    The ranking never gathers a whole week beyond a checked size: see ``rank_within``.
+    The ranking never gathers a whole week in one task: see ``rank_within``.
     """
     rr = F.when(F.col("risk_score") > 0, safe_div("reward_score", "risk_score"))
     order = [F.desc("reward_score"), F.asc("risk_score"), F.asc("symbol")]
-    return rank_within(df.withColumn("rr_ratio", rr), ["week_start"], "reward_score", order, "rr_rank")
+    return rank_within(df.withColumn("rr_ratio", rr), ["week_start"], order, "rr_rank")
 
 
 def risk_reward_from_weekly(weekly: DataFrame) -> DataFrame:

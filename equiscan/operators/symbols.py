@@ -38,7 +38,7 @@ def normalize_symbols(snapshots: DataFrame) -> DataFrame:
 def split_tickers(snapshots: DataFrame) -> DataFrame:
     """Trimmed codes of the newest fetch split into symbol and exchange (default 'JK')."""
     entries = _stock(newest_fetch(parse_listing(snapshots)))
-    code = F.trim(F.col("code"))
+    code = F.regexp_replace("code", r"^\s+|\s+$", "")
     part0, part1 = F.split_part(code, F.lit("."), F.lit(1)), F.split_part(code, F.lit("."), F.lit(2))
     return entries.select(
         "entry_id",
@@ -64,7 +64,8 @@ def sync_symbol_master(master: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def seed_symbol_master(master: DataFrame, tickers: DataFrame, now) -> DataFrame:
     """Monday variant: the incoming name wins, a stored sector is kept; stamps the sync time."""
-    inc = newest_per_key(tickers.select("symbol", "name", "sector", "entry_id"), ["symbol"], [F.col("entry_id")])
+    known = tickers.where(F.col("symbol").isNotNull())
+    inc = newest_per_key(known.select("symbol", "name", "sector", "entry_id"), ["symbol"], [F.col("entry_id")])
     inc = inc.select("symbol", "name", F.when(F.col("sector") != "", F.col("sector")).alias("sector"),
                      F.lit(True).alias("__in"))
     j = master.alias("m").join(inc.alias("i"), "symbol", "full_outer")

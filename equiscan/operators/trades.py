@@ -9,6 +9,8 @@ added back from the distinct matched plan keys, a small set.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,10 @@ def dated_trades(trades: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
 def week_trades(trades: DataFrame, week, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Trades opened Monday to Friday of ``week`` by local date, each id once."""
     wk = F.lit(str(week)).cast("date")
-    t = dated_trades(trades, tz)
+    # Copies of an id are equal, so the week's range, a day wider than any zone, is cut before they are merged.
+    monday = dt.datetime.combine(dt.date.fromisoformat(str(week)), dt.time(), dt.timezone.utc)
+    opened = F.col("ts_open")
+    t = dated_trades(trades.where((opened >= F.lit(monday - dt.timedelta(days=1))) & (opened < F.lit(monday + dt.timedelta(days=6)))), tz)
     return t.where((F.col("d_open") >= wk) & (F.col("d_open") <= F.date_add(wk, 4))).select(
         "id", "symbol", "d_open", "d_close", "entry_price", "exit_price", "qty"
     )
@@ -102,8 +107,11 @@ def plan_trades(plans: DataFrame, trades: DataFrame, tz: str = EXCHANGE_TZ, plan
     """Each plan with the trades of its symbol opened in its week: one row per trade, or one if none."""
     plan_sized = plan_sized or _plan_sized(plans)
     p = plan_keys(plans)
-    t = dated_trades(trades, tz).where(weekday_index("d_open") < 5)
     keys = p.select(*PLAN_KEY)
+    # Copies of an id are equal, so only trades of planned weeks are merged.
+    planned = trades.withColumn("week_start", week_start(local_date("ts_open", tz))).join(
+        plan_sized(keys), PLAN_KEY, "left_semi").drop("week_start")
+    t = dated_trades(planned, tz).where(weekday_index("d_open") < 5)
     matched = t.join(plan_sized(keys), PLAN_KEY).select(
         *PLAN_KEY, "id", "entry_price", "exit_price", "qty"
     )

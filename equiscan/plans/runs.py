@@ -129,9 +129,9 @@ def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None =
                     tz: str = EXCHANGE_TZ) -> DataFrame:
     """One after-close run: bars and index received by the run, roll-up, merge, then derived tables.
 
-    Days touched by deliveries received on ``as_of`` are rebuilt from every
-    delivery received by the run time (16:35 local), so late rows and
-    corrections of earlier days land too.  Derived tables are rewritten for
+    Days touched by deliveries since the last completed run are rebuilt from
+    every delivery received by the run time (16:35 local), so late rows and
+    corrections of earlier days land too, and so does what a stopped run left.  Derived tables are rewritten for
     the touched days and weeks only.
     """
     store = _store(spark, store_dir)
@@ -140,21 +140,25 @@ def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     run_at = dt.datetime.combine(as_of, dt.time(9, 35), dt.timezone.utc)
     _seed(store, spark, data_dir, run_at)
     bars = read_table(spark, data_dir, "intraday_bars").where(F.col("received_at") <= F.lit(run_at))
-    today = bars.where(local_date("received_at", tz) == F.lit(as_of))
+    # Everything received since the last run that ended; a run that stopped half-way is made up for.
+    done = store.read("completed_runs").where(F.col("run_at") < F.lit(run_at)).agg(F.max("run_at")).first()[0] if store.exists("completed_runs") else None
+    today = bars if done is None else bars.where(F.col("received_at") > F.lit(done))
     store.upsert("quarantine_intraday", B.quarantined_intraday_bars(today))
     touched = B.valid_intraday_bars(today).select("symbol", local_date("ts", tz).alias("date")).distinct()
     valid = B.valid_intraday_bars(bars).withColumn("date", local_date("ts", tz))
     rebuilt = B.build_daily_bars(valid.join(touched, ["symbol", "date"], "left_semi").drop("date"), tz)
+    store.replace("symbol_master", SY.register_index_symbol(store.read("symbol_master"), run_at, INDEX_SYMBOL))
     feed = read_table(spark, data_dir, "index_feed").where(F.col("fetched_at") <= F.lit(run_at + dt.timedelta(hours=1)))
     stored = store.read("daily_bars")
     merged = B.index_upsert(B.merge_daily_bars(stored, rebuilt), FD.parse_index_feed(feed))
     # Materialised before the write: afterwards the stored files it came from are replaced.
     changed = changed_rows(merged, stored, B.DAILY_COLS).checkpoint()
     store.upsert("daily_bars", changed)
-    since = changed.groupBy("symbol").agg(F.min("date").alias("from_date"))
+    since = changed.select("symbol", "date").union(touched).groupBy("symbol").agg(F.min("date").alias("from_date"))
     docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(run_at))
     _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
              store.read("symbol_master"), run_at, since=since)
+    store.upsert("completed_runs", spark.createDataFrame([(run_at,)], "run_at timestamp"))
     return spark.createDataFrame([(as_of, changed.count())], "as_of date, changed_daily_rows bigint")
 
 
@@ -183,7 +187,10 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     last_week = monday_before(as_of)
     daily = store.read("daily_bars")
     plans = P.plan_rows(store.read("weekly_plan")).where(F.col("week_start") == F.lit(last_week))
-    trades = read_table(spark, data_dir, "trade_log")
+    # A trade still open at this hour has no exit yet.
+    trades = read_table(spark, data_dir, "trade_log").where(F.col("ts_open") <= F.lit(now))
+    closed = F.col("ts_close") <= F.lit(now)
+    trades = trades.withColumns({"exit_price": F.when(closed | F.col("ts_close").isNull(), F.col("exit_price")), "ts_close": F.when(closed, F.col("ts_close"))})
     risk = store.read("weekly_risk") if store.exists("weekly_risk") else None
     if risk is not None:
         tuned = TU.retune_weights(plans, T.trade_outcomes(plans, trades, daily), risk).withColumn(
@@ -193,14 +200,18 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     monday = as_of - dt.timedelta(days=as_of.weekday())
     before = as_of - dt.timedelta(days=1)
     weights, bounds = store.read("risk_weights"), store.read("norm_bounds")
-    snap = S.snapshot_scores(stocks(daily), docs, weights, bounds, before)
+    # Bars before the run day, settings of the run day; a stock that did not trade in the last week is no candidate.
+    seen = stocks(daily).where(F.col("date") <= F.lit(before))
+    snap = S.snapshot_scores(seen, docs, weights, bounds, as_of).where(F.col("date") >= F.lit(monday - dt.timedelta(days=7)))
     cands = snap.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
                         F.coalesce("reward_score", F.lit(0.0)).alias("reward_score"),
                         F.col("close").alias("ref_close"), "atr_14")
     cands = cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, F.col("reward_score") / F.col("risk_score")))
     ranked = cands.withColumn("rr_rank", S.rank_in_week(cands)).where(F.col("rr_rank") <= k)
     plan = P.plan_levels(ranked).select(*P.PLAN_COLS)
-    store.upsert("weekly_plan", plan)
+    # A week is planned once: a later run of the same week keeps its picks.
+    if store.read("weekly_plan").where(F.col("week_start") == F.lit(monday)).isEmpty():
+        store.upsert("weekly_plan", plan)
     digest = P.plan_digest(store.read("weekly_plan").where(F.col("week_start") == F.lit(monday)))
     store.upsert("plan_digest", digest)
     return store.read("plan_digest").where(F.col("week_start") == F.lit(monday))

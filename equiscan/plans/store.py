@@ -37,6 +37,7 @@ LAYOUT: dict[str, tuple[list[str], str | None]] = {
     "fundamentals": (["symbol"], None),
     "risk_weights": (["effective_from"], None),
     "norm_bounds": (["effective_from"], None),
+    "completed_runs": (["run_at"], None),
 }
 
 

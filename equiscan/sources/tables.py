@@ -7,7 +7,6 @@ with dynamic partition overwrite.  A plan never overwrites the path it reads.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -27,21 +26,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(base_dir, name))
 
 
-def read_inputs(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, n) for n in names]
-
-
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for staged writes, stream checkpoints and lineage cuts.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
-    which on a cluster names shared storage.  Only when neither is set, as in a
-    local test session, a private temporary folder is created.  The folder is
+    which on a cluster names shared storage.  A session on one machine may go
+    without either and gets a temporary folder; on a cluster that is an error, as
+    executors would write to their own disks.  The folder is
     also registered as the context's checkpoint folder, so ``checkpoint()`` works.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="equiscan-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
@@ -60,8 +58,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Looked up in the file system that Spark itself would use for ``path``."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -72,13 +69,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _by_partition(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]) -> DataFrame:
+    """Rows of a partition together, but a large one split over several tasks, each sorted."""
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_within)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> None:
     """Overwrite a whole table; files are clustered by ``sort_within`` for range pruning."""
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = _by_partition(out, partition_by, sort_within)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,13 +105,12 @@ def upsert_partitions(
         return
     current = spark.read.schema(updates.schema).parquet(path)
     touched = updates.select(partition_col).distinct()
-    affected = current.join(touched, partition_col, "left_semi")
+    # Rows without a date form a partition too, whose key is NULL.
+    affected = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
     merged = merge(affected, updates)
     stage = fresh_dir(spark, "stage")
     write_table(merged, stage, [partition_col], sort_within)
-    staged = spark.read.schema(merged.schema).parquet(stage).repartition(F.col(partition_col))
-    if sort_within:
-        staged = staged.sortWithinPartitions(*sort_within)
+    staged = _by_partition(spark.read.schema(merged.schema).parquet(stage), [partition_col], sort_within)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

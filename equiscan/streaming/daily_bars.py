@@ -14,15 +14,12 @@ from all deliveries of those days with the batch roll-up itself, so corrections
 and late rows land exactly as in batch.  The current table is the newest change
 of every (symbol, day).
 
-Event time is ``ts``.  Rows more than ``lateness`` behind the newest bar time
-seen in earlier batches are quarantined as ``too_late``; the batch roll-up over
-the whole feed repairs such days.
+However late a row arrives, its day is rebuilt: the stored deliveries are the
+state, so nothing needs to be dropped to bound it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,41 +28,22 @@ from equiscan import EXCHANGE_TZ
 from equiscan.functions import local_date
 from equiscan.operators import bars as B
 from equiscan.sources.schemas import INTRADAY_BARS
-from equiscan.sources.tables import path_exists
-
-DEFAULT_LATENESS = dt.timedelta(days=10)
 
 
 def _write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
-def _watermark(spark: SparkSession, out: str, batch_id: int, lateness: dt.timedelta):
-    """Newest bar time of all earlier batches, minus the allowed lateness."""
-    marks = f"{out}/marks"
-    if not path_exists(spark, marks):
-        return None
-    newest = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-    return None if newest is None else newest - lateness
-
-
-def process_batch(batch: DataFrame, batch_id: int, out: str, tz: str = EXCHANGE_TZ,
-                  lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: str, tz: str = EXCHANGE_TZ) -> None:
     """Validate, log and roll up one micro-batch (idempotent per batch id)."""
     spark = batch.sparkSession
     bid = F.lit(batch_id).cast("bigint")
-    mark = _watermark(spark, out, batch_id, lateness)
-    reason = B.intraday_reason()
-    if mark is not None:
-        reason = F.coalesce(reason, F.when(F.col("ts") < F.lit(mark), F.lit("too_late")))
-    checked = batch.select(*B.BAR_COLS, reason.alias("reason")).persist()
+    checked = batch.select(*B.BAR_COLS, B.intraday_reason().alias("reason")).persist()
     try:
         _write_partitions(checked.where(F.col("reason").isNotNull()).withColumn("batch_id", bid),
                           f"{out}/quarantine", ["batch_id"])
         good = checked.where(F.col("reason").isNull()).drop("reason").withColumn("date", local_date("ts", tz))
         _write_partitions(good.withColumn("batch_id", bid), f"{out}/deliveries", ["date", "batch_id"])
-        _write_partitions(good.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", bid), f"{out}/marks",
-                          ["batch_id"])
         touched = good.select("symbol", "date").distinct()
         log = spark.read.parquet(f"{out}/deliveries").where(F.col("batch_id") <= batch_id)
         # Deliveries of the touched days only: the date filter prunes partitions.
@@ -81,11 +59,11 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, tz: str = EXCHANGE_
 
 def start_daily_bar_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_batch: int = 1, tz: str = EXCHANGE_TZ,
-                           lateness: dt.timedelta = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Start the stream over Parquet files landing under ``source``."""
     stream = (spark.readStream.schema(INTRADAY_BARS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out, tz, lateness))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out, tz))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -17,11 +17,10 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("gather_limit", [0, 10**9])
-def test_matches_percentile(spark, gather_limit):
+def test_matches_percentile(spark):
     df = spark.createDataFrame(_rows(), "k string, x double").repartition(6)
     want = {r.k: r.m for r in df.where("x IS NOT NULL").groupBy("k").agg(F.percentile("x", 0.5).alias("m")).collect()}
-    got = {r.k: r.median for r in exact_median(df, ["k"], "x", gather_limit=gather_limit, buckets=16).collect()}
+    got = {r.k: r.median for r in exact_median(df, ["k"], "x").collect()}
     assert set(got) == set(want) == {"hot", "even", "one", "nulls"}
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-12)
@@ -38,8 +37,7 @@ def _scores():
     return rows
 
 
-@pytest.mark.parametrize("gather_limit", [0, 10**9])
-def test_rank_matches_window(spark, gather_limit):
+def test_rank_matches_window(spark):
     from pyspark.sql import Window
 
     from equiscan.operators.quantiles import rank_within
@@ -49,6 +47,6 @@ def test_rank_matches_window(spark, gather_limit):
     want = {(r.week_start, r.symbol): r.rk for r in df.withColumn(
         "rk", F.row_number().over(Window.partitionBy("week_start").orderBy(*order))).collect()}
     got = {(r.week_start, r.symbol): r.rank for r in rank_within(
-        df.repartition(5), ["week_start"], "reward_score", order, gather_limit=gather_limit, buckets=16).collect()}
+        df.repartition(5), ["week_start"], order).collect()}
     assert got == want
     assert got[("2024-01-15", "B")] == 1 and got[("2024-01-15", "C")] == 3
