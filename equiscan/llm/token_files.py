@@ -142,26 +142,6 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) ->
     yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.astype("<i8").tobytes()])], names=["doc_id", "packed", "counts"])
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    """Ids on their way between steps: byte planes of 16-bit numbers if all fit, compressed."""
-    width = 2 if ids.max(initial=0) < 1 << 16 else 4
-    planes = ids.astype(f"<u{width}").view(np.uint8).reshape(len(ids), width).T.tobytes()
-    return width.to_bytes(1, "little") + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    width, size = packed[0], int.from_bytes(packed[1:9], "little")
-    planes = np.frombuffer(pa.decompress(packed[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
-    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.uint32)
-
-
-def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    words, end = word_ids(path), np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        packed = [_pack(np.frombuffer(words.ids(text) + end, "<u4")) for text in texts_in(batch)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
-
-
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for raw in batch["counts"].to_pylist():
