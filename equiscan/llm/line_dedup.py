@@ -90,7 +90,7 @@ def _long_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]]:
     return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least)
 
 
-def _keys(batches: Iterator[pa.RecordBatch], most: int, least: int) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     def rows(lines: set[bytes]) -> Iterator[pa.RecordBatch]:
         lines = list(lines)
         ids = np.array([line_id(x) for x in lines], np.int64)
@@ -100,14 +100,13 @@ def _keys(batches: Iterator[pa.RecordBatch], most: int, least: int) -> Iterator[
     found: set[bytes] = set()
     size = 0
     for batch in batches:
-        for text in texts_in(batch):
-            for _, line in _long_lines(text, least):
-                if line not in found:
-                    found.add(line)
-                    size += len(line)
-                if size >= _CHUNK:
-                    yield from rows(found)
-                    found, size = set(), 0
+        for line in texts_in(batch):
+            if line not in found:
+                found.add(line)
+                size += len(line)
+            if size >= _CHUNK:
+                yield from rows(found)
+                found, size = set(), 0
     if found:
         yield from rows(found)
 
@@ -164,7 +163,9 @@ def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, lea
     """(line) ids of lines within ``most`` edits of an earlier, different line."""
     from pyspark.sql import Window
 
-    keys = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial(_keys, most=most, least=least), "key bigint, line bigint, indexed boolean")
+    # Lines are split before they reach Python: a batch of whole documents takes ten times the memory.
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.octet_length("text") >= least)
+    keys = lines.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial(_keys, most=most), "key bigint, line bigint, indexed boolean")
     same = Window.partitionBy("key")
     met = keys.withColumns({"least": F.min("line").over(same), "greatest": F.max("line").over(same), "any": F.max("indexed").over(same)})
     met = staged(met.where("least <> greatest AND any").select("key", "line").distinct())
