@@ -132,6 +132,11 @@ def daily_bar_table(bars: DataFrame, history: DataFrame, tz: str = EXCHANGE_TZ)
     return merge_daily_bars(history, build_daily_bars(bars, tz))
 
 
+def trading_days(bars: DataFrame, history: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """The distinct days of the daily bar table, without building its bars."""
+    return valid_intraday_bars(bars).select(local_date("ts", tz).alias("date")).union(history.select("date")).distinct()
+
+
 def day_change(daily: DataFrame) -> DataFrame:
     """Percent move from open to close, 2 decimals; NULL for a missing or zero open."""
     pct = F.round(F.try_divide(100.0 * (F.col("close") - F.col("open")), F.col("open")), 2)

@@ -51,18 +51,25 @@ def plan_levels(candidates: DataFrame, equity: float = EQUITY, risk_share: float
     return levels.withColumn("position_sz", size)
 
 
-def weekly_plan(scored: DataFrame, k: int = 5, exclude: tuple[str, ...] = (),
+def planning_days(days: DataFrame) -> DataFrame:
+    """The day each week is planned on: its first trading day from Monday to Friday, of ``days(date)``."""
+    return days.where(weekday_index("date") < 5).groupBy(week_start("date").alias("week_start")).agg(F.min("date").alias("date"))
+
+
+def weekly_plan(scored: DataFrame, days: DataFrame, k: int = 5, exclude: tuple[str, ...] = (),
                 equity: float = EQUITY, risk_share: float = RISK_SHARE) -> DataFrame:
-    """Every Monday's top ``k`` by reward and risk, with levels and size.
+    """Every week's top ``k`` by reward and risk, with levels and size.
 
-    The Monday run sees scores as of Monday's close, each from the symbol's bar
-    of that Monday under the settings and fundamentals known then.
+    A week is planned at the close of its first trading day (see
+    ``planning_days``; ``days`` holds every trading day), from the bars of that
+    day under the settings and fundamentals known then.
     """
-    monday = scored.where((weekday_index("date") == 0) & F.col("has_config"))
+    # One row a week, so the broadcast is bounded by the calendar.
+    first = scored.where("has_config").join(F.broadcast(planning_days(days)), ["week_start", "date"], "left_semi")
     if exclude:
-        monday = monday.where(~F.col("symbol").isin(*exclude))
-    cands = monday.select(
-        "symbol", F.col("date").alias("week_start"), F.col("score").alias("risk_score"),
+        first = first.where(~F.col("symbol").isin(*exclude))
+    cands = first.select(
+        "symbol", "week_start", F.col("score").alias("risk_score"),
         F.coalesce(F.col("reward_score"), F.lit(0.0)).alias("reward_score"),
         F.col("close").alias("ref_close"), "atr_14",
     )

@@ -279,7 +279,8 @@ RISK_REWARD_SQL = "WITH" + _SCORED + _RANKED + "\nFROM weekly WHERE has_config"
 TOP_PICKS_SQL = "WITH" + _SCORED + ", rr AS (" + _RANKED + " FROM weekly WHERE has_config)\nSELECT * FROM rr WHERE rr_rank <= 5"
 
 WEEKLY_PLAN_SQL = "WITH" + _SCORED + ", rr AS (" + _RANKED + """
-  , close AS ref_close, atr_14 FROM scored WHERE has_config AND isodow(date) = 1),
+  , close AS ref_close, atr_14 FROM scored WHERE has_config AND (week_start, date) IN
+    (SELECT week_start, min(date) FROM scored WHERE isodow(date) <= 5 GROUP BY week_start)),
 lv AS (
   SELECT *, greatest(0.98 * ref_close, ref_close - 0.5 * atr_14) AS entry_min,
     least(1.02 * ref_close, ref_close + 0.5 * atr_14) AS entry_max,

@@ -23,6 +23,11 @@ def daily(spark: SparkSession, data_dir: str, tz: str = EXCHANGE_TZ) -> DataFram
     return B.daily_bar_table(read_table(spark, data_dir, "intraday_bars"), read_table(spark, data_dir, "daily_history"), tz)
 
 
+def trading_days(spark: SparkSession, data_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """The days of the daily bar table."""
+    return B.trading_days(read_table(spark, data_dir, "intraday_bars"), read_table(spark, data_dir, "daily_history"), tz)
+
+
 def stocks(daily_bars: DataFrame, exclude=(INDEX_SYMBOL,)) -> DataFrame:
     """Daily bars without the excluded symbols (by default the market index)."""
     return daily_bars.where(~F.col("symbol").isin(*exclude)) if exclude else daily_bars

@@ -24,9 +24,11 @@ from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
 from equiscan.operators import tuning as TU
 from equiscan.plans.inputs import (
-    daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks,
+    daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks, trading_days,
 )
+from equiscan.plans.store import Store
 from equiscan.sources import feeds as FD
+from equiscan.sources import landed
 from equiscan.sources.tables import read_table, work_dir
 
 # ---------------------------------------------------------------- bars
@@ -206,6 +208,14 @@ def register_index_symbol(spark: SparkSession, data_dir: str, now=None, symbol:
     return SY.register_index_symbol(master, now, symbol)
 
 
+def landed_feed_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Vendor responses landed as files, as typed rows; with ``store_dir`` also written to that store's feed tables."""
+    files = read_table(spark, data_dir, "landed_files")
+    if store_dir:
+        landed.load_landed_files(files, Store(spark, store_dir))
+    return landed.landed_rows(files)
+
+
 def parse_index_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.parse_index_feed(read_table(spark, data_dir, "index_feed"))
 
@@ -222,7 +232,7 @@ def ingest_index_bars(spark: SparkSession, data_dir: str, as_of=None, symbol: st
 
 def active_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and bounds in force on every trading day of the daily bar table."""
-    return C.active_config(daily(spark, data_dir), read_table(spark, data_dir, "risk_weights"),
+    return C.active_config(trading_days(spark, data_dir), read_table(spark, data_dir, "risk_weights"),
                            read_table(spark, data_dir, "norm_bounds"))
 
 
@@ -302,8 +312,8 @@ def score_history(spark: SparkSession, data_dir: str, symbol: str | None = None)
 
 
 def weekly_plan(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Every Monday's top picks with entry band, stop, targets and size."""
-    return P.weekly_plan(scored(spark, data_dir), k)
+    """Every week's top picks with entry band, stop, targets and size."""
+    return P.weekly_plan(scored(spark, data_dir), trading_days(spark, data_dir), k)
 
 
 def plan_digest(spark: SparkSession, data_dir: str) -> DataFrame:

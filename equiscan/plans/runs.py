@@ -92,7 +92,7 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store.replace("norm_bounds", bounds)
     _derived(store, daily, docs, weights, bounds, store.read("symbol_master"), now)
     sc = S.scored_bars(stocks(daily), docs, weights, bounds)
-    plan = P.weekly_plan(sc)
+    plan = P.weekly_plan(sc, daily)
     store.upsert("weekly_plan", plan)
     store.upsert("plan_digest", P.plan_digest(store.read("weekly_plan")))
     plans = P.plan_rows(store.read("weekly_plan"))

@@ -38,6 +38,11 @@ LAYOUT: dict[str, tuple[list[str], str | None]] = {
     "risk_weights": (["effective_from"], None),
     "norm_bounds": (["effective_from"], None),
     "completed_runs": (["run_at"], None),
+    "landed_listing": (["path", "pos"], "fetched_at"),
+    "landed_fundamentals": (["path", "pos"], "fetched_at"),
+    "landed_intraday": (["path", "pos"], "fetched_at"),
+    "landed_index": (["path", "pos"], "fetched_at"),
+    "landed_rejected": (["path"], None),
 }
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
-from equiscan.functions import local_date
+from equiscan import INDEX_SYMBOL
 
 # A plain decimal number written as text, e.g. "0.9515", "-3", ".5".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -47,6 +46,17 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def listing_field(variant_col: str, title: str) -> Column:
+    """The title-case key's value if it is a non-empty string, else the lower-case key's; an empty string is NULL."""
+    return F.coalesce(*[_nonempty(variant_text(variant_col, f"$.{key}")) for key in (title, title.lower())])
+
+
+def index_day(variant_col: str) -> Column:
+    """The ISO day under key ``date``, else ``Date``."""
+    text = F.coalesce(variant_text(variant_col, "$.date"), variant_text(variant_col, "$.Date"))
+    return F.try_to_date(text, "yyyy-MM-dd")
+
+
 def parse_listing(snapshots: DataFrame) -> DataFrame:
     """Every listing entry as typed code, name, type and sector.
 
@@ -58,9 +68,7 @@ def parse_listing(snapshots: DataFrame) -> DataFrame:
     is_object = F.expr("schema_of_variant(__v)").startswith("OBJECT")
 
     def field(title: str) -> Column:
-        lower = title.lower()
-        picked = F.coalesce(_nonempty(variant_text("__v", f"$.{title}")), _nonempty(variant_text("__v", f"$.{lower}")))
-        return F.when(is_object, picked).alias(lower)
+        return F.when(is_object, listing_field("__v", title)).alias(title.lower())
 
     return v.select("entry_id", "fetched_at", field("Code"), field("Name"), field("Type"), field("Sector"))
 
@@ -113,10 +121,9 @@ def parse_index_feed(feed: DataFrame, symbol: str = INDEX_SYMBOL, keep_fetch: bo
     ``keep_fetch`` the winning row's ``fetched_at`` is kept as well.
     """
     v = feed.withColumn("__v", F.expr("try_parse_json(raw)"))
-    day_text = F.coalesce(variant_text("__v", "$.date"), variant_text("__v", "$.Date"))
     rows = v.select(
         "fetched_at",
-        F.try_to_date(day_text, "yyyy-MM-dd").alias("date"),
+        index_day("__v").alias("date"),
         *[variant_number("__v", f"$.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")],
     ).where(F.col("date").isNotNull())
     best = rows.groupBy("date").agg(
@@ -125,7 +132,3 @@ def parse_index_feed(feed: DataFrame, symbol: str = INDEX_SYMBOL, keep_fetch: bo
     )
     cols = [F.lit(symbol).alias("symbol"), "date", "b.open", "b.high", "b.low", "b.close", "b.volume"]
     return best.select(*cols, "b.fetched_at") if keep_fetch else best.select(*cols)
-
-
-def fetch_local_date(ts: str = "fetched_at", tz: str = EXCHANGE_TZ) -> Column:
-    return local_date(ts, tz)

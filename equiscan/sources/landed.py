@@ -1,75 +1,93 @@
-"""Readers for vendor responses landed as files, shaped like the stored feed tables.
+"""Vendor responses landed as files, loaded into typed feed tables.
 
-A fetch job that lands each vendor response as a file (one per call) can feed
-the pipeline directly:
-
-* listing responses (a JSON array of entries)    -> rows like ``listing_snapshots``
-* fundamentals (one JSON document per symbol)    -> rows like ``fundamental_docs``
-* intraday bars (a JSON array per symbol)        -> rows like ``intraday_bars``
-* index daily bars (a JSON array of days)        -> rows like ``index_feed``
-
-The symbol comes from a ``symbol=<code>`` folder and the fetch time from the
-file's modification time.  Entries are kept as raw JSON text where the stored
-table keeps text, so the same parsers apply.  Every reader is a plain file scan
-split by Spark across tasks; one file is one vendor response.
+A fetch job lands each response as ``FEED/YYYYMMDDTHHMMSSZ/NAME.json``: the feed,
+the UTC time of the fetch, and the symbol or another name.  Everything about a
+file comes from that path and its text, so files can be copied, loaded again or
+loaded in any order with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from equiscan.sources.schemas import INTRADAY_BARS
+from equiscan import INDEX_SYMBOL
+from equiscan.sources.feeds import index_day, listing_field, variant_number
+from equiscan.sources.tables import fresh_dir, remove_own_dir
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its whole text, path and modification time."""
-    return spark.read.option("wholetext", True).option("basePath", path).text(path).select(
-        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_modification_time").alias("__mtime"))
+FEEDS = ("listing", "fundamentals", "intraday", "index")
+LANDED_PATH = rf"^({'|'.join(FEEDS)})/([0-9]{{8}}T[0-9]{{6}}Z)/([^/]+)\.json$"
+PRICES = ("open", "high", "low", "close", "volume")
+# First and last second of the years 1 to 9999.
+_SECONDS = (-62_135_596_800, 253_402_300_799)
 
+# Columns of each feed's stored table.
+FEED_COLUMNS = {
+    "listing": ["path", "pos", "fetched_at", "symbol", "name", "type", "sector"],
+    "fundamentals": ["path", "pos", "fetched_at", "symbol", "payload"],
+    "intraday": ["path", "pos", "fetched_at", "symbol", "ts", *PRICES],
+    "index": ["path", "pos", "fetched_at", "symbol", "date", *PRICES],
+}
 
-def _entries(docs: DataFrame) -> DataFrame:
-    """Each element of a JSON array body as raw JSON text; other bodies give no rows."""
-    arr = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
-    return docs.select("*", F.posexplode_outer(arr).alias("__pos", "__raw")).where(F.col("__raw").isNotNull())
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, body) of every file below ``folder``, with paths as landed: feed, fetch time and name."""
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    return files.select(F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+/[^/]+)$", 1).alias("path"), F.col("value").alias("body"))
 
-def read_symbol_list(spark: SparkSession, path: str) -> DataFrame:
-    """Landed listing responses as (entry_id, fetched_at, raw) rows."""
-    e = _entries(_documents(spark, path))
-    return e.select(F.xxhash64("__file", "__pos").alias("entry_id"), F.col("__mtime").alias("fetched_at"),
-                    F.col("__raw").alias("raw"))
 
+def _epoch(field: str) -> Column:
+    """A JSON number of seconds as a timestamp; other values are NULL."""
+    number = F.when(F.expr(f"schema_of_variant(variant_get(v, '$.{field}', 'variant'))") != "STRING", variant_number("v", f"$.{field}"))
+    return F.timestamp_seconds(F.when(number.between(*_SECONDS), number))
 
-def read_fundamentals(spark: SparkSession, path: str) -> DataFrame:
-    """Landed fundamentals, one document per file under ``symbol=<code>/``, kept whole."""
-    d = _documents(spark, path)
-    return d.select(F.xxhash64("__file").alias("doc_id"), F.col("symbol").cast("string").alias("symbol"),
-                    F.col("__mtime").alias("fetched_at"), F.col("value").alias("payload"))
 
+def _of(feed: str | tuple[str, ...], value: Column) -> Column:
+    return F.when(F.col("feed").isin(feed) if isinstance(feed, str) else F.col("feed").isin(*feed), value)
 
-# Fields of one landed intraday bar; the bar time is epoch seconds.
-BAR_FIELDS = T.StructType([
-    T.StructField("timestamp", T.LongType()), T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()), T.StructField("volume", T.DoubleType()),
-])
 
+def landed_rows(files: DataFrame) -> DataFrame:
+    """Typed rows of ``files(path, body)``: one per object in a response's array, or per fundamentals document.
 
-def read_intraday_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Landed 5-minute bars under ``symbol=<code>/`` as ``intraday_bars`` rows.
-
-    An empty or non-array body gives no rows; entries without a time are dropped.
+    ``pos`` is the object's position in its array.  Other bodies and files with
+    any other path give no rows.  Absent and unreadable values, and columns that a
+    feed lacks, are NULL.  Repeated fetches all stay.
+    """
+    named = files.select(
+        "path", "body", *[F.regexp_extract("path", LANDED_PATH, i).alias(c) for i, c in ((1, "feed"), (2, "fetched"), (3, "file"))])
+    named = named.withColumn("fetched_at", F.try_to_timestamp("fetched", F.lit("yyyyMMdd'T'HHmmssX"))).where(
+        (F.col("feed") != "") & F.col("fetched_at").isNotNull())
+    # A fundamentals document is one row whatever it says, so it stands as a list of one object.
+    found = F.expr("CASE WHEN feed = 'fundamentals' THEN array(parse_json('{}')) "
+                   "ELSE try_variant_get(try_parse_json(body), '$', 'array<variant>') END")
+    rows = named.select("path", "feed", "fetched_at", "file", _of("fundamentals", F.col("body")).alias("payload"),
+                        F.posexplode(found).alias("pos", "v")).where(F.expr("schema_of_variant(v)").startswith("OBJECT"))
+    from_name = F.substring_index("file", ".", 1)
+    symbol = F.when(F.col("feed") == "listing", listing_field("v", "Code")).when(F.col("feed") == "index", F.lit(INDEX_SYMBOL)).otherwise(from_name)
+    return rows.select(
+        "path", "pos", "feed", "fetched_at", symbol.alias("symbol"),
+        *[_of("listing", listing_field("v", c)).alias(c.lower()) for c in ("Name", "Type", "Sector")],
+        _of("intraday", _epoch("timestamp")).alias("ts"), _of("index", index_day("v")).alias("date"),
+        *[_of(("intraday", "index"), variant_number("v", f"$.{c}")).alias(c) for c in PRICES], "payload")
+
+
+def rejected_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Files that gave none of ``rows``, except empty arrays, which only say that there was nothing to fetch."""
+    empty = F.coalesce(F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')"), F.array(F.expr("parse_json('0')")))
+    known = F.regexp_extract("path", LANDED_PATH, 1) != ""
+    return files.where(~(known & (F.size(empty) == 0))).join(rows.select("path").distinct(), "path", "left_anti").select("path", "body")
+
+
+def load_landed_files(files: DataFrame, store) -> None:
+    """Write each feed's rows to its table ``landed_FEED`` of ``store``, and unusable files to ``landed_rejected``.
+
+    Rows are keyed by path and position: a file loaded twice adds nothing.
     """
-    d = _documents(spark, path)
-    bars = d.select("symbol", "__mtime", F.explode_outer(F.from_json("value", T.ArrayType(BAR_FIELDS))).alias("b"))
-    out = bars.where(F.col("b.timestamp").isNotNull()).select(
-        F.col("symbol").cast("string").alias("symbol"), F.timestamp_seconds("b.timestamp").alias("ts"),
-        "b.open", "b.high", "b.low", "b.close", "b.volume", F.col("__mtime").alias("received_at"))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in INTRADAY_BARS.fields])
-
-
-def read_eod_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Landed index daily bars as ``index_feed`` rows (fetched_at, raw), one per array element."""
-    e = _entries(_documents(spark, path))
-    return e.select(F.col("__mtime").alias("fetched_at"), F.col("__raw").alias("raw"))
+    spark = files.sparkSession
+    stage = fresh_dir(spark, "landed")
+    landed_rows(files).write.partitionBy("feed").parquet(stage)
+    rows = spark.read.schema(landed_rows(files).schema).parquet(stage)
+    for feed, columns in FEED_COLUMNS.items():
+        store.upsert(f"landed_{feed}", rows.where(F.col("feed") == feed).select(*columns))
+    store.upsert("landed_rejected", rejected_files(files, rows))
+    remove_own_dir(spark, stage)

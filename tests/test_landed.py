@@ -1,52 +1,66 @@
-"""Landed vendor files read back into table-shaped rows that the parsers accept."""
+"""Vendor responses landed as files: what each gives, and that loading is repeatable."""
 
+import datetime as dt
 import json
 import os
 import tempfile
 
-from equiscan.operators import symbols as SY
-from equiscan.sources import feeds as FD
+from equiscan.plans.store import Store
 from equiscan.sources import landed as L
 
+WHEN = "20241104T093000Z"
+# Made-up responses, some broken on purpose.
+FILES = {
+    f"listing/{WHEN}/all.json": [{"Code": "AAAA.JK", "Name": "A", "Type": "Common Stock", "Sector": ""}, None, {"code": "BBBB", "open": 3}],
+    f"fundamentals/{WHEN}/AAAA.JK.json": '{"General": {"Sec',
+    f"intraday/{WHEN}/AAAA.JK.json": [{"timestamp": 1704765600, "open": "10.5", "high": "x", "close": 11}, {"timestamp": "1704765600", "low": 1}],
+    f"index/{WHEN}/day.json": [{"Date": "2024-11-04", "close": "7000"}, {"date": "soon"}],
+    f"intraday/{WHEN}/BBBB.JK.json": [],
+    f"intraday/{WHEN}/CCCC.JK.json": "<html>busy</html>",
+    f"intraday/{WHEN}/DDDD.JK.json": {"timestamp": 1},
+    f"intraday/{WHEN}/EEEE.JK.json.tmp": [{"timestamp": 1}],
+    "intraday/20249904T093000Z/FFFF.JK.json": [{"timestamp": 1}],
+}
 
-def _write(folder, name, body):
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, name), "w") as f:
-        f.write(body if isinstance(body, str) else json.dumps(body))
-
-
-def test_listing_round_trip(spark):
-    root = tempfile.mkdtemp(prefix="landed-list-")
-    entries = [{"Code": "AAAA.JK", "Name": "A", "Type": "Common Stock", "Sector": "Mining"},
-               {"code": "BBBB", "name": "B", "type": "common stock", "sector": ""},
-               {"Code": "CCCC-W.JK", "Name": "C", "Type": "Warrant"}]
-    _write(root, "2024-03-04.json", entries)
-    _write(root, "broken.json", "not an array")
-    rows = L.read_symbol_list(spark, root)
-    assert rows.count() == 3
-    norm = {r.symbol: r.sector for r in SY.normalize_symbols(rows).collect()}
-    assert norm == {"AAAA": "Mining", "BBBB": None}
-
-
-def test_fundamentals_and_index(spark):
-    root = tempfile.mkdtemp(prefix="landed-fund-")
-    _write(os.path.join(root, "symbol=AAAA"), "f.json", {"General": {"Sector": "Mining"}, "Highlights": {"DebtEquity": "0.5"}})
-    _write(os.path.join(root, "symbol=BBBB"), "f.json", '{"General": {"Sector": "Ban')  # made-up document, cut short on purpose
-    got = {r.symbol: (r.sector, r.debt_equity) for r in FD.parse_fundamentals(L.read_fundamentals(spark, root)).collect()}
-    assert got == {"AAAA": ("Mining", 0.5), "BBBB": (None, None)}
-    idx = tempfile.mkdtemp(prefix="landed-idx-")
-    _write(idx, "d.json", [{"date": "2024-01-02", "open": 1, "high": 2, "low": 1, "close": "1.5", "volume": 9},
-                           {"Date": "2024-01-03", "open": 2, "high": 3, "low": 2, "close": 2.5, "volume": None}])
-    bars = {r.date.isoformat(): r.close for r in FD.parse_index_feed(L.read_eod_bars(spark, idx)).collect()}
-    assert bars == {"2024-01-02": 1.5, "2024-01-03": 2.5}
-
-
-def test_intraday_bars(spark):
-    root = tempfile.mkdtemp(prefix="landed-bars-")
-    _write(os.path.join(root, "symbol=AAAA"), "b.json", [
-        {"timestamp": 1704765600, "open": 10, "high": 11, "low": 9.5, "close": 10.5, "volume": 100},
-        {"open": 1, "high": 1, "low": 1, "close": 1, "volume": 1}])
-    _write(os.path.join(root, "symbol=BBBB"), "b.json", "{}")
-    rows = L.read_intraday_bars(spark, root).collect()
-    assert len(rows) == 1 and rows[0].symbol == "AAAA" and rows[0].close == 10.5
-    assert rows[0].ts.isoformat().startswith("2024-01-09")
+
+def _table(spark):
+    return spark.createDataFrame([(p, b if isinstance(b, str) else json.dumps(b)) for p, b in FILES.items()], "path string, body string")
+
+
+def _rows(df):
+    return {(r.path.split("/")[0], r.pos): r for r in df.collect()}
+
+
+def test_rows_by_feed(spark):
+    df = L.landed_rows(_table(spark))
+    rows = _rows(df)
+    assert df.count() == len(rows) == 7
+    when = dt.datetime(2024, 11, 4, 9, 30, tzinfo=dt.timezone.utc).timestamp()
+    assert {r.fetched_at.timestamp() for r in rows.values()} == {when}
+    a, b = rows["listing", 0], rows["listing", 2]
+    assert (a.symbol, a.name, a.type, a.sector, b.symbol, b.open) == ("AAAA.JK", "A", "Common Stock", None, "BBBB", None)
+    doc = rows["fundamentals", 0]
+    assert (doc.symbol, doc.payload) == ("AAAA", '{"General": {"Sec')
+    bar, untimed = rows["intraday", 0], rows["intraday", 1]
+    assert (bar.symbol, bar.ts.timestamp(), bar.open, bar.high, bar.close) == ("AAAA", 1704765600, 10.5, None, 11.0)
+    assert (untimed.ts, untimed.low) == (None, 1.0)
+    assert [(rows["index", i].symbol, rows["index", i].date, rows["index", i].close) for i in (0, 1)] == [
+        ("^CMPX", dt.date(2024, 11, 4), 7000.0), ("^CMPX", None, None)]
+
+
+def test_a_folder_gives_the_same_rows(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    for path, body in FILES.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w") as file:
+            file.write(body if isinstance(body, str) else json.dumps(body))
+    assert sorted(map(str, L.landed_rows(L.read_files(spark, root)).collect())) == sorted(map(str, L.landed_rows(_table(spark)).collect()))
+
+
+def test_loading_twice_adds_nothing(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="landed-store-") + "/s")
+    for _ in range(2):
+        L.load_landed_files(_table(spark), store)
+        assert {feed: store.read(f"landed_{feed}").count() for feed in L.FEEDS} == {"listing": 2, "fundamentals": 1, "intraday": 2, "index": 2}
+        rejected = {os.path.basename(r.path)[:4] for r in store.read("landed_rejected").collect()}
+        assert rejected == {"CCCC", "DDDD", "EEEE", "FFFF"}
