@@ -73,8 +73,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
         return pa.RecordBatch.from_arrays(columns, schema=schema)
 
     for given in batches:
-        for doc_id, text in zip(given["doc_id"].to_pylist(), texts_in(given), strict=True):
-            ids = words.ids(text) + end
+        for doc_id, ids in zip(given["doc_id"].to_pylist(), words.ids(texts_in(given)), strict=True):
+            ids += end
             total, start = len(ids) // 4, 0
             while start < total:
                 length = min(size, total - start)

@@ -132,8 +132,8 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int) ->
     words, end, counts = word_ids(path), np.array([end_id], "<u4").tobytes(), np.zeros(0, np.int64)
     for batch in batches:
         packed = []
-        for text in texts_in(batch):
-            ids = np.frombuffer(words.ids(text) + end, "<u4")
+        for found in words.ids(texts_in(batch)):
+            ids = np.frombuffer(found + end, "<u4")
             packed.append(_pack(ids))
             if (top := int(ids.max())) >= len(counts):
                 counts = np.concatenate([counts, np.zeros(top + 1 - len(counts), np.int64)])

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words and word stems whose ids one worker keeps, about 200 bytes each.
 KEPT_WORDS = 350_000
 KEPT_STEMS = 800_000
+# Bytes of text whose words are looked up together.
+TOGETHER = 8_000_000
 
 # Marks that end a word as a token run of their own.
 _MARKS = b".,;:!?#$%&*|"
@@ -37,7 +42,7 @@ class _Words(dict):
 
 
 class WordIds:
-    """``ids(text)``: little-endian unsigned 32-bit ids of a UTF-8 text.
+    """``ids(texts)``: little-endian unsigned 32-bit ids of UTF-8 texts.
 
     ``path`` is a tokenizers JSON file for byte-level BPE whose normalizer
     lower-cases and whose pre-tokenizer removes white space and splits letters
@@ -80,15 +85,32 @@ class WordIds:
     def encode_words(self, words: Iterable[bytes]) -> list[bytes]:
         return list(map(self._word, words))
 
-    def ids(self, text: bytes | None) -> bytes:
-        if not text:
-            return b""
+    def ids(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        """The ids of each text.  Each distinct word of about ``TOGETHER`` bytes of text is looked up once."""
+        group, size = [], 0
+        for text in texts:
+            text = text or b""
+            # Fewer distinct words; not where capitals matter, in special tokens and before combining accents.
+            if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
+                text = text.lower()
+            group.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._group(group)
+                group, size = [], 0
+        if group:
+            yield from self._group(group)
+
+    def _group(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        # Fewer distinct words; not where capitals matter, in special tokens and before combining accents.
-        if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
-            text = text.lower()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        _, ends, ids = pa.array([self.words[word] for word in distinct], pa.large_binary()).take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        return (bytes(ids[a:b]) for a, b in pairwise(ends))
 
 
 @lru_cache(maxsize=2)
