@@ -258,12 +258,12 @@ def seed_norm_bounds(spark: SparkSession, data_dir: str, as_of=None, now=None) -
 # ---------------------------------------------------------------- scores
 
 
-def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.risk_factors(scored(spark, data_dir))
+def risk_factors(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.risk_factors(scored(spark, data_dir, exclude=exclude))
 
 
-def weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.weekly_risk(S.last_bar_of_week(scored(spark, data_dir)))
+def weekly_risk(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.weekly_risk(S.last_bar_of_week(scored(spark, data_dir, exclude=exclude)))
 
 
 def risk_as_of(spark: SparkSession, data_dir: str, as_of=None, exclude=(INDEX_SYMBOL,)) -> DataFrame:
@@ -272,24 +272,24 @@ def risk_as_of(spark: SparkSession, data_dir: str, as_of=None, exclude=(INDEX_SY
                         read_table(spark, data_dir, "risk_weights"), read_table(spark, data_dir, "norm_bounds"), as_of)
 
 
-def reward_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.reward_factors(scored(spark, data_dir))
+def reward_factors(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.reward_factors(scored(spark, data_dir, exclude=exclude))
 
 
-def weekly_reward(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    return S.weekly_reward(S.last_bar_of_week(scored(spark, data_dir, compat)))
+def weekly_reward(spark: SparkSession, data_dir: str, compat: bool = False, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.weekly_reward(S.last_bar_of_week(scored(spark, data_dir, compat, exclude=exclude)))
 
 
 def weekly_reward_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_reward(spark, data_dir, compat=True)
 
 
-def risk_reward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.risk_reward_from_weekly(S.last_bar_of_week(scored(spark, data_dir)))
+def risk_reward(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.risk_reward_from_weekly(S.last_bar_of_week(scored(spark, data_dir, exclude=exclude)))
 
 
-def top_picks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return S.top_picks(risk_reward(spark, data_dir), k)
+def top_picks(spark: SparkSession, data_dir: str, k: int = 5, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    return S.top_picks(risk_reward(spark, data_dir, exclude), k)
 
 
 def score_history(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
@@ -311,9 +311,9 @@ def score_history(spark: SparkSession, data_dir: str, symbol: str | None = None)
 # ---------------------------------------------------------------- plans and reports
 
 
-def weekly_plan(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def weekly_plan(spark: SparkSession, data_dir: str, k: int = 5, exclude=(INDEX_SYMBOL,)) -> DataFrame:
     """Every week's top picks with entry band, stop, targets and size."""
-    return P.weekly_plan(scored(spark, data_dir), trading_days(spark, data_dir), k)
+    return P.weekly_plan(scored(spark, data_dir, exclude=exclude), trading_days(spark, data_dir), k)
 
 
 def plan_digest(spark: SparkSession, data_dir: str) -> DataFrame:

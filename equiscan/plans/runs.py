@@ -1,4 +1,4 @@
-"""Whole runs that write the stored tables: backfill, after close, morning, and a walk-forward replay.
+"""Whole runs that write the stored tables: backfill, after close and morning.
 
 All runs read the input tables from ``data_dir`` and write to ``store_dir``
 through ``Store``, which upserts fact tables month by month and rewrites small
@@ -16,6 +16,7 @@ from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
 from equiscan.functions import local_date, week_start
 from equiscan.operators import bars as B
 from equiscan.operators import breadth as BR
+from equiscan.operators import config as C
 from equiscan.operators import indicators as I
 from equiscan.operators import planning as P
 from equiscan.operators import scoring as S
@@ -27,6 +28,7 @@ from equiscan.operators.merge import changed_rows
 from equiscan.plans.inputs import monday_before, newest_bar_day, stocks
 from equiscan.plans.store import Store
 from equiscan.sources import feeds as FD
+from equiscan.sources.schemas import INPUTS
 from equiscan.sources.tables import fresh_dir, read_table, work_dir
 
 FACT_TABLES = ["daily_bars", "indicators", "weekly_risk", "weekly_reward", "weekly_plan", "plan_digest",
@@ -45,7 +47,7 @@ def _derived(store: Store, daily: DataFrame, docs: DataFrame, weights: DataFrame
     """
     listed = stocks(daily)
     sc = S.scored_bars(listed, docs, weights, bounds)
-    ind = I.indicators(listed)
+    ind = I.indicators(daily)  # the index included
     weekly = S.last_bar_of_week(sc)
     e = I.enriched_bars(listed)
     br = BR.breadth_from_enriched(e).withColumn("created_at", F.lit(now).cast("timestamp"))
@@ -104,14 +106,67 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.counts(FACT_TABLES)
 
 
+def _ranked(snap: DataFrame, monday: dt.date) -> DataFrame:
+    """The scored snapshot as ranked candidates of the week that begins on ``monday``."""
+    cands = snap.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
+                        F.coalesce(F.col("reward_score"), F.lit(0.0)).alias("reward_score"),
+                        F.col("close").alias("ref_close"), "atr_14")
+    cands = cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, F.col("reward_score") / F.col("risk_score")))
+    return cands.withColumn("rr_rank", S.rank_in_week(cands))
+
+
+def new_deployment_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The first run of a deployment: nothing is stored yet, and the vendor feeds are the only input.
+
+    Writes default settings dated the newest delivered day, the listed symbols
+    and the index, their daily bars, all derived tables and that week's plan.
+    Returns one row per symbol with its newest bar's day, scores and rank; the
+    index, and symbols without bars, have none, and stocks that did not trade in
+    that week have no rank.  Repeating the run changes nothing.
+    """
+    store = _store(spark, store_dir)
+    work_dir(spark)
+    docs = read_table(spark, data_dir, "fundamental_docs")
+    built = B.build_daily_bars(read_table(spark, data_dir, "intraday_bars")).checkpoint()
+    as_of = built.agg(F.max("date")).first()[0] or dt.date.today()
+    now = dt.datetime.combine(as_of, dt.time(10, 0), dt.timezone.utc)
+    none = {name: spark.createDataFrame([], INPUTS[name]) for name in ("symbol_master", "risk_weights", "norm_bounds")}
+    store.replace("risk_weights", C.seed_risk_weights(none["risk_weights"], as_of, now))
+    store.replace("norm_bounds", C.seed_norm_bounds(none["norm_bounds"], as_of, now))
+    master = SY.sync_symbol_master(none["symbol_master"], SY.normalize_symbols(read_table(spark, data_dir, "listing_snapshots")))
+    store.replace("symbol_master", SY.register_index_symbol(SY.enrich_sectors(master, docs, now), now, INDEX_SYMBOL))
+    store.replace("fundamentals", SY.load_fundamentals(docs))
+    weights, bounds, master = (store.read(name) for name in ("risk_weights", "norm_bounds", "symbol_master"))
+    listed = built.join(broadcast_if_small(master.select("symbol")), "symbol", "left_semi")
+    store.upsert("daily_bars", B.index_upsert(listed, FD.parse_index_feed(read_table(spark, data_dir, "index_feed"))))
+    daily = store.read("daily_bars")
+    _derived(store, daily, docs, weights, bounds, master, now)
+
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    snap = S.snapshot_scores(stocks(daily), docs, weights, bounds, as_of).checkpoint()
+    ranked = _ranked(snap.where(F.col("date") >= F.lit(monday)), monday)
+    store.upsert("weekly_plan", P.plan_levels(ranked.where(F.col("rr_rank") <= k)).select(*P.PLAN_COLS))
+    store.upsert("plan_digest", P.plan_digest(store.read("weekly_plan").where(F.col("week_start") == F.lit(monday))))
+    last = daily.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    scores = snap.select("symbol", F.col("score").alias("risk_score"), "bucket", "reward_score")
+    return (master.select("symbol", "name", "sector").join(last, "symbol", "left").join(scores, "symbol", "left")
+            .join(ranked.select("symbol", "rr_rank"), "symbol", "left")
+            .select("symbol", "name", "sector", "last_date", "risk_score", "bucket", "reward_score", "rr_rank"))
+
+
 def _seed(store: Store, spark: SparkSession, data_dir: str, now) -> None:
     """Start a store from the stored inputs when it is empty, derived tables included."""
     fresh = not store.exists("daily_bars")
+    defaults = {"risk_weights": C.seed_risk_weights, "norm_bounds": C.seed_norm_bounds}
     if fresh:
         store.upsert("daily_bars", read_table(spark, data_dir, "daily_history"))
     for name in ("symbol_master", "risk_weights", "norm_bounds"):
         if not store.exists(name):
-            store.replace(name, read_table(spark, data_dir, name))
+            table = read_table(spark, data_dir, name)
+            # Without settings nothing could be scored: an empty table starts with the defaults.
+            if name in defaults and table.isEmpty():
+                table = defaults[name](table, now.date(), now)
+            store.replace(name, table)
     if fresh:
         docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(now))
         _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
@@ -203,11 +258,7 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     # Bars before the run day, settings of the run day; a stock that did not trade in the last week is no candidate.
     seen = stocks(daily).where(F.col("date") <= F.lit(before))
     snap = S.snapshot_scores(seen, docs, weights, bounds, as_of).where(F.col("date") >= F.lit(monday - dt.timedelta(days=7)))
-    cands = snap.select("symbol", F.lit(monday).alias("week_start"), F.col("score").alias("risk_score"),
-                        F.coalesce("reward_score", F.lit(0.0)).alias("reward_score"),
-                        F.col("close").alias("ref_close"), "atr_14")
-    cands = cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, F.col("reward_score") / F.col("risk_score")))
-    ranked = cands.withColumn("rr_rank", S.rank_in_week(cands)).where(F.col("rr_rank") <= k)
+    ranked = _ranked(snap, monday).where(F.col("rr_rank") <= k)
     plan = P.plan_levels(ranked).select(*P.PLAN_COLS)
     # A week is planned once: a later run of the same week keeps its picks.
     if store.read("weekly_plan").where(F.col("week_start") == F.lit(monday)).isEmpty():
@@ -215,63 +266,3 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     digest = P.plan_digest(store.read("weekly_plan").where(F.col("week_start") == F.lit(monday)))
     store.upsert("plan_digest", digest)
     return store.read("plan_digest").where(F.col("week_start") == F.lit(monday))
-
-
-def walk_forward_retune(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Replay the history week by week with the weights then in force, feeding retuned weights forward.
-
-    Factors, rewards and outcomes do not depend on the weights, so they are
-    computed once for every Monday candidate and cut from their lineage into
-    the work folder.  The weekly loop then only re-ranks one week's candidates
-    under the weights in force (newest of the stored and the retuned rows), and
-    derives the next weights from the picks' outcomes: one small job per week.
-    """
-    weights = read_table(spark, data_dir, "risk_weights")
-    bounds = read_table(spark, data_dir, "norm_bounds")
-    docs, trades = read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "trade_log")
-    daily = stocks(B.daily_bar_table(read_table(spark, data_dir, "intraday_bars"),
-                                      read_table(spark, data_dir, "daily_history")))
-    sc = S.scored_bars(daily, docs, weights, bounds)
-    cands = sc.where((F.weekday("date") == 0) & F.col("has_config")).select(
-        "symbol", F.col("date").alias("week_start"), *S.RISK_FACTORS, "reward_score",
-        F.col("close").alias("ref_close"), "atr_14")
-    work = fresh_dir(spark, "walk-forward")
-    cands.write.partitionBy("week_start").parquet(f"{work}/candidates")
-    cand = spark.read.parquet(f"{work}/candidates")
-    P.plan_levels(cand.withColumn("risk_score", F.lit(0.0))).write.partitionBy("week_start").parquet(f"{work}/levels")
-    levels = spark.read.parquet(f"{work}/levels")
-    cand_plans = P.plan_rows(levels)
-    T.trade_outcomes(cand_plans, trades, daily).write.partitionBy("week_start").parquet(f"{work}/outcomes")
-    S.weekly_risk(S.last_bar_of_week(sc)).write.partitionBy("week_start").parquet(f"{work}/risk")
-    outcomes, risk = spark.read.parquet(f"{work}/outcomes"), spark.read.parquet(f"{work}/risk")
-
-    config = [(r.effective_from, [r.w_rsi, r.w_atr, r.w_beta, r.w_der]) for r in weights.collect()]
-    mondays = [r[0] for r in cand.select("week_start").distinct().orderBy("week_start").collect()]
-    rows = []
-    for monday in mondays:
-        in_force = [c for c in config if c[0] <= monday]
-        if not in_force:
-            continue
-        # Newest effective date wins; a retuned row replaces a stored row of the same date.
-        newest = max(c[0] for c in in_force)
-        w = [c for c in in_force if c[0] == newest][-1][1]
-        wk = cand.where(F.col("week_start") == F.lit(monday))
-        score = sum(F.lit(x) * F.col(f) for x, f in zip(w, S.RISK_FACTORS))
-        wk = wk.withColumn("risk_score", score)
-        picks = wk.withColumn("rr_rank", S.rank_in_week(wk)).where(F.col("rr_rank") <= k).select("symbol", "week_start")
-        # A pick without a usable close or ATR is dropped, not replaced.
-        picks = picks.join(levels.where(F.col("week_start") == F.lit(monday)), ["symbol", "week_start"], "left_semi")
-        out_w = outcomes.where(F.col("week_start") == F.lit(monday)).join(picks, ["symbol", "week_start"], "left_semi")
-        stats = picks.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_picks")).join(
-            out_w.groupBy("week_start").agg(F.avg("r_multiple").alias("mean_r")), "week_start", "left")
-        tuned = (TU.retune_weights(picks, out_w, risk.where(F.col("week_start") == F.lit(monday)))
-                 .withColumn("week_start", F.date_sub("effective_from", 14)).join(stats, "week_start").first())
-        if tuned is None:
-            continue
-        new_w = [tuned.w_rsi, tuned.w_atr, tuned.w_beta, tuned.w_der]
-        config.append((tuned.effective_from, new_w))
-        rows.append((monday, *w, tuned.n_picks, tuned.mean_r, tuned.effective_from, *new_w, tuned.note))
-    schema = ("week_start date, w_rsi double, w_atr double, w_beta double, w_der double, n_picks bigint, "
-              "mean_r double, next_from date, next_w_rsi double, next_w_atr double, next_w_beta double, "
-              "next_w_der double, note string")
-    return spark.createDataFrame(rows, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from equiscan.operators import bars as B
 from equiscan.operators import breadth as BR
 from equiscan.operators.indicators import enriched_bars
-from equiscan.plans import jobs, runs
+from equiscan.plans import jobs, replay
 from equiscan.plans.inputs import daily, stocks
 from equiscan.sources.schemas import INTRADAY_BARS
 from equiscan.sources.tables import read_table
@@ -45,7 +45,7 @@ def test_approx_median_rank_error(spark, data_root):
 
 def test_walk_forward_feeds_weights_forward(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    wf = {r.week_start: r for r in runs.walk_forward_retune(spark, folder).collect()}
+    wf = {r.week_start: r for r in replay.walk_forward_retune(spark, folder).collect()}
     stored = sorted(r.effective_from for r in read_table(spark, folder, "risk_weights").collect())
     for week, r in wf.items():
         assert abs(r.next_w_rsi + r.next_w_atr + r.next_w_beta + r.next_w_der - 1) < 1e-9

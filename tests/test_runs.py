@@ -70,3 +70,24 @@ def test_morning_run_on_a_monday(spark, data_root):
     weights = {r.effective_from: r for r in store.read("risk_weights").collect()}
     retuned = weights[monday - dt.timedelta(days=7) + dt.timedelta(days=14)]
     assert abs(retuned.w_rsi + retuned.w_atr + retuned.w_beta + retuned.w_der - 1) < 1e-9
+
+
+def test_first_run_from_the_feeds_alone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="store-")
+    found = {r.symbol: r for r in runs.new_deployment_run(spark, folder, root).collect()}
+    store = Store(spark, root)
+    names = ["daily_bars", "indicators", "symbol_master", "risk_weights", "norm_bounds", "weekly_risk", "weekly_plan"]
+    first = _snapshot(store, names)
+    newest = max(r.date for r in jobs.build_daily_bars(spark, folder).select("date").collect())
+    assert [(r.effective_from, r.w_rsi, r.w_atr, r.w_beta, r.w_der) for r in first["risk_weights"]] == [(newest, 0.3, 0.3, 0.2, 0.2)]
+    listed = {r.symbol for r in jobs.normalize_symbols(spark, folder).collect()}
+    assert set(found) == listed | {"^CMPX"} == {r.symbol for r in first["symbol_master"]}
+    assert found["^CMPX"].last_date and found["^CMPX"].risk_score is None and found["^CMPX"].rr_rank is None
+    assert "^CMPX" in {r.symbol for r in first["indicators"]} and {r.symbol for r in first["daily_bars"]} <= set(found)
+    ranked = sorted((r for r in found.values() if r.rr_rank), key=lambda r: r.rr_rank)
+    assert [r.rr_rank for r in ranked] == list(range(1, len(ranked) + 1)) and ranked
+    assert ranked == sorted(ranked, key=lambda r: (-(r.reward_score or 0), r.risk_score, r.symbol))
+    assert {r.symbol for r in first["weekly_plan"]} <= {r.symbol for r in ranked[:5]}
+    runs.new_deployment_run(spark, folder, root)
+    assert _snapshot(store, names) == first
