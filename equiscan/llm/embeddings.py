@@ -169,6 +169,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         routed = routed.join(tiles, "cell").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
         routed = routed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         routed = routed.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("other", "tiles")
+        # Dealt by tile: the join above has the rows by cell, which would leave a whole cell to one task.
+        routed = routed.repartition("cell", "first", "second")
         found.append(routed.groupBy("cell", "first", "second").applyInPandas(
             _tile_join(plan, width, threshold), "id bigint, links bigint, root bigint"))
     links = found[0] if found else spark.createDataFrame([], "id bigint, links bigint, root bigint")
