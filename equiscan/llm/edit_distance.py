@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 import numpy as np
 
 
@@ -15,12 +17,17 @@ def within_edits(first: list[bytes], second: list[bytes], most: int) -> np.ndarr
     """
     result = np.zeros(len(first), bool)
     todo = [k for k, (a, b) in enumerate(zip(first, second, strict=True)) if abs(len(a) - len(b)) <= most]
-    todo.sort(key=lambda k: len(first[k]) + len(second[k]))
+
+    def both(k: int) -> int:
+        return len(first[k]) + len(second[k])
+
+    todo.sort(key=both)
     at = 0
     while at < len(todo):
         # Pairs of similar length together, within about 32 MB.
         size = max(1, min(4096, (8 << 20) // (len(first[todo[at]]) + 64)))
-        some = [k for k in todo[at : at + size] if len(first[k]) <= 2 * len(first[todo[at]]) + 64] or [todo[at]]
+        longest = 2 * both(todo[at]) + 128
+        some = list(takewhile(lambda k: both(k) <= longest, todo[at : at + size]))
         at += len(some)
         pairs = [sorted((first[k], second[k]), key=len) for k in some]
         result[some] = _band([b for _, b in pairs], [a for a, _ in pairs], most)

@@ -238,6 +238,11 @@ def test_edit_distance_band():
         assert within_edits(*map(list, zip(*pairs, strict=True)), most).tolist() == [_distance(a, b) <= most for a, b in pairs]
 
 
+def test_edit_distance_compares_every_pair_of_mixed_lengths():
+    sizes = [(40, 40), (145, 143), (144, 144), (143, 145), (400, 399)]
+    assert within_edits([b"a" * a for a, _ in sizes], [b"a" * b for _, b in sizes], 2).all()
+
+
 def test_line_dedup(spark):
     rnd = random.Random(7)
     lines = ["".join(rnd.choices("abcdefgh ", k=rnd.randint(25, 60))) for _ in range(25)]
