@@ -21,8 +21,8 @@ from equiscan.llm.exchange import beside_rows
 from equiscan.llm.work import staged, texts_in
 
 MOST_EDITS = 2
-# Shorter lines are headings, list items and the like, which recur by right.
-LEAST_BYTES = 40
+# Shorter lines go only if they are equal to an earlier one: two edits can make another word or number of them.
+LEAST_COMPARED = 20
 # Lines that one comparison task holds of a key; keys with more are compared tile by tile.
 TILE = 1024
 _CHUNK = 1 << 18
@@ -86,8 +86,8 @@ def line_keys(lines: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.nd
                 yield key.view(np.int64), number[fits], less == 0 and shift == 0
 
 
-def _long_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]]:
-    return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least)
+def _written_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]]:
+    return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least and line.strip())
 
 
 def _keys(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -180,12 +180,12 @@ def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, lea
     return together.select("key", "first", "second", "line", "rank", "text", "tile").mapInArrow(partial(_compare, most=most), "line bigint").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_bytes: int = 1) -> DataFrame:
     """``docs`` with all its columns, its ``text`` without repeated lines, and ``dropped_lines``.
 
-    A line of at least ``least_bytes`` UTF-8 bytes is dropped if an earlier one, by
-    doc_id and then place, is within ``most_edits`` edits of bytes.  Shorter and
-    blank lines stay.  A document may become empty but stays a row; null texts
+    A line is dropped if an earlier one, by doc_id and then place, is equal or, from
+    ``LEAST_COMPARED`` UTF-8 bytes on, within ``most_edits`` edits of bytes.  Blank
+    lines and those shorter than ``least_bytes`` stay.  A document may become empty but stays a row; null texts
     stay null.  Rows without doc_id count as last.
 
     ``docs`` is read several times and must give its rows in the same order, as
@@ -201,7 +201,7 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_byt
     def places(part: int, rows: Iterator) -> Iterator[tuple]:
         row = -1
         for row, (doc_id, text) in enumerate(rows):
-            for number, line in _long_lines(text, least_bytes):
+            for number, line in _written_lines(text, least_bytes):
                 yield line_id(line), (1 << 63) - 1 if doc_id is None else doc_id, part, row, number
         yield None, None, part, row + 1, None
 
@@ -222,7 +222,7 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_byt
 
         return spark.createDataFrame(beside_rows(narrow, notes).mapPartitions(pick), "line bigint, rank bigint, text binary", verifySchema=False)
 
-    near = _repeated_lines(docs, firsts, texts_of, most_edits, least_bytes).withColumn("near", F.lit(True))
+    near = _repeated_lines(docs, firsts, texts_of, most_edits, max(least_bytes, LEAST_COMPARED)).withColumn("near", F.lit(True))
     kept = staged(firsts.join(near, "line", "left"))
     repeated = lines.join(kept, "line").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
     notes = repeated.rdd.map(lambda r: (r[0], (r[1], r[2])))

@@ -260,6 +260,13 @@ def test_line_dedup(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, 2, 20).collect()} == want
 
 
+def test_short_lines_that_recur_are_dropped(spark):
+    texts = ["Menu\n\nShare this page\nfirst", "Menu\n\n \t\nShare this page\nsecond", "third\n \t\nShare this page\nMenu\nMenus"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2).checkpoint()
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\n \t\nsecond", 2), 2: ("third\n \t\nMenus", 2)}
+
+
 def test_quality_on_held_out_texts(spark):
     # Made-up prose and made-up junk; only some good texts are labelled.
     rnd = random.Random(8)
