@@ -7,16 +7,16 @@ from itertools import takewhile
 import numpy as np
 
 
-def within_edits(first: list[bytes], second: list[bytes], most: int) -> np.ndarray:
-    """For each pair, True if at most ``most`` (up to 30) insertions, deletions or replacements of bytes turn one into the other.
+def within_edits(first: list[bytes], second: list[bytes], most: int | np.ndarray) -> np.ndarray:
+    """For each pair, True if at most ``most`` (up to 30; one number or one for each pair) insertions, deletions or replacements of bytes turn one into the other.
 
     The differences between neighbouring cells of the distance table are kept as
     bits, and only those of a band of ``2 * most + 1`` rows around the diagonal:
     a path that leaves the band costs more than ``most``.  One step advances all
     pairs by one byte.
     """
-    result = np.zeros(len(first), bool)
-    todo = [k for k, (a, b) in enumerate(zip(first, second, strict=True)) if abs(len(a) - len(b)) <= most]
+    result, most = np.zeros(len(first), bool), np.broadcast_to(most, len(first))
+    todo = [k for k, (a, b) in enumerate(zip(first, second, strict=True)) if abs(len(a) - len(b)) <= most[k]]
 
     def both(k: int) -> int:
         return len(first[k]) + len(second[k])
@@ -30,21 +30,22 @@ def within_edits(first: list[bytes], second: list[bytes], most: int) -> np.ndarr
         some = list(takewhile(lambda k: both(k) <= longest, todo[at : at + size]))
         at += len(some)
         pairs = [sorted((first[k], second[k]), key=len) for k in some]
-        result[some] = _band([b for _, b in pairs], [a for a, _ in pairs], most)
+        result[some] = _band([b for _, b in pairs], [a for a, _ in pairs], int(most[some].max())) <= most[some]
     return result
 
 
 def _band(longer: list[bytes], shorter: list[bytes], most: int) -> np.ndarray:
+    """The edits between each pair, or some number above ``most`` if there are more than that."""
     width, pairs = 2 * most + 1, len(longer)
     lengths = np.array([len(x) for x in shorter])
     surplus = np.array([len(x) for x in longer]) - lengths
     steps = int(lengths.max(initial=0))
-    # Bytes as columns of steps; beyond the ends stand values that match nothing.
-    rows = np.full((steps + 2 * width, pairs), 256, np.uint16)
-    columns = np.full((steps, pairs), 257, np.uint16)
+    # Beyond the ends stand values that match nothing.
+    rows = np.full((pairs, steps + 64 + width), 256, np.uint16)
+    columns = np.full((pairs, steps), 257, np.uint16)
     for k, (a, b) in enumerate(zip(longer, shorter, strict=True)):
-        rows[most : most + len(a), k] = np.frombuffer(a, np.uint8)
-        columns[: len(b), k] = np.frombuffer(b, np.uint8)
+        rows[k, most : most + len(a)] = np.frombuffer(a, np.uint8)
+        columns[k, : len(b)] = np.frombuffer(b, np.uint8)
     mask = np.uint64((1 << width) - 1)
     one = np.uint64(1)
     more = np.full(pairs, ((1 << width) - 1) & ~((1 << most) - 1), np.uint64)  # a row below is one edit more
@@ -52,9 +53,7 @@ def _band(longer: list[bytes], shorter: list[bytes], most: int) -> np.ndarray:
     end = (most + surplus).astype(np.uint64)
     edits = surplus.copy()
     for step in range(steps):
-        same = np.zeros(pairs, np.uint64)
-        for bit in range(width):
-            same |= (rows[step + bit] == columns[step]).astype(np.uint64) << np.uint64(bit)
+        same = np.packbits(rows[:, step : step + 64] == columns[:, step, None], 1, "little").view("<u8")[:, 0] & mask
         free = ((((same & more) + more) ^ more) | same | less) & mask
         right_more = (less | ~(free | more)) & mask
         right_less = free & more
@@ -64,4 +63,4 @@ def _band(longer: list[bytes], shorter: list[bytes], most: int) -> np.ndarray:
         free >>= one
         more = (right_less | ~(free | right_more)) & mask
         less = free & right_more
-    return edits <= most
+    return edits

@@ -1,9 +1,11 @@
 """Drop lines that repeat an earlier line of the corpus, up to a few edits.
 
-A line within k edits of another shares at least one of k+1 segments with it
-unchanged, at nearly the same place.  Lines index their own segments and probe
-the substrings where a longer line could hold those of a shorter one.  Lines that
-meet are compared by edit distance.
+Longer lines may differ by more edits.  Of 2t+1 edits between two lines, at most t
+lie in the first half or at most t in the second.  That half is cut into t+1
+segments, counted from the line's own end: one of them, number i, is unchanged and
+has moved by at most i bytes.  Every line gives substrings at a few places of each
+segment, chosen so that any such move brings two of them together.  Lines that meet
+are compared by edit distance.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ from equiscan.llm.edit_distance import within_edits
 from equiscan.llm.exchange import beside_rows
 from equiscan.llm.work import staged, texts_in
 
-MOST_EDITS = 2
-# Shorter lines go only if they are equal to an earlier one: two edits can make another word or number of them.
-LEAST_COMPARED = 20
+# (bytes, edits): lines from so many bytes on may differ by so many edits, about one in 20 bytes.
+# Shorter lines go only if they are equal to an earlier one: an edit can make another word or number of them.
+EDITS = ((20, 1), (40, 2), (60, 3), (100, 5), (140, 7), (180, 9), (220, 11), (300, 15), (420, 21), (580, 29))
+# For each i, places from 0 to i that have every number up to i among their differences.
+_RULERS = (
+    (0,), (0, 1), (0, 1, 2), (0, 1, 3), (0, 1, 2, 4), (0, 1, 2, 5), (0, 1, 4, 6), (0, 1, 2, 3, 7), (0, 1, 2, 5, 8), (0, 1, 2, 6, 9), (0, 1, 2, 3, 6, 10),
+    (0, 1, 2, 3, 7, 11), (0, 1, 2, 3, 8, 12), (0, 1, 2, 6, 10, 13), (0, 1, 2, 3, 4, 9, 14), (0, 1, 2, 3, 4, 10, 15),
+)
 # Lines that one comparison task holds of a key; keys with more are compared tile by tile.
 TILE = 1024
 _CHUNK = 1 << 18
@@ -37,13 +44,24 @@ def line_id(line: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def segments(length: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and sizes of the ``most + 1`` segments of lines of the given lengths; the last ones are longer."""
-    count = most + 1
-    small, longer = length // count, length % count
-    number = np.arange(count)[:, None]
-    sizes = small + (number >= count - longer)
-    return np.cumsum(sizes, 0) - sizes, sizes
+def same_edits(most: int, least: int) -> tuple[tuple[int, int], ...]:
+    """``most`` edits for all lines of at least ``least`` bytes, in classes of length so that longer lines have longer segments."""
+    return tuple((least << k, most) for k in range(8))
+
+
+def edits_allowed(lengths: np.ndarray, edits: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """The edits allowed between lines of the given lengths and longer ones."""
+    return np.array([0, *(most for _, most in edits)])[np.searchsorted([least for least, _ in edits], lengths, "right")]
+
+
+def substrings(half: int, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starts, segment numbers and common size of the substrings that ``half`` bytes give for up to ``most`` edits in the whole line."""
+    count = most // 2 + 1
+    size = (half - count * (count - 1) // 2) // count
+    if size < 1:  # too short for segments: all such lines meet
+        return np.zeros(1, np.int64), np.zeros(1, np.int64), 0
+    places = [(i * size + i * (i - 1) // 2 + mark, i) for i in range(count) for mark in _RULERS[i]]
+    return *np.array(places).T, size
 
 
 @lru_cache(maxsize=2)
@@ -62,40 +80,43 @@ class SubstringHash:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUES[np.frombuffer(data, np.uint8)] * _powers(_BASE, size)[: len(data)], out=self.sums[1:])
 
-    def __call__(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    def __call__(self, start: np.ndarray, size: int) -> np.ndarray:
         return (self.sums[start + size] - self.sums[start]) * self.back[start]
 
 
-def line_keys(lines: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(key, line number, indexed) arrays: each line's own segments, then its probes for lines up to ``most`` shorter.
-
-    Segment i of a line ``less`` bytes shorter can only begin where fewer than i
-    edits lie before it and the rest suffice after it.
-    """
+def line_keys(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their line numbers; lines within the edits allowed for the shorter one have a key in common."""
     length = np.array([len(x) for x in lines], np.int64)
     begin = np.cumsum(length) - length
-    hashed, number = SubstringHash(b"".join(lines)), np.arange(len(lines))
-    for less in range(most + 1):
-        starts, sizes = segments(length - less, most)
-        for i, (start, size) in enumerate(zip(starts, sizes, strict=True)):
-            for shift in range(max(-i, less - (most - i)), min(i, less + (most - i)) + 1):
-                at = start + shift
-                fits = (at >= 0) & (at + size <= length) & (size > 0)
-                key = hashed(begin[fits] + at[fits], size[fits])
-                key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + (length[fits] - less).astype(np.uint64) * np.uint64(977) + np.uint64(i)
-                yield key.view(np.int64), number[fits], less == 0 and shift == 0
+    hashed = SubstringHash(b"".join(lines))
+    keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    ends = [least for least, _ in edits[1:]] + [1 << 62]
+    for kind, ((least, most), end) in enumerate(zip(edits, ends, strict=True)):
+        # The longer line of a pair may lie beyond the class.
+        own = np.flatnonzero((length >= least) & (length < end + most))
+        starts, segment, size = substrings(least // 2, most)
+        # Lines meet those of similar length: each has its own range of lengths and that of lines up to ``most`` longer.
+        span = 16 * most + 1
+        lengths, longer = length[own] // span, (length[own] + most) // span
+        for side, at in enumerate((begin[own, None] + starts, (begin + length)[own, None] - size - starts)):
+            key = hashed(at, size)
+            key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + ((kind * 2 + side) * 16 + segment).astype(np.uint64) * np.uint64(_BASE)
+            for some, near in ((slice(None), lengths), (longer > lengths, longer)):
+                keys.append((key[some] + near[some, None].astype(np.uint64) * np.uint64(977)).ravel())
+                numbers.append(np.repeat(own[some], len(starts)))
+    return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
 
 def _written_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]]:
     return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least and line.strip())
 
 
-def _keys(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    def rows(lines: set[bytes]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
+    def rows(lines: set[bytes]) -> pa.RecordBatch:
         lines = list(lines)
         ids = np.array([line_id(x) for x in lines], np.int64)
-        for key, number, indexed in line_keys(lines, most):
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number]), pa.array(np.full(len(key), indexed))], names=["key", "line", "indexed"])
+        key, number = line_keys(lines, edits)
+        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number])], names=["key", "line"])
 
     found: set[bytes] = set()
     size = 0
@@ -105,23 +126,23 @@ def _keys(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
                 found.add(line)
                 size += len(line)
             if size >= _CHUNK:
-                yield from rows(found)
+                yield rows(found)
                 found, size = set(), 0
     if found:
-        yield from rows(found)
+        yield rows(found)
 
 
-def _earlier_like(kinds: np.ndarray, tiles: list[int], most: int, apart: bool) -> list[np.ndarray]:
-    """For each line, the earlier ones whose byte counts allow ``most`` edits; ``apart``: only those of the other tile."""
+def _earlier_like(kinds: np.ndarray, tiles: list[int], most: np.ndarray, apart: bool) -> list[np.ndarray]:
+    """For each line, the earlier ones whose byte counts allow the edits of the shorter one; ``apart``: only those of the other tile."""
     tile, found = np.array(tiles), []
     for k in range(len(kinds)):
-        others = np.flatnonzero(np.abs(kinds[:k] - kinds[k]).sum(1) <= 2 * most)
+        others = np.flatnonzero(np.abs(kinds[:k] - kinds[k]).sum(1) <= 2 * np.minimum(most[:k], most[k]))
         found.append(others[tile[others] != tile[k]] if apart else others)
     return found
 
 
-def _repeats(groups: list[list[tuple]], most: int) -> set[int]:
-    """Lines of ``groups`` (each of one key and pair of tiles) that are within ``most`` edits of an earlier one of their group."""
+def _repeats(groups: list[list[tuple]], edits: tuple[tuple[int, int], ...]) -> set[int]:
+    """Lines of ``groups`` (each of one key and pair of tiles) that are within the allowed edits of an earlier one of their group."""
     texts, todo = [], []
     for group in groups:
         group.sort(key=lambda x: (x[4], x[3]))
@@ -129,20 +150,21 @@ def _repeats(groups: list[list[tuple]], most: int) -> set[int]:
         texts += [(line, text) for _, _, _, line, _, text, _ in group]
         # Bytes folded to 64 kinds: each edit changes at most two counts by one.
         kinds = np.array([np.bincount(np.frombuffer(x[5], np.uint8) & 63, minlength=64) for x in group], np.int32)
-        likely = _earlier_like(kinds, [x[6] for x in group], most, group[0][1] != group[0][2])
+        likely = _earlier_like(kinds, [x[6] for x in group], edits_allowed(np.array([len(x[5]) for x in group]), edits), group[0][1] != group[0][2])
         todo += [(base + k, others + base) for k, others in enumerate(likely) if len(others)]
     found: set[int] = set()
     at, width = 0, 4
     while todo:  # most repeats match one of the first lines that they resemble
         pairs = [(k, int(j)) for k, others in todo for j in others[at : at + width]]
-        near = within_edits([texts[k][1] for k, _ in pairs], [texts[j][1] for _, j in pairs], most)
+        allowed = edits_allowed(np.array([min(len(texts[k][1]), len(texts[j][1])) for k, j in pairs]), edits)
+        near = within_edits([texts[k][1] for k, _ in pairs], [texts[j][1] for _, j in pairs], allowed)
         found.update(texts[k][0] for (k, _), close in zip(pairs, near, strict=True) if close)
         at, width = at + width, width * 2
         todo = [(k, others) for k, others in todo if len(others) > at and texts[k][0] not in found]
     return found
 
 
-def _compare(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
     """Compare the rows of each key and pair of tiles; groups are taken together up to a size, as a step costs the same for many pairs."""
     groups: list[list[tuple]] = []
     size = 0
@@ -150,25 +172,25 @@ def _compare(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Record
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if not groups or groups[-1][0][:3] != row[:3]:
                 if size > _CHUNK * 8:
-                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, most), pa.int64())], names=["line"])
+                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
                     groups, size = [], 0
                 groups.append([])
             groups[-1].append(row)
             size += len(row[5])
     if groups:
-        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, most), pa.int64())], names=["line"])
+        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
 
 
-def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, least: int) -> DataFrame:
-    """(line) ids of lines within ``most`` edits of an earlier, different line."""
+def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """(line) ids of lines within the allowed edits of an earlier, different line."""
     from pyspark.sql import Window
 
     # Lines are split before they reach Python: a batch of whole documents takes ten times the memory.
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.octet_length("text") >= least)
-    keys = lines.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial(_keys, most=most), "key bigint, line bigint, indexed boolean")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.octet_length("text") >= edits[0][0])
+    keys = lines.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial(_keys, edits=edits), "key bigint, line bigint")
     same = Window.partitionBy("key")
-    met = keys.withColumns({"least": F.min("line").over(same), "greatest": F.max("line").over(same), "any": F.max("indexed").over(same)})
-    met = staged(met.where("least <> greatest AND any").select("key", "line").distinct())
+    met = keys.withColumns({"least": F.min("line").over(same), "greatest": F.max("line").over(same)})
+    met = staged(met.where("least <> greatest").select("key", "line").distinct())
     # Similar lines share several segments; keys with the same lines are compared once.
     sizes = met.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("line").alias("x"), F.sum(F.xxhash64("line") % 1_000_003).alias("s"))
     sizes = sizes.groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
@@ -177,15 +199,16 @@ def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, most: int, lea
     members = members.withColumn("tile", F.pmod(F.xxhash64("line"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = members.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("other", "tiles")
     together = members.join(texts, "line").repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-    return together.select("key", "first", "second", "line", "rank", "text", "tile").mapInArrow(partial(_compare, most=most), "line bigint").distinct()
+    return together.select("key", "first", "second", "line", "rank", "text", "tile").mapInArrow(partial(_compare, edits=edits), "line bigint").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_bytes: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_bytes: int = 1) -> DataFrame:
     """``docs`` with all its columns, its ``text`` without repeated lines, and ``dropped_lines``.
 
-    A line is dropped if an earlier one, by doc_id and then place, is equal or, from
-    ``LEAST_COMPARED`` UTF-8 bytes on, within ``most_edits`` edits of bytes.  Blank
-    lines and those shorter than ``least_bytes`` stay.  A document may become empty but stays a row; null texts
+    A line is dropped if an earlier one, by doc_id and then place, is equal or within
+    a few edits of bytes: as many as ``EDITS`` allows for the shorter of both, or
+    ``most_edits`` (up to 30) from the first length in ``EDITS`` on.  Blank lines and
+    those of less than ``least_bytes`` UTF-8 bytes stay.  A document may become empty but stays a row; null texts
     stay null.  Rows without doc_id count as last.
 
     ``docs`` is read several times and must give its rows in the same order, as
@@ -222,7 +245,8 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_byt
 
         return spark.createDataFrame(beside_rows(narrow, notes).mapPartitions(pick), "line bigint, rank bigint, text binary", verifySchema=False)
 
-    near = _repeated_lines(docs, firsts, texts_of, most_edits, max(least_bytes, LEAST_COMPARED)).withColumn("near", F.lit(True))
+    edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
+    near = _repeated_lines(docs, firsts, texts_of, edits).withColumn("near", F.lit(True))
     kept = staged(firsts.join(near, "line", "left"))
     repeated = lines.join(kept, "line").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
     notes = repeated.rdd.map(lambda r: (r[0], (r[1], r[2])))

@@ -260,6 +260,34 @@ def test_line_dedup(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, 2, 20).collect()} == want
 
 
+def test_lines_within_the_allowed_edits_share_a_key():
+    rnd = random.Random(9)
+    for edits in (line_dedup.EDITS, line_dedup.same_edits(2, 20), line_dedup.same_edits(30, 20)):
+        for length in [n + d for n, _ in edits[:10] for d in (0, 1, 7, 19)] * 5:
+            line = bytes(rnd.choices(range(97, 123), k=length))
+            other, most = line, int(line_dedup.edits_allowed(np.array([length]), edits)[0])
+            spots = sorted(rnd.sample(range(length), min(most, length)), reverse=True)
+            kind = rnd.choice(["grow", "change", "both"])
+            for at in spots:  # never shorter than the line, whose length sets the edits
+                grow = kind == "grow" or kind == "both" and rnd.random() < 0.5
+                other = other[:at] + b"#" + other[at + (not grow) :]
+            keys, numbers = line_dedup.line_keys([line, other], edits)
+            assert set(keys[numbers == 0]) & set(keys[numbers == 1]), (length, most, kind)
+
+
+def test_long_lines_with_replaced_words_are_dropped(spark):
+    # Made-up sentences.
+    rnd = random.Random(10)
+    words = ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(3, 8))) for _ in range(500)]
+    first = rnd.choices(words, k=50)
+    one, two, many = first.copy(), first.copy(), first.copy()
+    one[20], two[3], two[40] = "other", "second", "words"
+    many[::4] = ["replaced"] * len(many[::4])
+    lines = [" ".join(x) for x in (first, one, two, many)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string").repartition(2).checkpoint()
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {0: lines[0], 1: "", 2: "", 3: lines[3]}
+
+
 def test_short_lines_that_recur_are_dropped(spark):
     texts = ["Menu\n\nShare this page\nfirst", "Menu\n\n \t\nShare this page\nsecond", "third\n \t\nShare this page\nMenu\nMenus"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2).checkpoint()
