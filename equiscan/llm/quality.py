@@ -1,7 +1,7 @@
-"""Text quality from trusted good documents and unlabelled web text.
+"""Text quality from trusted good documents and the whole corpus.
 
 A logistic model is fitted by positive-unlabelled learning: the risk of calling
-bad text good is estimated from unlabelled text, less the share that good text
+bad text good is estimated from all text, whatever its label, less the share that good text
 contributes to it, and never allowed below zero.
 """
 
@@ -66,7 +66,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sums(rows: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over good and over unlabelled rows: count, two losses, x, gradient and curvature of the loss as bad text."""
+    """Sums over good and over all rows: count, two losses, x, gradient and curvature of the loss as bad text."""
     size = len(weights)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +85,16 @@ def _sums(rows: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     total = np.zeros(2 * (3 + 2 * size + size * size))
     for row in rows.mapInArrow(add, "at bigint, v double").groupBy("at").agg(F.sum("v").alias("v")).collect():
         total[row["at"]] = row["v"]
-    unlabelled, good = total.reshape(2, -1)
-    return good, unlabelled
+    others, good = total.reshape(2, -1)
+    return good, good + others
 
 
 def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> QualityModel:
-    """Fit on all ``docs(doc_id, text)``: those ``labels(doc_id, quality)`` calls good, and those without a label.
+    """Fit on all ``docs(doc_id, text)``: those ``labels(doc_id, quality)`` calls good against the whole.
 
-    ``prior`` is the share of good text among unlabelled documents; by default
+    ``prior`` is the share of good text among all documents; by default
     that among the labelled ones.  A doc_id with differing labels is not trusted.
-    Without good or without unlabelled documents every text gets the prior.
+    Without good documents every text gets the prior.
     """
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     if prior is None:
@@ -102,27 +102,27 @@ def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Quali
         prior = min(0.99, max(0.01, 0.5 if prior is None else prior))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     rows = texts.mapInArrow(_extract, "doc_id bigint, x array<double>").join(labels, "doc_id", "left")
-    rows = staged(rows.where("quality IS NULL OR quality = 1").select("x", F.col("quality").isNotNull().alias("good")))
+    rows = staged(rows.select("x", F.coalesce(F.col("quality") == 1, F.lit(False)).alias("good")))
 
     size = len(features(b""))
     weights = np.zeros(size)
 
-    def risk(good: np.ndarray, unlabelled: np.ndarray, at: np.ndarray) -> tuple[float, float]:
-        bad = unlabelled[1] / unlabelled[0] - prior * good[1] / good[0]
+    def risk(good: np.ndarray, everything: np.ndarray, at: np.ndarray) -> tuple[float, float]:
+        bad = everything[1] / everything[0] - prior * good[1] / good[0]
         return prior * good[2] / good[0] + max(0.0, bad) + RIDGE / 2 * at @ at, bad
 
-    good, unlabelled = _sums(rows, weights)
-    if not good[0] or not unlabelled[0]:
+    good, everything = _sums(rows, weights)
+    if not good[0]:
         return QualityModel([0.0] * (size - 1) + [float(np.log(prior / (1 - prior)))], prior)
-    now, bad = risk(good, unlabelled, weights)
+    now, bad = risk(good, everything, weights)
     x, slope, curve = slice(3, 3 + size), slice(3 + size, 3 + 2 * size), slice(3 + 2 * size, None)
     for _ in range(STEPS):
         # Where the estimated risk on bad text is used up, only that on good text counts.
         gradient = prior * (good[slope] - good[x]) / good[0] + RIDGE * weights
         bend = prior * good[curve] / good[0]
         if bad > 0:
-            gradient = gradient + unlabelled[slope] / unlabelled[0] - prior * good[slope] / good[0]
-            bend = unlabelled[curve] / unlabelled[0]
+            gradient = gradient + everything[slope] / everything[0] - prior * good[slope] / good[0]
+            bend = everything[curve] / everything[0]
         step = np.linalg.solve(bend.reshape(size, size) + RIDGE * np.eye(size), gradient)
         while True:
             new = weights - step
@@ -133,5 +133,5 @@ def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Quali
             step = step / 4
         if value >= now - 1e-5:
             break
-        weights, now, bad, (good, unlabelled) = new, value, new_bad, sums
+        weights, now, bad, (good, everything) = new, value, new_bad, sums
     return QualityModel(weights.tolist(), prior)

@@ -306,3 +306,14 @@ def test_quality_on_held_out_texts(spark):
     scores = {r.doc_id: r.s for r in docs.select("doc_id", model.score(docs.text).alias("s")).collect()}
     right = [(scores[i] >= 0.5) == bool(q) for i, _, q in good + junk if i % 3]
     assert sum(right) / len(right) > 0.98 and 0 <= scores[900] <= 1
+
+
+def test_quality_when_every_text_is_labelled(spark):
+    # Made-up prose and made-up junk.
+    rnd = random.Random(12)
+    good = [(i, " ".join(rnd.choices(WORDS[:10], k=80)) + ".", 1) for i in range(200)]
+    junk = [(i, " ".join(w.upper() + "!!" for w in rnd.choices(WORDS[:10], k=80)), 0) for i in range(200, 300)]
+    rows = spark.createDataFrame(good + junk, "doc_id bigint, text string, quality int")
+    model = quality.fit(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    kept = {r.doc_id for r in rows.where(model.score(rows.text) >= 0.5).collect()}
+    assert kept == {i for i, *_ in good}
