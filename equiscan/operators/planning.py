@@ -56,9 +56,8 @@ def planning_days(days: DataFrame) -> DataFrame:
     return days.where(weekday_index("date") < 5).groupBy(week_start("date").alias("week_start")).agg(F.min("date").alias("date"))
 
 
-def weekly_plan(scored: DataFrame, days: DataFrame, k: int = 5, exclude: tuple[str, ...] = (),
-                equity: float = EQUITY, risk_share: float = RISK_SHARE) -> DataFrame:
-    """Every week's top ``k`` by reward and risk, with levels and size.
+def week_candidates(scored: DataFrame, days: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Every stock that could be planned in each week, as known on the week's planning day ``as_of``.
 
     A week is planned at the close of its first trading day (see
     ``planning_days``; ``days`` holds every trading day), from the bars of that
@@ -69,11 +68,17 @@ def weekly_plan(scored: DataFrame, days: DataFrame, k: int = 5, exclude: tuple[s
     if exclude:
         first = first.where(~F.col("symbol").isin(*exclude))
     cands = first.select(
-        "symbol", "week_start", F.col("score").alias("risk_score"),
+        "symbol", "week_start", F.col("date").alias("as_of"), F.col("score").alias("risk_score"), "bucket",
         F.coalesce(F.col("reward_score"), F.lit(0.0)).alias("reward_score"),
         F.col("close").alias("ref_close"), "atr_14",
     )
-    cands = cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, safe_div("reward_score", "risk_score")))
+    return cands.withColumn("rr_ratio", F.when(F.col("risk_score") > 0, safe_div("reward_score", "risk_score")))
+
+
+def weekly_plan(scored: DataFrame, days: DataFrame, k: int = 5, exclude: tuple[str, ...] = (),
+                equity: float = EQUITY, risk_share: float = RISK_SHARE) -> DataFrame:
+    """Every week's top ``k`` candidates by reward and risk, with levels and size."""
+    cands = week_candidates(scored, days, exclude)
     ranked = cands.withColumn("rr_rank", rank_in_week(cands)).where(F.col("rr_rank") <= k)
     return plan_levels(ranked, equity, risk_share).select(*PLAN_COLS)
 

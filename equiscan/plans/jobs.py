@@ -18,10 +18,13 @@ from equiscan.operators import config as C
 from equiscan.operators import indicators as I
 from equiscan.operators import merge as M
 from equiscan.operators import planning as P
+from equiscan.operators import portfolio as PF
 from equiscan.operators import quality as Q
+from equiscan.operators import replay as R
 from equiscan.operators import scoring as S
 from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
+from equiscan.operators import trend as TR
 from equiscan.operators import tuning as TU
 from equiscan.plans.inputs import (
     daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks, trading_days,
@@ -121,6 +124,21 @@ def trailing_volume_20(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.trailing_volume(daily(spark, data_dir))
 
 
+def fill_declared_indicators(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Exponential averages, MACD and one-year beta of every daily bar.
+
+    With ``store_dir`` they are also written into that store's indicator table,
+    whose other columns stay; later runs there score risk with the stored beta.
+    """
+    index = TR.index_closes(FD.parse_index_feed(read_table(spark, data_dir, "index_feed")),
+                            read_table(spark, data_dir, "index_history"))
+    filled = TR.declared_indicators(daily(spark, data_dir), index)
+    if store_dir:
+        computed = [F.lit(None).cast("double").alias(c) for c in I.COMPUTED]
+        Store(spark, store_dir).upsert("indicators", filled.select("*", *computed).select(*I.INDICATOR_TABLE), keep=I.COMPUTED)
+    return filled
+
+
 # ---------------------------------------------------------------- breadth
 
 
@@ -332,6 +350,21 @@ def eod_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.eod_digest(eod_report(spark, data_dir))
 
 
+def plan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored plan's week replayed in 5-minute bars: what came first, entry, stop or target."""
+    return R.plan_replay(read_table(spark, data_dir, "plan_history"), read_table(spark, data_dir, "intraday_bars"))
+
+
+def level_sweep(spark: SparkSession, data_dir: str, stop_atr=R.STOP_ATR, target_atr=R.TARGET_ATR,
+                exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """How each pair of stop and target distances would have done over all weeks' candidates, per risk bucket."""
+    work_dir(spark)
+    cands = P.week_candidates(scored(spark, data_dir, exclude=exclude), trading_days(spark, data_dir))
+    # The size check and two joins read the candidates: their lineage is cut once.
+    planned = P.plan_levels(cands).checkpoint()
+    return R.level_sweep(planned, read_table(spark, data_dir, "intraday_bars"), stop_atr, target_atr)
+
+
 # ---------------------------------------------------------------- trades and outcomes
 
 
@@ -364,6 +397,11 @@ def trade_outcomes(spark: SparkSession, data_dir: str, week=None) -> DataFrame:
                             daily(spark, data_dir), week)
 
 
+def portfolio_by_day(spark: SparkSession, data_dir: str, start_equity: float = P.EQUITY) -> DataFrame:
+    """The account per trading day: positions held, their value, profit and equity."""
+    return PF.portfolio_by_day(read_table(spark, data_dir, "trade_log"), daily(spark, data_dir), start_equity)
+
+
 def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan week: plans reaching a target or the stop, and the mean and median R realised."""
     return T.plan_performance(read_table(spark, data_dir, "plan_history"), read_table(spark, data_dir, "trade_log"),

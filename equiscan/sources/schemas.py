@@ -40,6 +40,7 @@ PLAN_TABLE = _struct(
     ("symbol", _S), ("week_start", _DT), ("thesis", _S), ("entry_min", _D), ("entry_max", _D),
     ("stop_loss", _D), ("target_1", _D), ("target_2", _D), ("position_sz", _L), ("notes", _S),
 )
+INDEX_HISTORY = _struct(("date", _DT), *OHLCV)
 LANDED_FILES = _struct(("path", _S), ("body", _S))
 INDEX_FEED = _struct(("fetched_at", _TS), ("raw", _S))
 RISK_WEIGHTS = _struct(
@@ -62,6 +63,7 @@ INPUTS: dict[str, T.StructType] = {
     "symbol_master": SYMBOL_MASTER,
     "plan_history": PLAN_TABLE,
     "index_feed": INDEX_FEED,
+    "index_history": INDEX_HISTORY,
     "landed_files": LANDED_FILES,
     "risk_weights": RISK_WEIGHTS,
     "norm_bounds": NORM_BOUNDS,
