@@ -72,18 +72,19 @@ def dedupe_intraday_bars(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     return _latest_deliveries(valid, tz).select(*BAR_COLS, "n_deliveries")
 
 
+def roll_up_columns() -> list[Column]:
+    """Aggregates that make one bar of many: first open, highest high, lowest low, last close, total volume."""
+    return [
+        F.min_by("open", "ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"),
+        F.sum(F.coalesce(F.col("volume"), F.lit(0.0))).alias("volume"),
+    ]
+
+
 def _roll_up(latest: DataFrame) -> DataFrame:
-    return (
-        latest.groupBy("symbol", "date")
-        .agg(
-            F.min_by("open", "ts").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-            F.sum(F.coalesce(F.col("volume"), F.lit(0.0))).alias("volume"),
-        )
-        .select(*DAILY_COLS)
-    )
+    return latest.groupBy("symbol", "date").agg(*roll_up_columns()).select(*DAILY_COLS)
 
 
 def daily_bars(latest: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:

@@ -728,7 +728,220 @@ j AS (
 SELECT * FROM j WHERE change IS NOT NULL"""
 
 # Query name -> statement, for the queries restated here.
+# Index closes: the feed's days, and stored history for the days that the feed lacks.
+_INDEX_CLOSES = _INDEX + """,
+ic AS (
+  SELECT date, close FROM idx
+  UNION ALL
+  SELECT date, max(close) FROM index_history WHERE date NOT IN (SELECT date FROM idx) GROUP BY date
+)"""
+
+
+def _fold(values: str, span: int) -> str:
+    """The exponential average as the recurrence itself, folded over all values so far."""
+    a = f"(2.0::DOUBLE / {span + 1})"
+    return (f"list_reduce(list({values}) FILTER (WHERE {values} IS NOT NULL) OVER "
+            f"(PARTITION BY symbol ORDER BY date), lambda p, x: (1 - {a}) * p + {a} * x)")
+
+
+FILL_DECLARED_INDICATORS_SQL = "WITH" + _DAILY + "," + _INDEX_CLOSES + f""",
+ema AS (SELECT symbol, date, close, {_fold("close", 12)} AS ema_12, {_fold("close", 26)} AS ema_26 FROM d),
+macd AS (SELECT *, ema_12 - ema_26 AS macd FROM ema),
+signal AS (SELECT *, {_fold("macd", 9)} AS macd_sig FROM macd),
+steps AS (SELECT symbol, date, close, lag(date) OVER w AS p_date, lag(close) OVER w AS p_close FROM d WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+pairs AS (
+  SELECT s.symbol, s.date, s.close / s.p_close - 1 AS y, i.close / j.close - 1 AS x
+  FROM steps s JOIN ic i ON i.date = s.date JOIN ic j ON j.date = s.p_date
+  WHERE s.close > 0 AND s.p_close > 0 AND i.close > 0 AND j.close > 0
+)
+SELECT symbol, date, ema_12, ema_26, macd, macd_sig,
+  (SELECT CASE WHEN count(*) >= 20 AND var_pop(x) > 1e-20 THEN covar_pop(y, x) / var_pop(x) END FROM pairs p
+   WHERE p.symbol = signal.symbol AND p.date BETWEEN signal.date - 364 AND signal.date) AS beta_1y
+FROM signal"""
+
+# Replays (k, symbol, week_start, band, stop, first and last target, bars from a day on): the first touches, level by level.
+_REPLAYED = """,
+week_bars AS (SELECT pl.*, l.ts, l.low, l.high, l.close FROM pl LEFT JOIN latest l ON l.symbol = pl.symbol AND l.date BETWEEN pl.from_date AND pl.week_start + 4),
+entries AS (SELECT k, symbol, week_start, min(ts) FILTER (WHERE low <= entry_max AND high >= entry_min) AS entered_at, arg_max(close, ts) AS last_close
+            FROM week_bars GROUP BY ALL),
+later AS (SELECT w.*, e.entered_at, e.last_close FROM entries e JOIN week_bars w USING (k, symbol, week_start)),
+ends AS (
+  SELECT k, symbol, week_start, entry_min, entry_max, stop_loss, target_2, entered_at, last_close,
+    min(ts) FILTER (WHERE ts > entered_at AND low <= stop_loss) AS sl, min(ts) FILTER (WHERE ts > entered_at AND high >= target_1) AS t1,
+    min(ts) FILTER (WHERE ts > entered_at AND high >= target_2) AS t2
+  FROM later GROUP BY ALL
+),
+outcomes AS (
+  SELECT *, CASE WHEN entered_at IS NULL THEN 'WATCH' WHEN sl <= coalesce(t2, sl) THEN 'SL' WHEN t2 IS NOT NULL THEN 'TP2' ELSE 'HELD' END AS outcome
+  FROM ends
+),
+priced AS (SELECT *, CASE outcome WHEN 'SL' THEN stop_loss WHEN 'TP2' THEN target_2 WHEN 'HELD' THEN last_close END AS exit_price FROM outcomes),
+replayed AS (
+  SELECT *, CASE WHEN outcome = 'WATCH' THEN 0 WHEN entry_min - stop_loss <> 0
+    THEN (exit_price - (entry_min + entry_max) / 2) / (entry_min - stop_loss) END::DOUBLE AS r_multiple
+  FROM priced
+)"""
+
+PLAN_REPLAY_SQL = "WITH" + _LATEST_BARS + """,
+pl AS (SELECT DISTINCT 0 AS k, symbol, week_start, week_start AS from_date, entry_min, entry_max, stop_loss, target_1, target_2 FROM plan_history)
+""" + _REPLAYED + """
+SELECT symbol, week_start, entered_at,
+  CASE WHEN outcome = 'SL' AND t1 >= sl OR outcome = 'TP2' AND t1 > t2 THEN NULL ELSE t1 END AS target_1_at,
+  CASE WHEN outcome = 'TP2' THEN t2 END AS target_2_at, CASE WHEN outcome = 'SL' THEN sl END AS stopped_at, outcome, exit_price, r_multiple
+FROM replayed"""
+
+_CANDIDATES = """,
+cands AS (
+  SELECT symbol, week_start, date AS as_of, score, close AS c, atr_14 AS a FROM scored
+  WHERE has_config AND close <> 0 AND atr_14 <> 0
+    AND (week_start, date) IN (SELECT week_start, min(date) FROM scored WHERE isodow(date) <= 5 GROUP BY week_start)
+)"""
+
+LEVEL_SWEEP_SQL = "WITH" + _SCORED + _CANDIDATES + f""",
+grid AS (SELECT x.s AS stop_atr, y.t AS target_atr, (x.s * 10 + y.t)::DOUBLE AS k
+         FROM (SELECT unnest([1.0, 1.5, 2.0, 3.0])::DOUBLE AS s) x, (SELECT unnest([1.5, 3.0, 4.5, 6.0])::DOUBLE AS t) y),
+pl AS (
+  SELECT k, symbol, week_start, as_of + 1 AS from_date, greatest(.98 * c, c - .5 * a) AS entry_min, least(1.02 * c, c + .5 * a) AS entry_max,
+    c - stop_atr * a AS stop_loss, NULL::DOUBLE AS target_1, c + target_atr * a AS target_2
+  FROM cands, grid
+)""" + _REPLAYED + f"""
+SELECT stop_atr, target_atr, {_BUCKET} AS bucket, count(*)::BIGINT AS n_plans, count(*) FILTER (WHERE outcome <> 'WATCH')::BIGINT AS n_entered,
+  count(*) FILTER (WHERE outcome = 'SL')::BIGINT AS n_stopped, count(*) FILTER (WHERE outcome = 'TP2')::BIGINT AS n_target,
+  avg(r_multiple) FILTER (WHERE outcome <> 'WATCH') AS mean_r
+FROM replayed JOIN cands USING (symbol, week_start) JOIN grid USING (k) GROUP BY 1, 2, 3"""
+
+# Usable trades, each id once, with their local dates.
+_USABLE_TRADES = """
+usable AS (
+  SELECT DISTINCT id, symbol, (ts_open AT TIME ZONE 'Asia/Jakarta')::DATE AS d_open, (ts_close AT TIME ZONE 'Asia/Jakarta')::DATE AS d_close,
+    entry_price, exit_price, qty
+  FROM trade_log
+  WHERE ts_open IS NOT NULL AND NOT coalesce(ts_close < ts_open, false) AND qty > 0 AND entry_price > 0 AND coalesce(exit_price, 1) > 0
+    AND isodow((ts_open AT TIME ZONE 'Asia/Jakarta')::DATE) < 6
+)"""
+
+# Trade by trade for every day.
+PORTFOLIO_BY_DAY_SQL = "WITH" + _DAILY + "," + _USABLE_TRADES + """,
+closes AS (SELECT symbol, date, close FROM d WHERE close IS NOT NULL),
+days AS (SELECT DISTINCT date FROM d WHERE date >= (SELECT min(d_open) FROM usable)),
+held AS (SELECT days.date AS day, u.* FROM days JOIN usable u ON u.d_open <= days.date AND (u.d_close IS NULL OR u.d_close > days.date)),
+value AS (
+  SELECT day, count(*) AS n, sum(qty * coalesce(c.close, entry_price)) AS exposure, sum(qty * (coalesce(c.close, entry_price) - entry_price)) AS gain
+  FROM held ASOF LEFT JOIN closes c ON c.symbol = held.symbol AND c.date <= held.day GROUP BY day
+),
+done AS (
+  SELECT d_close, sum(qty * (coalesce(exit_price, c.close, entry_price) - entry_price)) AS gain
+  FROM (SELECT * FROM usable WHERE d_close IS NOT NULL) u ASOF LEFT JOIN closes c ON c.symbol = u.symbol AND c.date <= u.d_close GROUP BY d_close
+),
+account AS (
+  SELECT date, coalesce(n, 0)::BIGINT AS n_held, coalesce(exposure, 0)::DOUBLE AS exposure,
+    coalesce((SELECT sum(gain) FROM done WHERE d_close <= days.date), 0)::DOUBLE AS realised, coalesce(gain, 0)::DOUBLE AS unrealised
+  FROM days LEFT JOIN value ON day = date
+)
+SELECT *, 1e8 + realised + unrealised AS equity,
+  realised + unrealised - coalesce(lag(realised + unrealised) OVER (ORDER BY date), 0) AS day_profit
+FROM account"""
+
+PLAN_DISCIPLINE_SQL = "WITH" + _USABLE_TRADES + """,
+p AS (SELECT DISTINCT symbol, week_start, entry_min, entry_max, stop_loss, true AS planned FROM plan_history),
+t AS (
+  SELECT u.*, stop_loss, CASE WHEN planned IS NULL THEN 'NO_PLAN' WHEN entry_price BETWEEN entry_min AND entry_max THEN 'IN_BAND' ELSE 'OFF_BAND' END AS kind
+  FROM usable u LEFT JOIN p ON p.symbol = u.symbol AND p.week_start = date_trunc('week', d_open)
+)
+SELECT date_trunc('month', d_open)::DATE AS month, kind, count(*)::BIGINT AS n_trades, count(exit_price)::BIGINT AS n_closed,
+  count(*) FILTER (WHERE exit_price < stop_loss)::BIGINT AS n_past_stop,
+  coalesce(sum(qty * entry_price) FILTER (WHERE exit_price IS NOT NULL), 0)::DOUBLE AS invested,
+  coalesce(sum(qty * (exit_price - entry_price)), 0)::DOUBLE AS profit,
+  sum(qty * (exit_price - entry_price)) / sum(qty * entry_price) FILTER (WHERE exit_price IS NOT NULL) AS profit_rate
+FROM t GROUP BY 1, 2"""
+
+# Every trading day a symbol could have, less those it has; successive ones are a hole.
+HISTORY_GAPS_SQL = "WITH" + _DAILY + "," + _INDEX_CLOSES + """,
+open_days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM ic),
+missing AS (
+  SELECT symbol, o.date, n - row_number() OVER (PARTITION BY symbol ORDER BY n) AS hole
+  FROM (SELECT symbol, min(date) AS a, max(date) AS b FROM d GROUP BY symbol) s JOIN open_days o ON o.date BETWEEN a AND b
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = s.symbol AND d.date = o.date)
+),
+holes AS (SELECT symbol, min(date) AS from_date, max(date) AS to_date, count(*)::BIGINT AS n_days FROM missing GROUP BY symbol, hole)
+SELECT *, (SELECT count(DISTINCT id) FROM trade_log t WHERE t.symbol = holes.symbol
+           AND (ts_open AT TIME ZONE 'Asia/Jakarta')::DATE BETWEEN from_date AND to_date)::BIGINT AS n_trades
+FROM holes"""
+
+# The bars known on each day with any delivery, then runs of days with equal bars.
+DAILY_BAR_VERSIONS_SQL = "WITH" + _CHECKED_BARS + """,
+v AS (SELECT * EXCLUDE (reason), (received_at AT TIME ZONE 'Asia/Jakarta')::DATE AS got FROM checked WHERE reason IS NULL),
+asked AS (SELECT DISTINCT symbol, date, got AS k FROM v),
+known AS (
+  SELECT v.*, k, row_number() OVER (PARTITION BY v.symbol, v.ts, k ORDER BY received_at DESC, close DESC, high DESC, volume DESC NULLS LAST,
+                                    open DESC, low DESC NULLS LAST) AS rn
+  FROM v JOIN asked a ON a.symbol = v.symbol AND a.date = v.date AND v.got <= a.k
+),
+rolled AS (
+  SELECT symbol, date, k, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close, sum(coalesce(volume, 0)) AS volume
+  FROM known WHERE rn = 1 GROUP BY symbol, date, k
+),
+changed AS (
+  SELECT * FROM rolled
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY k)
+  QUALIFY (lag(k) OVER w IS NULL) OR (open, high, low, close, round(volume, 3)) IS DISTINCT FROM
+    lag((open, high, low, close, round(volume, 3))) OVER w
+)
+SELECT symbol, date, k AS known_from, (lead(k) OVER (PARTITION BY symbol, date ORDER BY k) - 1)::DATE AS known_to, open, high, low, close, volume
+FROM changed"""
+
+PLAN_LOSS_RISK_SQL = "WITH pl AS (" + WEEKLY_PLAN_SQL.strip() + ")," + _DAILY + """,
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM d WHERE isodow(date) < 6)),
+weeks AS (SELECT date_trunc('week', date)::DATE AS week_start, min(n) AS last FROM days GROUP BY 1),
+closes AS (SELECT symbol, date, close FROM d WHERE close IS NOT NULL),
+grid AS (SELECT s.symbol, days.date, n FROM (SELECT DISTINCT symbol FROM pl) s, days),
+prices AS (SELECT g.symbol, n, close FROM grid g ASOF LEFT JOIN closes c ON c.symbol = g.symbol AND c.date <= g.date),
+spots AS (SELECT pl.symbol, week_start, position_sz * ref_close AS worth, last FROM pl JOIN weeks USING (week_start)),
+moves AS (
+  SELECT s.symbol, s.week_start, p.n, worth * CASE WHEN p.close <> 0 AND q.close <> 0 THEN p.close / q.close - 1 ELSE 0 END AS result
+  FROM spots s JOIN prices p ON p.symbol = s.symbol AND p.n BETWEEN greatest(2, last - 249) AND last
+  JOIN prices q ON q.symbol = s.symbol AND q.n = p.n - 1
+),
+together AS (SELECT week_start, n, sum(result) AS result FROM moves GROUP BY 1, 2),
+sizes AS (SELECT week_start, count(*)::BIGINT AS n_days, ceil(count(*) / 20)::INT AS k FROM together GROUP BY 1),
+tail AS (SELECT week_start, list_sort(list(result))[1:any_value(k)] AS worst FROM together JOIN sizes USING (week_start) GROUP BY 1),
+alone AS (SELECT week_start, sum(v) AS alone_95 FROM (
+  SELECT week_start, symbol, -(list_sort(list(result))[any_value(k)]) AS v FROM moves JOIN sizes USING (week_start) GROUP BY 1, 2) GROUP BY 1)
+SELECT week_start, count(*)::BIGINT AS n_positions, sum(worth)::DOUBLE AS exposure, coalesce(any_value(n_days), 0)::BIGINT AS n_days,
+  -any_value(worst[-1]) AS var_95, -any_value(list_avg(worst)) AS es_95, any_value(alone_95) AS alone_95
+FROM spots LEFT JOIN sizes USING (week_start) LEFT JOIN tail USING (week_start) LEFT JOIN alone USING (week_start) GROUP BY week_start"""
+
+# Each sector against every other of its week.
+SECTOR_RANKING_SQL = "WITH" + _SCORED + _SECTOR_DAYS + """,
+momenta AS (SELECT week_start, sector, quantile_cont(ret_5, 0.5) AS m FROM sd WHERE sector <> 'UNKNOWN' GROUP BY 1, 2 HAVING count(ret_5) > 0),
+strength AS (
+  SELECT a.week_start, a.sector, avg(CASE WHEN abs(a.m - b.m) <= 1e-9 THEN .5 WHEN b.m < a.m THEN 1 ELSE 0 END) AS share
+  FROM momenta a JOIN momenta b ON b.week_start = a.week_start AND b.sector <> a.sector GROUP BY 1, 2
+),
+old AS (""" + _RANKED + """ FROM weekly WHERE has_config),
+named AS (
+  SELECT old.*, coalesce(m.sector, 'UNKNOWN') AS sector
+  FROM old LEFT JOIN (SELECT symbol, max(sector) AS sector FROM symbol_master GROUP BY symbol) m USING (symbol)
+),
+renewed AS (
+  SELECT symbol, week_start, sector, coalesce(share, .5)::DOUBLE AS sector_norm, reward_score + .15 * (coalesce(share, .5) - .5) AS reward_score,
+    risk_score, rr_rank AS old_rank
+  FROM named LEFT JOIN strength USING (week_start, sector)
+)
+SELECT symbol, week_start, sector, sector_norm, reward_score::DOUBLE AS reward_score,
+  row_number() OVER (PARTITION BY week_start ORDER BY reward_score DESC, risk_score, symbol)::INT AS rr_rank, old_rank
+FROM renewed"""
+
 BY_QUERY = {
+    "fill_declared_indicators": FILL_DECLARED_INDICATORS_SQL,
+    "plan_replay": PLAN_REPLAY_SQL,
+    "level_sweep": LEVEL_SWEEP_SQL,
+    "portfolio_by_day": PORTFOLIO_BY_DAY_SQL,
+    "plan_discipline": PLAN_DISCIPLINE_SQL,
+    "history_gaps": HISTORY_GAPS_SQL,
+    "daily_bar_versions": DAILY_BAR_VERSIONS_SQL,
+    "plan_loss_risk": PLAN_LOSS_RISK_SQL,
+    "sector_ranking": SECTOR_RANKING_SQL,
     "validate_intraday_bars": VALIDATE_INTRADAY_BARS_SQL,
     "dedupe_intraday_bars": DEDUPE_INTRADAY_BARS_SQL,
     "build_daily_bars": BUILD_DAILY_BARS_SQL,

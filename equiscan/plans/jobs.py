@@ -15,17 +15,22 @@ from equiscan import EXCHANGE_TZ, INDEX_SYMBOL
 from equiscan.operators import bars as B
 from equiscan.operators import breadth as BR
 from equiscan.operators import config as C
+from equiscan.operators import discipline as DI
+from equiscan.operators import history as H
 from equiscan.operators import indicators as I
+from equiscan.operators import loss_risk as LR
 from equiscan.operators import merge as M
 from equiscan.operators import planning as P
 from equiscan.operators import portfolio as PF
 from equiscan.operators import quality as Q
 from equiscan.operators import replay as R
 from equiscan.operators import scoring as S
+from equiscan.operators import sector_ranking as SR
 from equiscan.operators import symbols as SY
 from equiscan.operators import trades as T
 from equiscan.operators import trend as TR
 from equiscan.operators import tuning as TU
+from equiscan.operators import weight_intervals as WI
 from equiscan.plans.inputs import (
     daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks, trading_days,
 )
@@ -57,6 +62,22 @@ def merge_daily_bars(spark: SparkSession, data_dir: str, tz: str = EXCHANGE_TZ)
     return daily(spark, data_dir, tz)
 
 
+def daily_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily bar and the days it was in force, so that a backtest sees no later correction."""
+    return H.daily_bar_versions(read_table(spark, data_dir, "intraday_bars"))
+
+
+def _index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.index_closes(FD.parse_index_feed(read_table(spark, data_dir, "index_feed")), read_table(spark, data_dir, "index_history"))
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of trading days (days with index bars) missing within a symbol's history, and the trades made in them."""
+    work_dir(spark)
+    return H.history_gaps(daily(spark, data_dir).select("symbol", "date").checkpoint(), _index_closes(spark, data_dir).select("date"),
+                          read_table(spark, data_dir, "trade_log"))
+
+
 def day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-to-close percent change of every daily bar."""
     return B.day_change(daily(spark, data_dir))
@@ -130,9 +151,7 @@ def fill_declared_indicators(spark: SparkSession, data_dir: str, store_dir: str
     With ``store_dir`` they are also written into that store's indicator table,
     whose other columns stay; later runs there score risk with the stored beta.
     """
-    index = TR.index_closes(FD.parse_index_feed(read_table(spark, data_dir, "index_feed")),
-                            read_table(spark, data_dir, "index_history"))
-    filled = TR.declared_indicators(daily(spark, data_dir), index)
+    filled = TR.declared_indicators(daily(spark, data_dir), _index_closes(spark, data_dir))
     if store_dir:
         computed = [F.lit(None).cast("double").alias(c) for c in I.COMPUTED]
         Store(spark, store_dir).upsert("indicators", filled.select("*", *computed).select(*I.INDICATOR_TABLE), keep=I.COMPUTED)
@@ -310,6 +329,12 @@ def top_picks(spark: SparkSession, data_dir: str, k: int = 5, exclude=(INDEX_SYM
     return S.top_picks(risk_reward(spark, data_dir, exclude), k)
 
 
+def sector_ranking(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
+    """The weekly ranking with the sector factor taken from sector rotation, beside the old rank."""
+    work_dir(spark)
+    return SR.sector_ranking(scored(spark, data_dir, exclude=exclude).checkpoint(), read_table(spark, data_dir, "symbol_master"))
+
+
 def score_history(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
     """One symbol's weekly risk, reward and plans, newest week first (default: the most planned symbol)."""
     plans = M.one_row_per_key(read_table(spark, data_dir, "plan_history"), ["symbol", "week_start"])
@@ -334,6 +359,13 @@ def weekly_plan(spark: SparkSession, data_dir: str, k: int = 5, exclude=(INDEX_S
     return P.weekly_plan(scored(spark, data_dir, exclude=exclude), trading_days(spark, data_dir), k)
 
 
+def plan_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each week's planned positions could lose together in a day, from a year of past moves."""
+    work_dir(spark)
+    days = trading_days(spark, data_dir)
+    return LR.plan_loss_risk(weekly_plan(spark, data_dir).checkpoint(), P.planning_days(days), daily(spark, data_dir).checkpoint())
+
+
 def plan_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.plan_digest(weekly_plan(spark, data_dir))
 
@@ -408,6 +440,11 @@ def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
                               daily(spark, data_dir))
 
 
+def plan_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, number and result of trades entered as planned, outside the entry band, or without a plan."""
+    return DI.plan_discipline(read_table(spark, data_dir, "trade_log"), read_table(spark, data_dir, "plan_history"))
+
+
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
     """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
     work_dir(spark)
@@ -435,6 +472,13 @@ def retune_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return TU.retune_weights(plans, out, risk)
 
 
+def weight_intervals(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """How certain each week's retuned weights are: the range that resampling its plans gives each weight."""
+    plans, out, risk = _outcomes_and_risk(spark, data_dir)
+    samples = TU.tuning_samples(out, risk).checkpoint()
+    return WI.weight_intervals(samples, TU.retune_weights(plans, out, risk), seed)
+
+
 # ---------------------------------------------------------------- audits
 
 
