@@ -19,6 +19,8 @@ RUNS = {
     "first": runs.new_deployment_run,
     "after-close": runs.after_close_run,
     "morning": runs.morning_run,
+    "catch-up": runs.catch_up_run,
+    "landed": runs.landed_run,
 }
 
 
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "job":
         getattr(jobs, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)
         return 0
-    kwargs = {} if args.name in ("backfill", "first") or not args.as_of else {"as_of": args.as_of}
+    kwargs = {} if args.name not in ("after-close", "morning") or not args.as_of else {"as_of": args.as_of}
     RUNS[args.name](spark, args.data, args.store, **kwargs).show(truncate=False)
     return 0
 

@@ -162,11 +162,16 @@ def latest_bar(daily: DataFrame, as_of) -> DataFrame:
 DEFAULT_MARK = "2000-01-01"
 
 
-def index_upsert(target: DataFrame, parsed: DataFrame, symbol: str = INDEX_SYMBOL, as_of=None) -> DataFrame:
-    """Upsert parsed index bars dated after the stored high-water mark (and up to ``as_of``)."""
-    stored = one_row_per_key(target.select(*DAILY_COLS), ["symbol", "date"])
+def index_updates(target: DataFrame, parsed: DataFrame, symbol: str = INDEX_SYMBOL, as_of=None) -> DataFrame:
+    """Parsed index bars dated after the stored high-water mark (and up to ``as_of``)."""
     mark = target.where(F.col("symbol") == symbol).agg(F.max("date")).first()[0]
     updates = parsed.where(F.col("date") > F.lit(str(mark or DEFAULT_MARK)).cast("date"))
     if as_of is not None:
         updates = updates.where(F.col("date") <= F.lit(str(as_of)).cast("date"))
-    return upsert_replace(stored, updates.select(*DAILY_COLS), ["symbol", "date"])
+    return updates.select(*DAILY_COLS)
+
+
+def index_upsert(target: DataFrame, parsed: DataFrame, symbol: str = INDEX_SYMBOL, as_of=None) -> DataFrame:
+    """The stored daily bars with ``index_updates`` upserted."""
+    stored = one_row_per_key(target.select(*DAILY_COLS), ["symbol", "date"])
+    return upsert_replace(stored, index_updates(target, parsed, symbol, as_of), ["symbol", "date"])

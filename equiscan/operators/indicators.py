@@ -129,8 +129,22 @@ UNCOMPUTED = ["ema_12", "ema_26", "macd", "macd_sig", "beta_1y"]
 COMPUTED = ["rsi_14", "atr_14", "sma_20", "sma_50", "bb_mid", "bb_up", "bb_dn"]
 
 
-def indicators(daily: DataFrame) -> DataFrame:
+def indicator_rows(enriched: DataFrame) -> DataFrame:
     """The stored indicator table: seven computed columns and five that stay NULL."""
-    e = enriched_bars(daily)
     nulls = [F.lit(None).cast("double").alias(c) for c in UNCOMPUTED]
-    return e.select("symbol", "date", *COMPUTED, *nulls).select(*INDICATOR_TABLE)
+    return enriched.select("symbol", "date", *COMPUTED, *nulls).select(*INDICATOR_TABLE)
+
+
+def indicators(daily: DataFrame) -> DataFrame:
+    return indicator_rows(enriched_bars(daily))
+
+
+# How many rows after a changed bar its indicators can differ: the longest window is 50 rows.
+REACH = 49
+
+
+def within_reach(enriched: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows whose indicators a change of the ``touched(symbol, date)`` bars can alter, and whether the row itself is one."""
+    marked = enriched.join(touched.select("symbol", "date", F.lit(True).alias("touched")), ["symbol", "date"], "left")
+    marked = marked.withColumn("touched", F.coalesce("touched", F.lit(False)))
+    return marked.withColumn("__near", F.max("touched").over(_rows(-REACH))).where("__near").drop("__near")

@@ -116,7 +116,13 @@ def scored_bars(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: D
     ``has_config`` marks bars that have both weights and bounds in force; risk
     columns are NULL on the others.
     """
-    e = with_config(enriched_bars(daily), weights, bounds)
+    return scored_from_enriched(enriched_bars(daily), docs, weights, bounds, compat, tz)
+
+
+def scored_from_enriched(enriched: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame,
+                         compat: bool = False, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """``scored_bars`` from bars that have their indicators already."""
+    e = with_config(enriched, weights, bounds)
     e = attach_debt_equity(e, docs, tz)
     e = reward_columns(risk_columns(e), compat)
     return e.withColumn("week_start", week_start("date"))

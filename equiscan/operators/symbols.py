@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.operators.merge import newest_per_key
@@ -21,16 +21,16 @@ def _blank_to_null(c: str):
     return F.when(F.col(c) != "", F.col(c)).alias(c)
 
 
-def normalize_symbols(snapshots: DataFrame) -> DataFrame:
-    """Clean stock symbols of the newest listing fetch, one per symbol (greatest entry_id).
+def _clean_symbol(code: str = "code") -> Column:
+    """The code without its first '.JK' (no trimming); if that empties it, the code as it was."""
+    stripped = F.regexp_replace(F.col(code), r"^(.*?)\.JK", "$1")
+    return F.when(stripped == "", F.col(code)).otherwise(stripped)
 
-    The first '.JK' is removed (no trimming); if that empties the code, the code
-    stays as it was.
-    """
+
+def normalize_symbols(snapshots: DataFrame) -> DataFrame:
+    """Clean stock symbols of the newest listing fetch, one per symbol (greatest entry_id)."""
     entries = _stock(newest_fetch(parse_listing(snapshots)))
-    stripped = F.regexp_replace(F.col("code"), r"^(.*?)\.JK", "$1")
-    sym = F.when(stripped == "", F.col("code")).otherwise(stripped)
-    rows = entries.select(sym.alias("symbol"), _blank_to_null("name"), _blank_to_null("sector"), "type", "entry_id")
+    rows = entries.select(_clean_symbol().alias("symbol"), _blank_to_null("name"), _blank_to_null("sector"), "type", "entry_id")
     rows = rows.where(F.col("symbol").isNotNull())
     return newest_per_key(rows, ["symbol"], [F.col("entry_id")]).select("symbol", "name", "sector", "type")
 
@@ -108,13 +108,19 @@ def load_fundamentals(docs: DataFrame) -> DataFrame:
 def listing_symbols(snapshots: DataFrame) -> DataFrame:
     """Stock symbols of every fetch, normalised as the daily sync does (greatest entry_id per symbol)."""
     entries = _stock(parse_listing(snapshots))
-    stripped = F.regexp_replace(F.col("code"), r"^(.*?)\.JK", "$1")
-    sym = F.when(stripped == "", F.col("code")).otherwise(stripped)
-    rows = entries.select("fetched_at", sym.alias("symbol"), _blank_to_null("sector"), "entry_id").where(
+    rows = entries.select("fetched_at", _clean_symbol().alias("symbol"), _blank_to_null("sector"), "entry_id").where(
         F.col("symbol").isNotNull())
     return newest_per_key(rows, ["fetched_at", "symbol"], [F.col("entry_id")]).select("fetched_at", "symbol", "sector")
 
 
+def landed_symbols(listing: DataFrame) -> DataFrame:
+    """Every stock that any landed ``listing`` row names, with its newest name and sector."""
+    rows = _stock(listing).select(_clean_symbol("symbol").alias("symbol"), _blank_to_null("name"), _blank_to_null("sector"),
+                                  "fetched_at", "path", "pos").where(F.col("symbol").isNotNull())
+    order = [F.col(c) for c in ("fetched_at", "path", "pos")]
+    return newest_per_key(rows, ["symbol"], order).select("symbol", "name", "sector")
+
+
 def symbol_churn(snapshots: DataFrame) -> DataFrame:
     """Per listing fetch, the stock symbols that appeared, vanished or changed sector since the previous fetch.
 

@@ -911,6 +911,13 @@ SELECT week_start, count(*)::BIGINT AS n_positions, sum(worth)::DOUBLE AS exposu
   -any_value(worst[-1]) AS var_95, -any_value(list_avg(worst)) AS es_95, any_value(alone_95) AS alone_95
 FROM spots LEFT JOIN sizes USING (week_start) LEFT JOIN tail USING (week_start) LEFT JOIN alone USING (week_start) GROUP BY week_start"""
 
+# Indicator rows that deliveries after the last run (2024-12-13 10:00 UTC) can change.
+CATCH_UP_RUN_SQL = "WITH" + _ENRICHED + """,
+late AS (SELECT DISTINCT symbol, date, true AS touched FROM latest WHERE received_at > TIMESTAMPTZ '2024-12-13 10:00:00+00'),
+marked AS (SELECT ind.*, coalesce(touched, false) AS touched FROM ind LEFT JOIN late USING (symbol, date)),
+near AS (SELECT *, bool_or(touched) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS reached FROM marked)
+SELECT symbol, date, touched, rsi_14, atr_14, sma_20, sma_50, bb_mid, bb_up, bb_dn FROM near WHERE reached"""
+
 # Each sector against every other of its week.
 SECTOR_RANKING_SQL = "WITH" + _SCORED + _SECTOR_DAYS + """,
 momenta AS (SELECT week_start, sector, quantile_cont(ret_5, 0.5) AS m FROM sd WHERE sector <> 'UNKNOWN' GROUP BY 1, 2 HAVING count(ret_5) > 0),

@@ -28,6 +28,7 @@ from equiscan.operators.merge import changed_rows
 from equiscan.plans.inputs import monday_before, newest_bar_day, stocks
 from equiscan.plans.store import Store
 from equiscan.sources import feeds as FD
+from equiscan.sources import landed
 from equiscan.sources.schemas import INPUTS
 from equiscan.sources.tables import fresh_dir, read_table, work_dir
 
@@ -36,36 +37,68 @@ FACT_TABLES = ["daily_bars", "indicators", "weekly_risk", "weekly_reward", "week
                "fundamentals", "risk_weights", "norm_bounds"]
 
 
-def _derived(store: Store, daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame,
-             symbols: DataFrame, now, since: DataFrame | None = None) -> None:
-    """Write indicators, weekly scores, breadth and rotation from the daily table.
+# A calendar span that holds the bars a window looks back on, for all but rarely traded or new stocks.
+LOOKBACK_DAYS = 120
 
-    Windows always see each symbol's full history.  With ``since`` (symbol,
-    from_date: the earliest changed day per symbol) only rows that a change can
-    reach are rewritten: a symbol's rows from its earliest changed day on, and
-    breadth and rotation from the earliest changed day of any symbol.
+
+def _with_lookback(store: Store, first: dt.date) -> DataFrame:
+    """Daily bars from ``first`` on, and before it as many of each symbol's bars as the longest window needs.
+
+    Only the last months are read, but for symbols with too few bars there.
+    """
+    recent = store.read_from("daily_bars", first - dt.timedelta(days=LOOKBACK_DAYS))
+    before = F.count_if(F.col("date") < F.lit(first)) > I.REACH
+    known = recent.groupBy("symbol").agg(F.max("date").alias("last"), before.alias("enough")).where(F.col("last") >= F.lit(first)).checkpoint()
+    enough, short = known.where("enough").select("symbol"), known.where("NOT enough").select("symbol")
+    bars = recent.join(broadcast_if_small(enough), "symbol", "left_semi")
+    return bars if short.isEmpty() else bars.union(store.read("daily_bars").join(broadcast_if_small(short), "symbol", "left_semi"))
+
+
+def _with_beta(store: Store, daily: DataFrame) -> DataFrame:
+    """Daily bars with the betas stored in the indicator table, if it holds any; risk scores then use them."""
+    betas = store.read("indicators").where(F.col("beta_1y").isNotNull()).select("symbol", "date", "beta_1y")
+    return daily if betas.isEmpty() else daily.join(betas, ["symbol", "date"], "left")
+
+
+def _derived(store: Store, docs: DataFrame, now, touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write indicators, weekly scores, breadth and rotation from the stored daily bars, symbols and settings.
+
+    The windows run once; every table is made of their result.  With
+    ``touched(symbol, date)``, the days whose bars changed, only rows that such a
+    change can alter are written.  Returns the bars with their indicators, and
+    those of the written indicator rows with a flag ``touched``.
     """
-    listed = stocks(daily)
-    sc = S.scored_bars(listed, docs, weights, bounds)
-    ind = I.indicators(daily)  # the index included
-    weekly = S.last_bar_of_week(sc)
-    e = I.enriched_bars(listed)
-    br = BR.breadth_from_enriched(e).withColumn("created_at", F.lit(now).cast("timestamp"))
-    rot = BR.sector_rotation_from_enriched(e, symbols)
-    if since is not None:
-        first_day = since.agg(F.min("from_date")).first()[0]
-        if first_day is None:
-            return
-        reach = broadcast_if_small(since)
-        ind = ind.join(reach, "symbol").where(F.col("date") >= F.col("from_date")).drop("from_date")
-        weekly = weekly.join(reach, "symbol").where(F.col("week_start") >= week_start("from_date")).drop("from_date")
-        br = br.where(F.col("date") >= F.lit(first_day))
-        rot = rot.where(F.col("week_start") >= week_start(F.lit(first_day)))
-    store.upsert("indicators", ind, keep=["ema_12", "ema_26", "macd", "macd_sig", "beta_1y"])
+    work_dir(store.spark)
+    first = None if touched is None else touched.agg(F.min("date")).first()[0]
+    bars = store.read("daily_bars")
+    if touched is not None:
+        first = first or dt.date.max
+        first -= dt.timedelta(days=first.weekday())  # rotation covers whole weeks
+        bars = _with_lookback(store, first)
+    if store.exists("indicators"):
+        bars = _with_beta(store, bars)
+    e = I.enriched_bars(bars).checkpoint()
+    listed = stocks(e)
+    scored = S.scored_from_enriched(listed, docs, store.read("risk_weights"), store.read("norm_bounds"))
+    weekly = S.last_bar_of_week(scored)
+    symbols = store.read("symbol_master")
+    if touched is None:
+        near = e.withColumn("touched", F.lit(True))
+        breadth, rotation = BR.breadth_from_enriched(listed), BR.sector_rotation_from_enriched(listed, symbols)
+    else:
+        near = I.within_reach(e, broadcast_if_small(touched)).checkpoint()
+        weekly = weekly.join(near.select("symbol", "date"), ["symbol", "date"], "left_semi")
+        # One row a day: bounded by the calendar.
+        days = F.broadcast(stocks(near).select("date").distinct())
+        weeks = F.broadcast(stocks(near).select(week_start("date").alias("week_start")).distinct())
+        breadth = BR.breadth_from_enriched(listed.join(days, "date", "left_semi"))
+        rotation = BR.sector_rotation_from_enriched(listed.where(F.col("date") >= F.lit(first)), symbols).join(weeks, "week_start", "left_semi")
+    store.upsert("indicators", I.indicator_rows(near), keep=I.UNCOMPUTED)
     store.upsert("weekly_risk", S.weekly_risk(weekly))
     store.upsert("weekly_reward", S.weekly_reward(weekly))
-    store.upsert("breadth_daily", br, keep=["created_at"])
-    store.upsert("sector_rotation", rot)
+    store.upsert("breadth_daily", breadth.withColumn("created_at", F.lit(now).cast("timestamp")), keep=["created_at"])
+    store.upsert("sector_rotation", rotation)
+    return e, near
 
 
 def _store(spark: SparkSession, store_dir: str | None) -> Store:
@@ -92,16 +125,15 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store.replace("symbol_master", master)
     store.replace("fundamentals", SY.load_fundamentals(docs))
     store.replace("norm_bounds", bounds)
-    _derived(store, daily, docs, weights, bounds, store.read("symbol_master"), now)
-    sc = S.scored_bars(stocks(daily), docs, weights, bounds)
-    plan = P.weekly_plan(sc, daily)
+    store.replace("risk_weights", weights)
+    enriched, _ = _derived(store, docs, now)
+    plan = P.weekly_plan(S.scored_from_enriched(stocks(enriched), docs, weights, bounds), daily)
     store.upsert("weekly_plan", plan)
     store.upsert("plan_digest", P.plan_digest(store.read("weekly_plan")))
     plans = P.plan_rows(store.read("weekly_plan"))
     outcomes = T.trade_outcomes(plans, trades, daily)
     tuned = TU.retune_weights(plans, outcomes, store.read("weekly_risk")).withColumn(
         "created_at", F.lit(now).cast("timestamp"))
-    store.replace("risk_weights", weights)
     store.upsert("risk_weights", tuned.select(*weights.columns), keep=["created_at"])
     return store.counts(FACT_TABLES)
 
@@ -140,7 +172,7 @@ def new_deployment_run(spark: SparkSession, data_dir: str, store_dir: str | None
     listed = built.join(broadcast_if_small(master.select("symbol")), "symbol", "left_semi")
     store.upsert("daily_bars", B.index_upsert(listed, FD.parse_index_feed(read_table(spark, data_dir, "index_feed"))))
     daily = store.read("daily_bars")
-    _derived(store, daily, docs, weights, bounds, master, now)
+    _derived(store, docs, now)
 
     monday = as_of - dt.timedelta(days=as_of.weekday())
     snap = S.snapshot_scores(stocks(daily), docs, weights, bounds, as_of).checkpoint()
@@ -169,8 +201,7 @@ def _seed(store: Store, spark: SparkSession, data_dir: str, now) -> None:
             store.replace(name, table)
     if fresh:
         docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(now))
-        _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
-                 store.read("symbol_master"), now)
+        _derived(store, docs, now)
     if not store.exists("weekly_plan"):
         store.upsert("weekly_plan", read_table(spark, data_dir, "plan_history").select(
             "symbol", "week_start", F.lit(None).cast("double").alias("risk_score"),
@@ -180,6 +211,93 @@ def _seed(store: Store, spark: SparkSession, data_dir: str, now) -> None:
             "target_2", "position_sz"))
 
 
+def touched_days(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """(symbol, date) of every day that has a usable bar among ``bars``."""
+    return B.valid_intraday_bars(bars).select("symbol", local_date("ts", tz).alias("date")).distinct()
+
+
+def _rebuilt(bars: DataFrame, touched: DataFrame, tz: str) -> DataFrame:
+    """Daily bars of the ``touched`` days, from all deliveries in ``bars``."""
+    dated = B.valid_intraday_bars(bars).withColumn("date", local_date("ts", tz))
+    return B.build_daily_bars(dated.join(broadcast_if_small(touched), ["symbol", "date"], "left_semi").drop("date"), tz)
+
+
+def _write_changed_bars(store: Store, incoming: DataFrame) -> DataFrame:
+    """Write those of the ``incoming`` daily bars that the store does not hold exactly, and return them."""
+    incoming = incoming.checkpoint()
+    first = incoming.agg(F.min("date")).first()[0]
+    # Materialised before the write: afterwards the stored files it came from are replaced.
+    changed = incoming if first is None else changed_rows(incoming, store.read_from("daily_bars", first), B.DAILY_COLS).checkpoint()
+    store.upsert("daily_bars", changed)
+    return changed
+
+
+# When the last run took place, for a store that has none on record.
+LAST_RUN = dt.datetime(2024, 12, 13, 10, tzinfo=dt.timezone.utc)
+
+
+def catch_up_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, since: dt.datetime = LAST_RUN,
+                 tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Take in the deliveries received since the last run, and rewrite only the stored rows that they can change.
+
+    An empty store is first filled as a run at ``since`` would have left it; a
+    store with runs on record goes on from the newest.  Returns the indicator rows
+    written: those of the ``touched`` bars and of the 49 bars after each.  The
+    tables then equal those of a full run, and repeating the run changes nothing.
+    """
+    store = _store(spark, store_dir)
+    bars, docs = read_table(spark, data_dir, "intraday_bars"), read_table(spark, data_dir, "fundamental_docs")
+    if store.exists("completed_runs"):
+        since = store.read("completed_runs").select(F.unix_micros(F.max("run_at"))).first()[0]
+    else:
+        for name in ("symbol_master", "risk_weights", "norm_bounds"):
+            store.replace(name, read_table(spark, data_dir, name))
+        known = bars.where(F.col("received_at") <= F.lit(since))
+        store.upsert("daily_bars", B.daily_bar_table(known, read_table(spark, data_dir, "daily_history"), tz))
+        _derived(store, docs, since)
+        since = int(since.timestamp() * 1_000_000)
+    new = bars.where(F.col("received_at") > F.timestamp_micros(F.lit(since)))
+    touched = touched_days(new, tz).checkpoint()
+    _write_changed_bars(store, _rebuilt(bars, touched, tz))
+    newest = new.select(F.max("received_at").alias("run_at")).where(F.col("run_at").isNotNull())
+    _, rows = _derived(store, docs, dt.datetime.fromtimestamp(since / 1_000_000, dt.timezone.utc), touched=touched)
+    if not newest.isEmpty():
+        store.upsert("completed_runs", newest)
+    return rows.select("symbol", "date", "touched", *I.COMPUTED)
+
+
+def landed_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, k: int = 5) -> DataFrame:
+    """From vendor responses landed as files to every week's plan.
+
+    Loads the files, writes the listed stocks and their daily bars, the index's
+    too, then all derived tables and the plans, which it returns.  Stocks that no
+    listing names take no part.  A broken file costs only its own rows; the order
+    of the files, and repeating the run, change nothing.
+    """
+    store = _store(spark, store_dir)
+    landed.load_landed_files(read_table(spark, data_dir, "landed_files"), store)
+    for name in ("risk_weights", "norm_bounds"):
+        store.replace(name, read_table(spark, data_dir, name))
+    # Of documents fetched at the same time, that with the greatest path is the newest.
+    docs = store.read("landed_fundamentals").select(F.col("path").alias("doc_id"), "symbol", "fetched_at", "payload")
+    bars = store.read("landed_intraday").withColumnRenamed("fetched_at", "received_at")
+    now = bars.agg(F.max("received_at")).first()[0]
+    store.upsert("quarantine_intraday", B.quarantined_intraday_bars(bars))
+    master = SY.sync_symbol_master(spark.createDataFrame([], INPUTS["symbol_master"]), SY.landed_symbols(store.read("landed_listing")))
+    store.replace("symbol_master", SY.register_index_symbol(SY.enrich_sectors(master, docs, now), now, INDEX_SYMBOL))
+    store.replace("fundamentals", SY.load_fundamentals(docs))
+    listed = store.read("symbol_master").select("symbol").where(F.col("symbol") != INDEX_SYMBOL)
+    index = store.read("landed_index").where(F.col("date").isNotNull()).groupBy("symbol", "date").agg(
+        F.max(F.struct("fetched_at", "close", "high", "low", "open", "volume")).alias("b")).select("symbol", "date", "b.*").select(*B.DAILY_COLS)
+    built = B.build_daily_bars(bars.join(broadcast_if_small(listed), "symbol", "left_semi"))
+    store.upsert("daily_bars", built.union(index))
+    enriched, _ = _derived(store, docs, now)
+    traded = stocks(enriched).select("date").distinct()
+    scored = S.scored_from_enriched(stocks(enriched), docs, store.read("risk_weights"), store.read("norm_bounds"))
+    store.upsert("weekly_plan", P.weekly_plan(scored, traded, k))
+    return store.read("weekly_plan")
+
+
 def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of=None,
                     tz: str = EXCHANGE_TZ) -> DataFrame:
     """One after-close run: bars and index received by the run, roll-up, merge, then derived tables.
@@ -199,20 +317,13 @@ def after_close_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     done = store.read("completed_runs").where(F.col("run_at") < F.lit(run_at)).agg(F.max("run_at")).first()[0] if store.exists("completed_runs") else None
     today = bars if done is None else bars.where(F.col("received_at") > F.lit(done))
     store.upsert("quarantine_intraday", B.quarantined_intraday_bars(today))
-    touched = B.valid_intraday_bars(today).select("symbol", local_date("ts", tz).alias("date")).distinct()
-    valid = B.valid_intraday_bars(bars).withColumn("date", local_date("ts", tz))
-    rebuilt = B.build_daily_bars(valid.join(touched, ["symbol", "date"], "left_semi").drop("date"), tz)
+    touched = touched_days(today, tz)
     store.replace("symbol_master", SY.register_index_symbol(store.read("symbol_master"), run_at, INDEX_SYMBOL))
     feed = read_table(spark, data_dir, "index_feed").where(F.col("fetched_at") <= F.lit(run_at + dt.timedelta(hours=1)))
-    stored = store.read("daily_bars")
-    merged = B.index_upsert(B.merge_daily_bars(stored, rebuilt), FD.parse_index_feed(feed))
-    # Materialised before the write: afterwards the stored files it came from are replaced.
-    changed = changed_rows(merged, stored, B.DAILY_COLS).checkpoint()
-    store.upsert("daily_bars", changed)
-    since = changed.select("symbol", "date").union(touched).groupBy("symbol").agg(F.min("date").alias("from_date"))
+    incoming = _rebuilt(bars, touched, tz).union(B.index_updates(store.read("daily_bars"), FD.parse_index_feed(feed)))
+    changed = _write_changed_bars(store, incoming)
     docs = read_table(spark, data_dir, "fundamental_docs").where(F.col("fetched_at") <= F.lit(run_at))
-    _derived(store, store.read("daily_bars"), docs, store.read("risk_weights"), store.read("norm_bounds"),
-             store.read("symbol_master"), run_at, since=since)
+    _derived(store, docs, run_at, touched=changed.select("symbol", "date").union(touched).distinct())
     store.upsert("completed_runs", spark.createDataFrame([(run_at,)], "run_at timestamp"))
     return spark.createDataFrame([(as_of, changed.count())], "as_of date, changed_daily_rows bigint")
 
@@ -256,7 +367,7 @@ def morning_run(spark: SparkSession, data_dir: str, store_dir: str | None = None
     before = as_of - dt.timedelta(days=1)
     weights, bounds = store.read("risk_weights"), store.read("norm_bounds")
     # Bars before the run day, settings of the run day; a stock that did not trade in the last week is no candidate.
-    seen = stocks(daily).where(F.col("date") <= F.lit(before))
+    seen = stocks(_with_beta(store, daily)).where(F.col("date") <= F.lit(before))
     snap = S.snapshot_scores(seen, docs, weights, bounds, as_of).where(F.col("date") >= F.lit(monday - dt.timedelta(days=7)))
     ranked = _ranked(snap, monday).where(F.col("rr_rank") <= k)
     plan = P.plan_levels(ranked).select(*P.PLAN_COLS)

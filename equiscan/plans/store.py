@@ -78,6 +78,14 @@ class Store:
         df = reader.parquet(self.path(name))
         return df.drop(PERIOD) if PERIOD in df.columns else df
 
+    def read_from(self, name: str, day) -> DataFrame:
+        """Rows of a fact table dated ``day`` or later; months before it are not read."""
+        date = LAYOUT[name][1]
+        schema = T.StructType([*self.read(name).schema, T.StructField(PERIOD, T.DateType())])
+        since = F.lit(day).cast("date")
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).where(F.col(PERIOD) >= F.trunc(since, "month"))
+        return rows.where(F.col(date) >= since).drop(PERIOD)
+
     def _with_period(self, name: str, df: DataFrame) -> DataFrame:
         col = LAYOUT[name][1]
         return df.withColumn(PERIOD, F.trunc(F.to_date(F.col(col)), "month"))
