@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscan.llm import archives, embeddings, exact_dedup, licences, line_dedup, packing, quality, simhash, token_files, word_table
+from equiscan.llm import archives, embeddings, exact_dedup, licences, line_dedup, neighbours, packing, quality, simhash, token_files, whitening, word_table
 from equiscan.llm.work import shared_folder
 
 
@@ -87,3 +87,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one, and how many each lost."""
     return line_dedup.drop_repeated_lines(_documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight largest components, at variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=8)
