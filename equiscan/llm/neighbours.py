@@ -204,18 +204,20 @@ def _near(coded: DataFrame, width: int, count: int, recall: float) -> DataFrame:
             lambda q, r: _search(q, r, width, count + SPARE), "query bigint, id bigint, score double")
         return staged(_first(found, "query", [F.desc("score"), F.asc("id")], count).drop("place"))
 
-    # The nearest leaves give each query a limit that rows of further ones must reach.
-    early = max(1, visits // 4)
-    found = visit(asked.withColumn("limit", F.lit(float("-inf"))), 0, early)
-    limits = found.groupBy("query").agg(F.when(F.count("*") >= count, F.min("score")).alias("limit"))
-    limited = asked.join(limits.withColumnRenamed("query", "id"), "id", "left").withColumn("limit", F.coalesce("limit", F.lit(float("-inf"))))
-    if visits > early:
-        found = found.union(visit(limited, early, visits))
-    few = found.groupBy("query").count().where(F.col("count") >= min(count, n)).select(F.col("query").alias("id"))
-    few = staged(limited.join(few, "id", "left_anti"))
-    if visits < tree.leaves and not few.isEmpty():
-        found = found.union(visit(few, visits, tree.leaves))
-    return _first(found, "query", [F.desc("score"), F.asc("id")], count).drop("place")
+    # Visits widen fourfold: what the nearer leaves gave is a limit that rows of further ones must reach.
+    found, reached, widest = None, 0, visits
+    waiting = asked.withColumn("limit", F.lit(float("-inf")))
+    while reached < widest:
+        last = min(widest, max(1, 4 * reached))
+        new = visit(waiting, reached, last)
+        found = new if found is None else staged(_first(found.union(new), "query", [F.desc("score"), F.asc("id")], count).drop("place"))
+        reached = last
+        limits = found.groupBy(F.col("query").alias("id")).agg(F.when(F.count("*") >= min(count, n), F.min("score")).alias("limit"))
+        waiting = asked.join(limits, "id", "left").withColumn("limit", F.coalesce("limit", F.lit(float("-inf"))))
+        if reached == visits < tree.leaves:  # queries that have too few rows yet go on
+            waiting = staged(waiting.where(F.col("limit") == float("-inf")))
+            widest = visits if waiting.isEmpty() else tree.leaves
+    return found
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
