@@ -83,8 +83,8 @@ def roll_up_columns() -> list[Column]:
     ]
 
 
-def _roll_up(latest: DataFrame) -> DataFrame:
-    return latest.groupBy("symbol", "date").agg(*roll_up_columns()).select(*DAILY_COLS)
+def _roll_up(latest: DataFrame, *more: Column) -> DataFrame:
+    return latest.groupBy("symbol", "date").agg(*roll_up_columns(), *more)
 
 
 def daily_bars(latest: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
@@ -96,13 +96,13 @@ def daily_bars(latest: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     return _roll_up(latest.withColumn("date", local_date("ts", tz)))
 
 
-def build_daily_bars(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Raw deliveries -> valid -> latest per bar time -> daily bars.
+def build_daily_bars(bars: DataFrame, tz: str = EXCHANGE_TZ, *more: Column) -> DataFrame:
+    """Raw deliveries -> valid -> latest per bar time -> daily bars, with ``more`` aggregates of a day's bars.
 
     Both steps aggregate partially before their shuffle; the second shuffle
     carries at most one row per symbol, day and task.
     """
-    return _roll_up(_latest_deliveries(valid_intraday_bars(bars), tz))
+    return _roll_up(_latest_deliveries(valid_intraday_bars(bars), tz), *more)
 
 
 def merge_daily_bars(history: DataFrame, built: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from equiscan.functions import local_date
 from equiscan.operators.bars import DEFAULT_MARK
 
 
-def symbol_coverage(daily: DataFrame, latest_intraday: DataFrame) -> DataFrame:
-    """Per symbol: first and last day, rows, distinct days, and deduplicated intraday rows."""
+def symbol_coverage(daily: DataFrame, built: DataFrame) -> DataFrame:
+    """Per symbol: first and last day, rows, distinct days, and the intraday bars (``n_bars``) behind its ``built`` days."""
     cov = daily.groupBy("symbol").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("date").alias("n_days"),
     )
-    intra = latest_intraday.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_intraday"))
+    intra = built.groupBy("symbol").agg(F.sum("n_bars").alias("n_intraday"))
     return cov.join(intra, "symbol", "left").withColumn(
         "n_intraday", F.coalesce(F.col("n_intraday"), F.lit(0)).cast("bigint"))
 

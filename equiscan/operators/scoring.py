@@ -172,16 +172,19 @@ def with_rr(df: DataFrame) -> DataFrame:
     return rank_within(df.withColumn("rr_ratio", rr), ["week_start"], order, "rr_rank")
 
 
+def _weekly_scores(weekly: DataFrame) -> DataFrame:
+    return weekly.where("has_config").select(
+        "symbol", "week_start", F.col("score").alias("risk_score"),
+        F.coalesce(F.col("reward_score"), F.lit(0.0)).alias("reward_score"),
+    )
+
+
 def risk_reward_from_weekly(weekly: DataFrame) -> DataFrame:
     """Weekly risk joined with that week's reward (0 when absent), ratio and rank.
 
     Both come from the same last bar of the week, so no join is needed.
     """
-    base = weekly.where("has_config").select(
-        "symbol", "week_start", F.col("score").alias("risk_score"),
-        F.coalesce(F.col("reward_score"), F.lit(0.0)).alias("reward_score"),
-    )
-    return with_rr(base).select("symbol", "week_start", "risk_score", "reward_score", "rr_ratio", "rr_rank")
+    return with_rr(_weekly_scores(weekly)).select("symbol", "week_start", "risk_score", "reward_score", "rr_ratio", "rr_rank")
 
 
 def risk_reward(risk: DataFrame, reward: DataFrame) -> DataFrame:
@@ -192,8 +195,12 @@ def risk_reward(risk: DataFrame, reward: DataFrame) -> DataFrame:
     return with_rr(base).select("symbol", "week_start", "risk_score", "reward_score", "rr_ratio", "rr_rank")
 
 
-def top_picks(rr: DataFrame, k: int = 5) -> DataFrame:
-    return rr.where(F.col("rr_rank") <= k)
+def top_picks(weekly: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` of each week's ranking; every task passes on no more than ``k`` rows a week."""
+    base = _weekly_scores(weekly)
+    picks = base.withColumn("rr_rank", rank_in_week(base).cast("int")).where(F.col("rr_rank") <= k)
+    rr = F.when(F.col("risk_score") > 0, safe_div("reward_score", "risk_score"))
+    return picks.select("symbol", "week_start", "risk_score", "reward_score", rr.alias("rr_ratio"), "rr_rank")
 
 
 def snapshot_scores(daily: DataFrame, docs: DataFrame, weights: DataFrame, bounds: DataFrame, as_of,

@@ -31,6 +31,7 @@ from equiscan.operators import trades as T
 from equiscan.operators import trend as TR
 from equiscan.operators import tuning as TU
 from equiscan.operators import weight_intervals as WI
+from equiscan.operators.joins import broadcast_if_small
 from equiscan.plans.inputs import (
     daily, monday_before, newest_bar_day, newest_trade_day, next_monday, scalar, scored, stocks, trading_days,
 )
@@ -91,9 +92,9 @@ def latest_bar_per_symbol(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 def symbol_coverage(spark: SparkSession, data_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
     """First and last day, day count and intraday row count per symbol."""
-    bars = read_table(spark, data_dir, "intraday_bars")
-    latest = B.dedupe_intraday_bars(B.valid_intraday_bars(bars), tz)
-    return Q.symbol_coverage(daily(spark, data_dir, tz), latest)
+    work_dir(spark)
+    built = B.build_daily_bars(read_table(spark, data_dir, "intraday_bars"), tz, F.count(F.lit(1)).alias("n_bars")).checkpoint()
+    return Q.symbol_coverage(B.merge_daily_bars(read_table(spark, data_dir, "daily_history"), built), built)
 
 
 def load_work_list(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -326,7 +327,7 @@ def risk_reward(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) ->
 
 
 def top_picks(spark: SparkSession, data_dir: str, k: int = 5, exclude=(INDEX_SYMBOL,)) -> DataFrame:
-    return S.top_picks(risk_reward(spark, data_dir, exclude), k)
+    return S.top_picks(S.last_bar_of_week(scored(spark, data_dir, exclude=exclude)), k)
 
 
 def sector_ranking(spark: SparkSession, data_dir: str, exclude=(INDEX_SYMBOL,)) -> DataFrame:
@@ -446,9 +447,10 @@ def plan_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes_and_risk(spark: SparkSession, data_dir: str):
-    """Plans, their outcomes and the weekly risk; the daily table feeds both, so its lineage is cut once."""
+    """Plans, their outcomes and the weekly risk of planned symbols; the daily table feeds both, so its lineage is cut once."""
     work_dir(spark)
-    d = stocks(daily(spark, data_dir)).checkpoint()
+    planned = read_table(spark, data_dir, "plan_history").select("symbol").distinct()
+    d = stocks(daily(spark, data_dir)).join(broadcast_if_small(planned), "symbol", "left_semi").checkpoint()
     sc = S.scored_bars(d, read_table(spark, data_dir, "fundamental_docs"), read_table(spark, data_dir, "risk_weights"),
                        read_table(spark, data_dir, "norm_bounds"))
     risk = S.weekly_risk(S.last_bar_of_week(sc))
