@@ -203,7 +203,7 @@ def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, edits: tuple[t
 
 
 def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_bytes: int = 1) -> DataFrame:
-    """``docs`` with all its columns, its ``text`` without repeated lines, and ``dropped_lines``.
+    """``docs`` with all its columns, its ``text`` without repeated lines, and ``dropped_lines``, replacing a column of that name.
 
     A line is dropped if an earlier one, by doc_id and then place, is equal or within
     a few edits of bytes: as many as ``EDITS`` allows for the shorter of both, or
@@ -216,6 +216,7 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_by
     """
     from pyspark.sql.types import LongType, StructField, StructType
 
+    docs = docs.drop("dropped_lines")
     spark = docs.sparkSession
     names = docs.columns
     text_at, id_at = names.index("text"), names.index("doc_id")

@@ -93,6 +93,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
         rows(open_windows.close(window), full)
     if out:
         yield batch()
+    words.forget()  # the worker lives on, and later stages need its memory
 
 
 def _merge(group, size: int):

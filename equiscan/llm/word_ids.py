@@ -82,6 +82,12 @@ class WordIds:
             self.marks[marks] = self._whole(marks.decode())
         return ids + self.marks[marks]
 
+    def forget(self) -> None:
+        """Give back the memory of all words looked up so far."""
+        self.words.clear()
+        self.stems.clear()
+        self.marks = {b"": b""}
+
     def encode_words(self, words: Iterable[bytes]) -> list[bytes]:
         return list(map(self._word, words))
 
