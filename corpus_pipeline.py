@@ -26,8 +26,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one; ``n_chars`` counts what is left."""
+    """Documents without lines that repeat an earlier one; ``n_chars``, if there is one, counts what is left."""
     cleaned = line_dedup.drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned.drop("dropped_lines")
     left = F.when(F.col("dropped_lines") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", left).drop("dropped_lines")
 
