@@ -5,12 +5,15 @@ lie in the first half or at most t in the second.  That half is cut into t+1
 segments, counted from the line's own end: one of them, number i, is unchanged and
 has moved by at most i bytes.  Every line gives substrings at a few places of each
 segment, chosen so that any such move brings two of them together.  Lines that meet
-are compared by edit distance.
+are compared by edit distance, each pair once.
+
+Most substrings occur in one line only.  To find the others, partitions first exchange
+sorted, compressed hashes; only substrings that several lines share are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -19,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.edit_distance import within_edits
-from equiscan.llm.exchange import beside_rows
-from equiscan.llm.work import staged, texts_in
+from equiscan.llm.exact_dedup import golomb_decode, golomb_encode
+from equiscan.llm.exchange import ask_owners, beside_rows
+from equiscan.llm.work import staged
 
 # (bytes, edits): lines from so many bytes on may differ by so many edits, about one in 20 bytes.
 # Shorter lines go only if they are equal to an earlier one: an edit can make another word or number of them.
@@ -32,16 +36,19 @@ _RULERS = (
 )
 # Lines that one comparison task holds of a key; keys with more are compared tile by tile.
 TILE = 1024
+# Keys whose hashes a partition sends in one set of messages, and bits of these hashes beyond those that number all keys.
+KEYS_SENT = 1 << 22
+SPARE_BITS = 8
 _CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 
-def line_id(line: bytes) -> int:
-    from xxhash import xxh64_intdigest
+def line_id(line: bytes) -> bytes:
+    """128 bits, so that different lines of any corpus have different ids."""
+    from xxhash import xxh3_128_digest
 
-    value = xxh64_intdigest(line, 17)
-    return value - (1 << 64) if value >> 63 else value
+    return xxh3_128_digest(line, 17)
 
 
 def same_edits(most: int, least: int) -> tuple[tuple[int, int], ...]:
@@ -111,25 +118,87 @@ def _written_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]
     return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least and line.strip())
 
 
-def _keys(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
-    def rows(lines: set[bytes]) -> pa.RecordBatch:
-        lines = list(lines)
-        ids = np.array([line_id(x) for x in lines], np.int64)
-        key, number = line_keys(lines, edits)
-        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number])], names=["key", "line"])
-
-    found: set[bytes] = set()
-    size = 0
-    for batch in batches:
-        for line in texts_in(batch):
-            if line not in found:
-                found.add(line)
-                size += len(line)
-            if size >= _CHUNK:
-                yield rows(found)
-                found, size = set(), 0
-    if found:
-        yield rows(found)
+def _keyed(rows: Iterable[tuple[bytes, bytes]], edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Keys of (line id, text) rows, the numbers of their lines and the lines' ids, for about ``KEYS_SENT`` keys at a time."""
+    ids: list[bytes] = []
+    texts: list[bytes] = []
+    done: list[tuple[np.ndarray, np.ndarray]] = []
+    size = count = 0
+
+    def add_keys() -> int:
+        keys, numbers = line_keys(texts, edits)
+        done.append((keys, numbers + (len(ids) - len(texts))))
+        texts.clear()
+        return len(keys)
+
+    for line, text in rows:
+        ids.append(line)
+        texts.append(text)
+        size += len(text)
+        if size >= _CHUNK:
+            count, size = count + add_keys(), 0
+        if count >= KEYS_SENT:
+            yield *(np.concatenate(x) for x in zip(*done, strict=True)), ids
+            ids, count = [], 0
+            done.clear()
+    if ids:
+        add_keys()
+        yield *(np.concatenate(x) for x in zip(*done, strict=True)), ids
+
+
+def _prints(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _distinct(values: np.ndarray, least: int = 1) -> np.ndarray:
+    """The values that occur ``least`` (1 or 2) times or more, in order."""
+    ordered = np.sort(values)
+    first = np.diff(ordered, prepend=-1) != 0
+    return ordered[first] if least == 1 else ordered[first & ~np.append(first[1:], True)]
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of those ``values`` that are in the sorted array ``known``."""
+    # A small table rules most values out before the search.
+    table = np.zeros(1 << 22, bool)
+    table[known & (len(table) - 1)] = True
+    some = np.flatnonzero(table[values & (len(table) - 1)])
+    at = np.searchsorted(known, values[some])
+    return some[known[np.minimum(at, len(known) - 1)] == values[some]]
+
+
+def _ask(rows: Iterator, owners: int, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, bytes]]:
+    for keys, _, _ in _keyed(rows, edits):
+        values = _distinct(_prints(keys, bits))
+        bounds = np.searchsorted(values, [(k << bits) // owners for k in range(owners + 1)])
+        yield from ((owner, golomb_encode(values[a:b])) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b)
+
+
+def _answer(messages: list[bytes]) -> Iterator[bytes]:
+    """Those hashes of each message that another one has too."""
+    sent = [golomb_decode(x) for x in messages]
+    again = _distinct(np.concatenate([np.zeros(0, np.int64), *sent]), 2)
+    yield from (golomb_encode(own[_among(own, again)]) for own in sent)
+
+
+def _shared_keys(rows: Iterator, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[bytes, list[int]]]:
+    """Lines and those of their keys that other lines seem to have."""
+    elsewhere = np.zeros(0, np.int64)
+
+    def lines() -> Iterator[tuple[bytes, bytes]]:
+        nonlocal elsewhere
+        for line, replies in rows:
+            if replies:
+                elsewhere = _distinct(np.concatenate([golomb_decode(x) for x in replies]))
+            yield line
+
+    for keys, numbers, ids in _keyed(lines(), edits):
+        prints = _prints(keys, bits)
+        some = _among(prints, _distinct(np.concatenate([elsewhere, _distinct(prints, 2)])))
+        some = some[np.argsort(numbers[some], kind="stable")]
+        own, starts = np.unique(numbers[some], return_index=True)
+        found = keys[some].tolist()
+        yield from ((ids[k], found[a:b]) for k, a, b in zip(own.tolist(), starts.tolist(), [*starts[1:].tolist(), len(found)]))
 
 
 def _earlier_like(kinds: np.ndarray, tiles: list[int], most: np.ndarray, apart: bool) -> list[np.ndarray]:
@@ -141,21 +210,28 @@ def _earlier_like(kinds: np.ndarray, tiles: list[int], most: np.ndarray, apart:
     return found
 
 
-def _repeats(groups: list[list[tuple]], edits: tuple[tuple[int, int], ...]) -> set[int]:
-    """Lines of ``groups`` (each of one key and pair of tiles) that are within the allowed edits of an earlier one of their group."""
+def _repeats(groups: list[list[tuple]], edits: tuple[tuple[int, int], ...]) -> set[bytes]:
+    """Lines of ``groups`` (each of one key and pair of tiles) that are within the allowed edits of an earlier one of their group.
+
+    Two lines that share several keys are compared under the smallest of them only.
+    """
     texts, todo = [], []
     for group in groups:
-        group.sort(key=lambda x: (x[4], x[3]))
+        group.sort(key=lambda x: x[4])
         base = len(texts)
-        texts += [(line, text) for _, _, _, line, _, text, _ in group]
+        texts += [(x[3], x[5]) for x in group]
         # Bytes folded to 64 kinds: each edit changes at most two counts by one.
         kinds = np.array([np.bincount(np.frombuffer(x[5], np.uint8) & 63, minlength=64) for x in group], np.int32)
         likely = _earlier_like(kinds, [x[6] for x in group], edits_allowed(np.array([len(x[5]) for x in group]), edits), group[0][1] != group[0][2])
-        todo += [(base + k, others + base) for k, others in enumerate(likely) if len(others)]
-    found: set[int] = set()
+        smaller = [frozenset(x[7]) for x in group]
+        for k, others in enumerate(likely):
+            others = [base + j for j in others.tolist() if smaller[k].isdisjoint(smaller[j])]
+            if others:
+                todo.append((base + k, others))
+    found: set[bytes] = set()
     at, width = 0, 4
     while todo:  # most repeats match one of the first lines that they resemble
-        pairs = [(k, int(j)) for k, others in todo for j in others[at : at + width]]
+        pairs = [(k, j) for k, others in todo for j in others[at : at + width]]
         allowed = edits_allowed(np.array([min(len(texts[k][1]), len(texts[j][1])) for k, j in pairs]), edits)
         near = within_edits([texts[k][1] for k, _ in pairs], [texts[j][1] for _, j in pairs], allowed)
         found.update(texts[k][0] for (k, _), close in zip(pairs, near, strict=True) if close)
@@ -172,34 +248,37 @@ def _compare(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ..
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if not groups or groups[-1][0][:3] != row[:3]:
                 if size > _CHUNK * 8:
-                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
+                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.binary())], names=["line"])
                     groups, size = [], 0
                 groups.append([])
             groups[-1].append(row)
             size += len(row[5])
     if groups:
-        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
+        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.binary())], names=["line"])
 
 
-def _repeated_lines(docs: DataFrame, firsts: DataFrame, texts_of, edits: tuple[tuple[int, int], ...]) -> DataFrame:
-    """(line) ids of lines within the allowed edits of an earlier, different line."""
+def _repeated_lines(lines: DataFrame, edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """(line) ids of those of the different ``lines(line, place, text)`` that are within the allowed edits of an earlier one."""
     from pyspark.sql import Window
 
-    # Lines are split before they reach Python: a batch of whole documents takes ten times the memory.
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.octet_length("text") >= edits[0][0])
-    keys = lines.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial(_keys, edits=edits), "key bigint, line bigint")
+    spark = lines.sparkSession
+    bits = min(60, lines.count().bit_length() + 6 + SPARE_BITS)  # a line has about 2**6 keys
+    rows = lines.select("line", "text").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
+    shared = ask_owners(rows, partial(_ask, bits=bits, edits=edits), _answer).mapPartitions(partial(_shared_keys, bits=bits, edits=edits))
     same = Window.partitionBy("key")
-    met = keys.withColumns({"least": F.min("line").over(same), "greatest": F.max("line").over(same)})
-    met = staged(met.where("least <> greatest").select("key", "line").distinct())
+    met = spark.createDataFrame(shared, "line binary, keys array<bigint>", verifySchema=False).select("line", F.explode(F.array_distinct("keys")).alias("key"))
+    met = staged(met.withColumn("lines", F.count("*").over(same)).where("lines > 1").select("key", "line"))
     # Similar lines share several segments; keys with the same lines are compared once.
-    sizes = met.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("line").alias("x"), F.sum(F.xxhash64("line") % 1_000_003).alias("s"))
-    sizes = sizes.groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
-    members = staged(met.join(sizes, "key"))
-    texts = texts_of(firsts.join(members.select("line").distinct(), "line", "left_semi"))
+    sizes = met.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("x"), F.bit_xor(F.xxhash64("line", F.lit(1))).alias("y"))
+    sizes = sizes.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    # A line has a bounded number of keys.
+    groups = met.join(sizes, "key").groupBy("line").agg(F.sort_array(F.collect_list(F.struct("key", "tiles"))).alias("groups"))
+    members = lines.join(groups, "line").select("line", "place", "text", "groups", F.posexplode("groups").alias("at", "own"))
+    members = members.select("line", "place", "text", "own.key", "own.tiles", F.slice("groups.key", F.lit(1), F.col("at")).alias("smaller"))
     members = members.withColumn("tile", F.pmod(F.xxhash64("line"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    members = members.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("other", "tiles")
-    together = members.join(texts, "line").repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-    return together.select("key", "first", "second", "line", "rank", "text", "tile").mapInArrow(partial(_compare, edits=edits), "line bigint").distinct()
+    members = members.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
+    together = members.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
+    return together.select("key", "first", "second", "line", "place", "text", "tile", "smaller").mapInArrow(partial(_compare, edits=edits), "line binary").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_bytes: int = 1) -> DataFrame:
@@ -229,25 +308,23 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_by
                 yield line_id(line), (1 << 63) - 1 if doc_id is None else doc_id, part, row, number
         yield None, None, part, row + 1, None
 
-    found = staged(spark.createDataFrame(narrow.mapPartitionsWithIndex(places), "line bigint, rank bigint, part int, row int, number int", verifySchema=False))
+    found = staged(spark.createDataFrame(narrow.mapPartitionsWithIndex(places), "line binary, rank bigint, part int, row int, number int", verifySchema=False))
     lines = found.where("line IS NOT NULL")
     ends = found.where("line IS NULL").select("part", "row", F.lit(None).cast("int").alias("number"))
     firsts = staged(lines.groupBy("line").agg(F.min(F.struct("rank", "part", "row", "number")).alias("place")))
 
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        at = wanted.select("place.part", "place.row", "place.number").union(ends)
-        notes = at.rdd.map(lambda r: (r[0], (r[1], r[2])))
-
-        def pick(rows: Iterator) -> Iterator[tuple]:
-            for (doc_id, text), numbers in rows:
-                if numbers:
-                    split = text.split(b"\n")
-                    yield from ((line_id(split[n]), (1 << 63) - 1 if doc_id is None else doc_id, split[n]) for n in numbers)
+    edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
 
-        return spark.createDataFrame(beside_rows(narrow, notes).mapPartitions(pick), "line bigint, rank bigint, text binary", verifySchema=False)
+    def pick(part: int, rows: Iterator) -> Iterator[tuple]:
+        for row, ((doc_id, text), numbers) in enumerate(rows):
+            if numbers:
+                split = text.split(b"\n")
+                place = (1 << 63) - 1 if doc_id is None else doc_id, part, row
+                yield from ((line_id(split[n]), [*place, n], split[n]) for n in numbers if len(split[n]) >= edits[0][0])
 
-    edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
-    near = _repeated_lines(docs, firsts, texts_of, edits).withColumn("near", F.lit(True))
+    notes = firsts.select("place.part", "place.row", "place.number").union(ends).rdd.map(lambda r: (r[0], (r[1], r[2])))
+    longer = staged(spark.createDataFrame(beside_rows(narrow, notes).mapPartitionsWithIndex(pick), "line binary, place array<bigint>, text binary", verifySchema=False))
+    near = _repeated_lines(longer, edits).withColumn("near", F.lit(True))
     kept = staged(firsts.join(near, "line", "left"))
     repeated = lines.join(kept, "line").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
     notes = repeated.rdd.map(lambda r: (r[0], (r[1], r[2])))

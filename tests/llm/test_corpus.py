@@ -260,6 +260,24 @@ def test_line_dedup(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, 2, 20).collect()} == want
 
 
+def test_line_dedup_with_edits_by_length(spark):
+    # Made-up lines of letters; near copies stand in other documents and in the same one.
+    rnd = random.Random(12)
+    lines = ["".join(rnd.choices("abcdefgh ", k=k)) for k in (12, 20, 39, 41, 60, 75, 100, 140, 181, 230)]
+    texts = ["\n".join(_edited(rnd, line := rnd.choice(lines), rnd.choice([0, 1, len(line) // 20, len(line) // 10])) for _ in range(6)) for _ in range(15)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3).checkpoint()
+    seen, want = [], {}
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            near = (int(line_dedup.edits_allowed(np.array([min(len(line), len(x))]), line_dedup.EDITS)[0]) for x in seen)
+            if not any(line == x or abs(len(line) - len(x)) <= most and _distance(line, x) <= most for x, most in zip(seen, near, strict=True)):
+                kept.append(line)
+            seen.append(line)
+        want[i] = "\n".join(kept)
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == want
+
+
 def test_lines_within_the_allowed_edits_share_a_key():
     rnd = random.Random(9)
     for edits in (line_dedup.EDITS, line_dedup.same_edits(2, 20), line_dedup.same_edits(30, 20)):
