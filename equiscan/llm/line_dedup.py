@@ -13,6 +13,7 @@ sorted, compressed hashes; only substrings that several lines share are shuffled
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -37,7 +38,7 @@ _RULERS = (
 # Lines that one comparison task holds of a key; keys with more are compared tile by tile.
 TILE = 1024
 # Keys whose hashes a partition sends in one set of messages, and bits of these hashes beyond those that number all keys.
-KEYS_SENT = 1 << 22
+KEYS_SENT = 1 << 20
 SPARE_BITS = 8
 _CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -46,9 +47,7 @@ _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 def line_id(line: bytes) -> bytes:
     """128 bits, so that different lines of any corpus have different ids."""
-    from xxhash import xxh3_128_digest
-
-    return xxh3_128_digest(line, 17)
+    return hashlib.sha256(line).digest()[:16]
 
 
 def same_edits(most: int, least: int) -> tuple[tuple[int, int], ...]:
@@ -114,8 +113,15 @@ def line_keys(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> tuple[n
     return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
 
-def _written_lines(text: bytes | None, least: int) -> Iterator[tuple[int, bytes]]:
-    return ((n, line) for n, line in enumerate((text or b"").split(b"\n")) if len(line) >= least and line.strip())
+def _written_lines(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Ids and places of all lines that are not blank, and the number of rows of each partition as the place after its last row."""
+    at = F.monotonically_increasing_id()
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("rank"), "text", at.alias("at"))
+    place = F.shiftright("at", 33).cast("int").alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).cast("int").alias("row")
+    lines = rows.select("rank", *place, F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = lines.where((F.octet_length("text") >= least) & F.col("text").rlike(r"[^\x09-\x0D\x20]"))
+    ends = rows.select(*place).groupBy("part").agg((F.max("row") + 1).alias("row")).withColumn("number", F.lit(None).cast("int"))
+    return lines.select(F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("line"), "rank", "part", "row", "number"), ends
 
 
 def _keyed(rows: Iterable[tuple[bytes, bytes]], edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -297,20 +303,10 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_by
 
     docs = docs.drop("dropped_lines")
     spark = docs.sparkSession
-    names = docs.columns
-    text_at, id_at = names.index("text"), names.index("doc_id")
+    text_at = docs.columns.index("text")
     narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).rdd.map(tuple)
 
-    def places(part: int, rows: Iterator) -> Iterator[tuple]:
-        row = -1
-        for row, (doc_id, text) in enumerate(rows):
-            for number, line in _written_lines(text, least_bytes):
-                yield line_id(line), (1 << 63) - 1 if doc_id is None else doc_id, part, row, number
-        yield None, None, part, row + 1, None
-
-    found = staged(spark.createDataFrame(narrow.mapPartitionsWithIndex(places), "line binary, rank bigint, part int, row int, number int", verifySchema=False))
-    lines = found.where("line IS NOT NULL")
-    ends = found.where("line IS NULL").select("part", "row", F.lit(None).cast("int").alias("number"))
+    lines, ends = map(staged, _written_lines(docs, least_bytes))
     firsts = staged(lines.groupBy("line").agg(F.min(F.struct("rank", "part", "row", "number")).alias("place")))
 
     edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
