@@ -5,16 +5,17 @@ lie in the first half or at most t in the second.  That half is cut into t+1
 segments, counted from the line's own end: one of them, number i, is unchanged and
 has moved by at most i bytes.  Every line gives substrings at a few places of each
 segment, chosen so that any such move brings two of them together.  Lines that meet
-are compared by edit distance, each pair once.
+are compared by edit distance.
 
 Most substrings occur in one line only.  To find the others, partitions first exchange
-sorted, compressed hashes; only substrings that several lines share are shuffled.
+sorted, compressed hashes; only substrings that several lines share are shuffled.  Numbers
+of lines travel with them and a few byte counts, which rule out most chance meetings.
+Texts follow only for the pairs that are left.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -35,19 +36,21 @@ _RULERS = (
     (0,), (0, 1), (0, 1, 2), (0, 1, 3), (0, 1, 2, 4), (0, 1, 2, 5), (0, 1, 4, 6), (0, 1, 2, 3, 7), (0, 1, 2, 5, 8), (0, 1, 2, 6, 9), (0, 1, 2, 3, 6, 10),
     (0, 1, 2, 3, 7, 11), (0, 1, 2, 3, 8, 12), (0, 1, 2, 6, 10, 13), (0, 1, 2, 3, 4, 9, 14), (0, 1, 2, 3, 4, 10, 15),
 )
-# Lines that one comparison task holds of a key; keys with more are compared tile by tile.
+# Lines that one comparison task holds of a crowded key; keys with more are compared tile by tile.
 TILE = 1024
+# A key is crowded if one of its lines resembles more than so many earlier ones, or if it has too many lines to say.
+PARTNERS = 64
+MOST_LINES = 8192
 # Keys whose hashes a partition sends in one set of messages, and bits of these hashes beyond those that number all keys.
-KEYS_SENT = 1 << 20
+KEYS_SENT = 1 << 19
 SPARE_BITS = 8
 _CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
-
-
-def line_id(line: bytes) -> bytes:
-    """128 bits, so that different lines of any corpus have different ids."""
-    return hashlib.sha256(line).digest()[:16]
+# Bytes in seven classes that are about equally frequent in text: common letters are dealt back and forth.
+_COMMON = list(dict.fromkeys(x & 63 for x in b" etaoinsrhldcumfpgwybvkxjqz.,-'"))
+_TURNS = np.array([*range(7), *range(6, -1, -1)])
+_CLASSES = np.array([_TURNS[(_COMMON.index(x & 63) if x & 63 in _COMMON else x & 63) % 14] for x in range(256)])
 
 
 def same_edits(most: int, least: int) -> tuple[tuple[int, int], ...]:
@@ -113,6 +116,20 @@ def line_keys(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> tuple[n
     return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
 
+def sketches(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """Eight bytes for each line as a long: counts of seven classes of bytes, modulo 256, and the edits allowed."""
+    counts = np.array([np.bincount(_CLASSES[np.frombuffer(x, np.uint8)], minlength=7) for x in lines]).reshape(-1, 7)
+    allowed = edits_allowed(np.array([len(x) for x in lines], np.int64), edits)
+    return np.column_stack([counts, allowed]).astype(np.uint8).view(np.int64)[:, 0]
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches leave it open that lines are within the edits allowed: each changes two counts by one at most."""
+    a, b = a[:, None].view(np.uint8), b[:, None].view(np.uint8)
+    apart = np.abs((a[:, :7] - b[:, :7]).view(np.int8)).view(np.uint8).sum(1, dtype=np.int64)
+    return apart <= 2 * np.minimum(a[:, 7], b[:, 7]).astype(np.int64)
+
+
 def _written_lines(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Ids and places of all lines that are not blank, and the number of rows of each partition as the place after its last row."""
     at = F.monotonically_increasing_id()
@@ -121,35 +138,34 @@ def _written_lines(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     lines = rows.select("rank", *place, F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where((F.octet_length("text") >= least) & F.col("text").rlike(r"[^\x09-\x0D\x20]"))
     ends = rows.select(*place).groupBy("part").agg((F.max("row") + 1).alias("row")).withColumn("number", F.lit(None).cast("int"))
-    return lines.select(F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("line"), "rank", "part", "row", "number"), ends
+    # 128 bits, so that different lines of any corpus have different ids.
+    return lines.select(F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("id"), "rank", "part", "row", "number"), ends
 
 
-def _keyed(rows: Iterable[tuple[bytes, bytes]], edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Keys of (line id, text) rows, the numbers of their lines and the lines' ids, for about ``KEYS_SENT`` keys at a time."""
-    ids: list[bytes] = []
-    texts: list[bytes] = []
+def _keyed(rows: Iterable[tuple[int, bytes]], edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]]:
+    """Keys of (line, text) rows, the places of their rows and these rows, for about ``KEYS_SENT`` keys at a time."""
+    held: list[tuple[int, bytes]] = []
     done: list[tuple[np.ndarray, np.ndarray]] = []
-    size = count = 0
+    size = count = first = 0
 
     def add_keys() -> int:
-        keys, numbers = line_keys(texts, edits)
-        done.append((keys, numbers + (len(ids) - len(texts))))
-        texts.clear()
+        keys, numbers = line_keys([text for _, text in held[first:]], edits)
+        done.append((keys, numbers + first))
         return len(keys)
 
-    for line, text in rows:
-        ids.append(line)
-        texts.append(text)
-        size += len(text)
+    for row in rows:
+        held.append(row)
+        size += len(row[1])
         if size >= _CHUNK:
             count, size = count + add_keys(), 0
+            first = len(held)
         if count >= KEYS_SENT:
-            yield *(np.concatenate(x) for x in zip(*done, strict=True)), ids
-            ids, count = [], 0
+            yield *(np.concatenate(x) for x in zip(*done, strict=True)), held
+            held, count, first = [], 0, 0
             done.clear()
-    if ids:
+    if held:
         add_keys()
-        yield *(np.concatenate(x) for x in zip(*done, strict=True)), ids
+        yield *(np.concatenate(x) for x in zip(*done, strict=True)), held
 
 
 def _prints(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -187,24 +203,86 @@ def _answer(messages: list[bytes]) -> Iterator[bytes]:
     yield from (golomb_encode(own[_among(own, again)]) for own in sent)
 
 
-def _shared_keys(rows: Iterator, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[bytes, list[int]]]:
-    """Lines and those of their keys that other lines seem to have."""
+def _shared_keys(rows: Iterator, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, int, list[int]]]:
+    """Lines, their sketches, and those of their keys that other lines seem to have."""
     elsewhere = np.zeros(0, np.int64)
 
-    def lines() -> Iterator[tuple[bytes, bytes]]:
+    def lines() -> Iterator[tuple[int, bytes]]:
         nonlocal elsewhere
         for line, replies in rows:
             if replies:
                 elsewhere = _distinct(np.concatenate([golomb_decode(x) for x in replies]))
             yield line
 
-    for keys, numbers, ids in _keyed(lines(), edits):
+    for keys, numbers, held in _keyed(lines(), edits):
         prints = _prints(keys, bits)
         some = _among(prints, _distinct(np.concatenate([elsewhere, _distinct(prints, 2)])))
         some = some[np.argsort(numbers[some], kind="stable")]
         own, starts = np.unique(numbers[some], return_index=True)
         found = keys[some].tolist()
-        yield from ((ids[k], found[a:b]) for k, a, b in zip(own.tolist(), starts.tolist(), [*starts[1:].tolist(), len(found)]))
+        own = [held[k] for k in own.tolist()]
+        about = sketches([text for _, text in own], edits).tolist()
+        yield from ((line, sketch, found[a:b]) for (line, _), sketch, a, b in zip(own, about, starts.tolist(), [*starts[1:].tolist(), len(found)]))
+
+
+def _candidates(key: np.ndarray, line: np.ndarray, before: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
+    """Pairs (a, b) of a line and an earlier one that it may repeat, from all rows of some keys in order of key and line.
+
+    Two lines that also share the key ``before`` this one in both have met there.
+    Of crowded keys the lines are returned instead, as (key, a).
+    """
+    first = np.diff(key, prepend=key[:1]) != 0
+    group = np.cumsum(first)
+    size = np.bincount(group)
+    crowded = size > MOST_LINES
+    partners, resembles = np.zeros(len(key), np.int64), crowded[group]
+    at, step = np.flatnonzero(~resembles & (size[group] > 1)), 0
+    found = [(at[:0], at[:0])]
+    while len(at):
+        step += 1
+        at = at[at + step < len(key)]
+        at = at[group[at] == group[at + step]]
+        met_before = (before[at] == before[at + step]) & (before[at] != key[at])
+        one = at[~met_before]
+        one = one[_alike(sketch[one], sketch[one + step])]
+        two = one + step
+        resembles[one] = resembles[two] = True
+        partners[two] += 1
+        crowded[group[two[partners[two] > PARTNERS]]] = True
+        few = ~crowded[group[one]]
+        found.append((two[few], one[few]))
+    later, earlier = (np.concatenate(x) for x in zip(*found, strict=True))
+    few = ~crowded[group[later]]
+    many = np.flatnonzero(crowded[group] & resembles)
+    a, b = np.concatenate([line[later[few]], line[many]]), np.concatenate([line[earlier[few]], line[many]])
+    own = np.concatenate([np.zeros(np.count_nonzero(few), np.int64), key[many]])
+    pair = np.arange(len(a)) < len(a) - len(many)
+    return pa.RecordBatch.from_arrays([pa.array(own, mask=pair), pa.array(a), pa.array(b, mask=~pair)], names=["key", "a", "b"])
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_candidates`` of rows in order of key and line, some whole keys at a time."""
+    held, size, enough = [np.zeros((4, 0), np.int64)], 0, _CHUNK
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += batch.num_rows
+        if size >= enough:
+            rows = np.concatenate(held, 1)
+            whole = int(np.searchsorted(rows[0], rows[0, -1]))
+            if whole:
+                yield _candidates(*rows[:, :whole])
+            held, size = [rows[:, whole:].copy()], size - whole
+            enough = max(_CHUNK, 2 * size)
+    if size:
+        yield _candidates(*np.concatenate(held, 1))
+
+
+def _near(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
+    """The lines ``a`` whose text is within the allowed edits of the ``other`` text beside it."""
+    for batch in batches:
+        one, two = batch["text"].to_pylist(), batch["other"].to_pylist()
+        allowed = edits_allowed(np.array([min(len(x), len(y)) for x, y in zip(one, two, strict=True)], np.int64), edits)
+        yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(within_edits(one, two, allowed)))], names=["line"])
 
 
 def _earlier_like(kinds: np.ndarray, tiles: list[int], most: np.ndarray, apart: bool) -> list[np.ndarray]:
@@ -216,25 +294,25 @@ def _earlier_like(kinds: np.ndarray, tiles: list[int], most: np.ndarray, apart:
     return found
 
 
-def _repeats(groups: list[list[tuple]], edits: tuple[tuple[int, int], ...]) -> set[bytes]:
+def _repeats(groups: list[list[tuple]], edits: tuple[tuple[int, int], ...]) -> set[int]:
     """Lines of ``groups`` (each of one key and pair of tiles) that are within the allowed edits of an earlier one of their group.
 
     Two lines that share several keys are compared under the smallest of them only.
     """
     texts, todo = [], []
     for group in groups:
-        group.sort(key=lambda x: x[4])
+        group.sort(key=lambda x: x[3])
         base = len(texts)
-        texts += [(x[3], x[5]) for x in group]
+        texts += [(x[3], x[4]) for x in group]
         # Bytes folded to 64 kinds: each edit changes at most two counts by one.
-        kinds = np.array([np.bincount(np.frombuffer(x[5], np.uint8) & 63, minlength=64) for x in group], np.int32)
-        likely = _earlier_like(kinds, [x[6] for x in group], edits_allowed(np.array([len(x[5]) for x in group]), edits), group[0][1] != group[0][2])
-        smaller = [frozenset(x[7]) for x in group]
+        kinds = np.array([np.bincount(np.frombuffer(x[4], np.uint8) & 63, minlength=64) for x in group], np.int32)
+        likely = _earlier_like(kinds, [x[5] for x in group], edits_allowed(np.array([len(x[4]) for x in group]), edits), group[0][1] != group[0][2])
+        smaller = [frozenset(x[6]) for x in group]
         for k, others in enumerate(likely):
             others = [base + j for j in others.tolist() if smaller[k].isdisjoint(smaller[j])]
             if others:
                 todo.append((base + k, others))
-    found: set[bytes] = set()
+    found: set[int] = set()
     at, width = 0, 4
     while todo:  # most repeats match one of the first lines that they resemble
         pairs = [(k, j) for k, others in todo for j in others[at : at + width]]
@@ -254,37 +332,64 @@ def _compare(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ..
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if not groups or groups[-1][0][:3] != row[:3]:
                 if size > _CHUNK * 8:
-                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.binary())], names=["line"])
+                    yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
                     groups, size = [], 0
                 groups.append([])
             groups[-1].append(row)
-            size += len(row[5])
+            size += len(row[4])
     if groups:
-        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.binary())], names=["line"])
+        yield pa.RecordBatch.from_arrays([pa.array(_repeats(groups, edits), pa.int64())], names=["line"])
 
 
-def _repeated_lines(lines: DataFrame, edits: tuple[tuple[int, int], ...]) -> DataFrame:
-    """(line) ids of those of the different ``lines(line, place, text)`` that are within the allowed edits of an earlier one."""
-    from pyspark.sql import Window
-
-    spark = lines.sparkSession
-    bits = min(60, lines.count().bit_length() + 6 + SPARE_BITS)  # a line has about 2**6 keys
-    rows = lines.select("line", "text").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
-    shared = ask_owners(rows, partial(_ask, bits=bits, edits=edits), _answer).mapPartitions(partial(_shared_keys, bits=bits, edits=edits))
-    same = Window.partitionBy("key")
-    met = spark.createDataFrame(shared, "line binary, keys array<bigint>", verifySchema=False).select("line", F.explode(F.array_distinct("keys")).alias("key"))
-    met = staged(met.withColumn("lines", F.count("*").over(same)).where("lines > 1").select("key", "line"))
+def _crowded_repeats(met: DataFrame, lines: DataFrame, edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """(line) of those ``lines(line, text)`` that are within the allowed edits of an earlier one of the same key in ``met(key, line)``."""
     # Similar lines share several segments; keys with the same lines are compared once.
     sizes = met.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("x"), F.bit_xor(F.xxhash64("line", F.lit(1))).alias("y"))
     sizes = sizes.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     # A line has a bounded number of keys.
     groups = met.join(sizes, "key").groupBy("line").agg(F.sort_array(F.collect_list(F.struct("key", "tiles"))).alias("groups"))
-    members = lines.join(groups, "line").select("line", "place", "text", "groups", F.posexplode("groups").alias("at", "own"))
-    members = members.select("line", "place", "text", "own.key", "own.tiles", F.slice("groups.key", F.lit(1), F.col("at")).alias("smaller"))
+    members = lines.join(groups, "line").select("line", "text", "groups", F.posexplode("groups").alias("at", "own"))
+    members = members.select("line", "text", "own.key", "own.tiles", F.slice("groups.key", F.lit(1), F.col("at")).alias("smaller"))
     members = members.withColumn("tile", F.pmod(F.xxhash64("line"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = members.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
     together = members.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-    return together.select("key", "first", "second", "line", "place", "text", "tile", "smaller").mapInArrow(partial(_compare, edits=edits), "line binary").distinct()
+    return together.select("key", "first", "second", "line", "text", "tile", "smaller").mapInArrow(partial(_compare, edits=edits), "line bigint")
+
+
+def _repeated_lines(firsts: DataFrame, texts_of: Callable[[DataFrame], DataFrame], edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """(line) of those different lines, numbered in order in ``firsts``, that are within the allowed edits of an earlier one.
+
+    ``texts_of`` gives (line, text) for rows of ``firsts``.
+    """
+    from pyspark.sql import Window
+
+    spark = firsts.sparkSession
+    bits = min(60, firsts.count().bit_length() + 6 + SPARE_BITS)  # a line has about 2**6 keys
+    rows = texts_of(firsts).rdd.map(lambda r: (r[0], bytes(r[1])))
+    shared = ask_owners(rows, partial(_ask, bits=bits, edits=edits), _answer).mapPartitions(partial(_shared_keys, bits=bits, edits=edits))
+    met = spark.createDataFrame(shared, "line bigint, sketch bigint, keys array<bigint>", verifySchema=False)
+    met = met.withColumn("keys", F.array_distinct("keys")).select("line", "sketch", "keys", F.posexplode("keys").alias("at", "key"))
+    met = met.select("key", "line", F.get("keys", F.greatest(F.col("at") - 1, F.lit(0))).alias("before"), "sketch")
+    found = met.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meet, "key bigint, a bigint, b bigint")
+    turn = F.row_number().over(Window.partitionBy("key", "a").orderBy("b"))
+    found = staged(found.repartition("a").distinct().withColumn("turn", turn))
+
+    # Only texts that are compared are shuffled.
+    wanted = found.select(F.explode(F.array("a", "b")).alias("line")).where("line IS NOT NULL").distinct()
+    lines = texts_of(firsts.join(wanted, "line", "left_semi"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        others = lines.select(F.col("line").alias("b"), F.col("text").alias("other"))
+        texts = pairs.select("a", "b").join(others, "b").join(lines.withColumnRenamed("line", "a"), "a")
+        return staged(texts.select("a", "text", "other").mapInArrow(partial(_near, edits=edits), "line bigint").distinct())
+
+    # Most repeats match one of the first lines that they resemble.
+    pairs, crowded = found.where("key IS NULL"), found.where("key IS NOT NULL").select("key", F.col("a").alias("line"))
+    repeated = near(pairs.where("turn <= 2"))
+    repeated = repeated.union(near(pairs.where("turn > 2").join(repeated.withColumnRenamed("line", "a"), "a", "left_anti")))
+    if not crowded.isEmpty():
+        repeated = repeated.union(staged(_crowded_repeats(crowded, lines, edits)))
+    return repeated.distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_bytes: int = 1) -> DataFrame:
@@ -304,25 +409,28 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_by
     docs = docs.drop("dropped_lines")
     spark = docs.sparkSession
     text_at = docs.columns.index("text")
-    narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).rdd.map(tuple)
+    texts = docs.select(F.col("text").cast("binary")).rdd.map(lambda r: r[0])
 
     lines, ends = map(staged, _written_lines(docs, least_bytes))
-    firsts = staged(lines.groupBy("line").agg(F.min(F.struct("rank", "part", "row", "number")).alias("place")))
+    firsts = lines.groupBy("id").agg(F.min(F.struct("rank", "part", "row", "number")).alias("place"))
+    firsts = staged(firsts.orderBy("place").withColumn("line", F.monotonically_increasing_id()))
 
     edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
 
-    def pick(part: int, rows: Iterator) -> Iterator[tuple]:
-        for row, ((doc_id, text), numbers) in enumerate(rows):
-            if numbers:
+    def pick(rows: Iterator) -> Iterator[tuple[int, bytes]]:
+        for text, places in rows:
+            if places:
                 split = text.split(b"\n")
-                place = (1 << 63) - 1 if doc_id is None else doc_id, part, row
-                yield from ((line_id(split[n]), [*place, n], split[n]) for n in numbers if len(split[n]) >= edits[0][0])
-
-    notes = firsts.select("place.part", "place.row", "place.number").union(ends).rdd.map(lambda r: (r[0], (r[1], r[2])))
-    longer = staged(spark.createDataFrame(beside_rows(narrow, notes).mapPartitionsWithIndex(pick), "line binary, place array<bigint>, text binary", verifySchema=False))
-    near = _repeated_lines(longer, edits).withColumn("near", F.lit(True))
-    kept = staged(firsts.join(near, "line", "left"))
-    repeated = lines.join(kept, "line").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
+                yield from ((line, split[n]) for n, line in places if len(split[n]) >= edits[0][0])
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        notes = some.select("place.part", "place.row", "place.number", "line").union(ends.withColumn("line", F.lit(None).cast("bigint")))
+        notes = notes.rdd.map(lambda r: (r[0], (r[1], None if r[2] is None else (r[2], r[3]))))
+        return staged(spark.createDataFrame(beside_rows(texts, notes).mapPartitions(pick), "line bigint, text binary", verifySchema=False))
+
+    near = _repeated_lines(firsts, texts_of, edits).withColumn("near", F.lit(True))
+    kept = staged(firsts.join(near, "line", "left").select("id", "place", "near"))
+    repeated = lines.join(kept, "id").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
     notes = repeated.rdd.map(lambda r: (r[0], (r[1], r[2])))
 
     def clean(pair: tuple) -> tuple:

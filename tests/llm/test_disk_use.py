@@ -1,11 +1,30 @@
 """Intermediate data: what goes to disk while duplicates are looked for, and results where many rows are alike."""
 
+import random
 import time
 from pathlib import Path
 
+import pytest
+
+from equiscan.llm import line_dedup
+from equiscan.llm.edit_distance import within_edits
 from equiscan.llm.work import staged
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """All tables that the operators stage, as (result, plan)."""
+    seen = []
+
+    def noted(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        seen.append((staged(df), plan))
+        return seen[-1][0]
+
+    monkeypatch.setattr(line_dedup, "staged", noted)
+    return seen
+
+
 def test_staged_tables_leave_no_shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
 
@@ -18,3 +37,29 @@ def test_staged_tables_leave_no_shuffle_files(spark):
     while time.time() < until and files() - before:
         time.sleep(0.2)
     assert not files() - before
+
+
+def test_only_lines_that_resemble_others_are_shuffled(spark, written):
+    # Made-up lines of letters.
+    rnd = random.Random(3)
+    lines = ["".join(rnd.choices("abcdefghijklmnop ", k=120)) for _ in range(200)]
+    lines[150] = lines[20][:60] + "#" + lines[20][61:]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string").repartition(3).checkpoint()
+    assert [r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("dropped_lines > 0").collect()] == [150]
+    texts = [table.count() for table, _ in written if table.columns == ["line", "text"]]
+    assert texts == [200, 2]
+
+
+def test_many_lines_that_resemble_each_other(spark):
+    # Made-up near copies of one line, some within the allowed edits of an earlier one and some not.
+    rnd = random.Random(4)
+    base, lines = bytes(rnd.choices(range(97, 123), k=240)), []
+    for _ in range(150):
+        line = bytearray(base)
+        for at in rnd.sample(range(100, 240), rnd.choice([2, 6, 9, 14])):
+            line[at] = rnd.choice(range(97, 123))
+        lines.append(bytes(line))
+    rnd.shuffle(lines)
+    want = {k for k in range(150) if k and within_edits([lines[k]] * k, lines[:k], 11).any()}
+    docs = spark.createDataFrame([(k, line.decode()) for k, line in enumerate(lines)], "doc_id bigint, text string").repartition(3).checkpoint()
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("dropped_lines > 0").collect()} == want
