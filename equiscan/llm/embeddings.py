@@ -1,19 +1,17 @@
-"""Near-duplicate vectors by cosine, through range joins in low-dimensional blocks.
+"""Near-duplicate vectors by cosine, chunk against chunk.
 
-Unit vectors at cosine c lie at squared distance 2 - 2c.  After a rotation the
-coordinates are dealt into blocks; a pair within the whole distance is within a
-block's share of it in at least one block.  So each block is range-joined on its
-own few coordinates, and only pairs found there are compared in full.
+Unit vectors at cosine c lie at squared distance 2 - 2c.  Vectors are put in order of
+their leading coordinates and packed into chunks; chunks whose ranges of these
+coordinates are too far apart are never compared, all others are, as a matrix product.
+The chunks are read from where they are stored, so no vector is shuffled once for each comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +19,9 @@ from pyspark.sql import functions as F
 from equiscan.llm.components import components
 from equiscan.llm.work import staged
 
-BLOCK_SIZE = 16
-# Leading coordinates of a block that choose the cells its vectors are joined in.
+# Leading coordinates that order the vectors, and vectors of a chunk.
 GRID = 3
-# Vectors of a cell that one task holds twice: cells above it are joined tile by tile.
-TILE = 8192
+CHUNK = 2048
 
 
 def _unit(raw: list[bytes], width: int) -> np.ndarray:
@@ -39,8 +35,8 @@ def _unit(raw: list[bytes], width: int) -> np.ndarray:
 def _to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw = [np.array(x, "<f8").tobytes() for x in batch["embedding"].to_pylist()]
-        # Scaled by the largest component, so that squares neither overflow nor vanish.
-        raw = [(v / np.abs(v).max()).tobytes() for v in (np.frombuffer(x, "<f8") for x in raw)]
+        # Scaled by a power of two near the largest component, so that squares neither overflow nor vanish.
+        raw = [np.ldexp(v, -np.frexp(np.abs(v).max())[1]).tobytes() for v in (np.frombuffer(x, "<f8") for x in raw)]
         yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], pa.array(raw, pa.binary())], names=["id", "copies", "raw"])
 
 
@@ -52,93 +48,72 @@ def _moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width)), pa.array(total.ravel())], names=["at", "v"])
 
 
-class Blocks:
-    """A rotation to principal axes, dealt into blocks so that each gets its share of the spread."""
-
-    def __init__(self, moments: np.ndarray, threshold: float):
-        width = len(moments)
-        axes = np.linalg.eigh(moments)[1][:, ::-1]
-        count = max(1, width // BLOCK_SIZE)
-        self.blocks = [axes[:, b::count] for b in range(count)]
-        self.budgets = [(2 - 2 * threshold) * b.shape[1] / width for b in self.blocks]
+def _placed(batches: Iterator[pa.RecordBatch], axes: np.ndarray, step: float) -> Iterator[pa.RecordBatch]:
+    """Vectors with the cell of their leading coordinates."""
+    for batch in batches:
+        cells = np.floor(_unit(batch["raw"].to_pylist(), len(axes)) @ axes / step).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), pa.list_(pa.int32()))], names=["id", "copies", "raw", "cell"])
 
-    def cells(self, block: int, x: np.ndarray) -> Iterator[tuple[int, tuple[int, ...]]]:
-        """(row, cell) for every cell that a row's leading coordinates reach within half the block's radius."""
-        radius = self.budgets[block] ** 0.5 * 1.0001
-        lead = x @ self.blocks[block][:, :GRID]
-        low, high = self.cell(block, lead - radius / 2), self.cell(block, lead + radius / 2)
-        for i, (a, b) in enumerate(zip(low.tolist(), high.tolist(), strict=True)):
-            for cell in product(*(range(p, q + 1) for p, q in zip(a, b, strict=True))):
-                yield i, cell
 
-    def cell(self, block: int, lead: np.ndarray) -> np.ndarray:
-        return np.floor(lead / (4 * self.budgets[block] ** 0.5 + 1e-9) + 0.5).astype(int)
+def _chunks(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Up to ``CHUNK`` vectors a row, with the range of their leading coordinates; a chunk is named by its first id."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, CHUNK):
+            some = batch.slice(at, CHUNK)
+            ids, raw = some["id"].to_numpy(), some["raw"].to_pylist()
+            lead = _unit(raw, len(axes)) @ axes
+            row = {"chunk": int(ids[0]), "ids": ids.tobytes(), "copies": some["copies"].to_numpy().tobytes(), "raw": b"".join(raw),
+                   "low": lead.min(0).tolist(), "high": lead.max(0).tolist()}
+            yield pa.RecordBatch.from_pylist([row])
+
+
+def _close(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of unit vectors with a cosine of ``threshold`` or more, in pieces."""
+    left, right = a.astype(np.float32), b.astype(np.float32).T
+    for at in range(0, len(a), 512):
+        found = np.flatnonzero((left[at : at + 512] @ right).ravel() >= threshold - 1e-5)
+        for k in range(0, len(found), 50_000):
+            i, j = found[k : k + 50_000] // len(b) + at, found[k : k + 50_000] % len(b)
+            near = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
+            yield i[near], j[near]
 
 
-def _route(batches: Iterator[pa.RecordBatch], plan: Blocks, width: int) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """How many vectors each vector links with in these two chunks, and the smallest id its links lead to."""
     for batch in batches:
-        x = _unit(batch["raw"].to_pylist(), width)
-        for block in range(len(plan.blocks)):
-            rows, cells = zip(*plan.cells(block, x), strict=True) if len(x) else ((), ())
-            found = batch.take(pa.array(rows, pa.int64()))
-            names = [f"{block}:{','.join(map(str, c))}" for c in cells]
-            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(names, pa.string())], names=["id", "copies", "raw", "cell"])
-
-
-def _close(a: np.ndarray, b: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows whose squared distance is within ``budget``, in pieces."""
-    ones = np.ones
-    left = np.hstack([-2 * a, (a * a).sum(1, keepdims=True), ones((len(a), 1))]).astype(np.float32)
-    right = np.hstack([b, ones((len(b), 1)), (b * b).sum(1, keepdims=True)]).astype(np.float32).T
-    for at in range(0, len(a), 512):
-        found = np.flatnonzero((left[at : at + 512] @ right).ravel() <= budget + 1e-5)
-        yield found // len(b) + at, found % len(b)
-
-
-def _join_tile(group: pd.DataFrame, plan: Blocks, width: int, threshold: float) -> pd.DataFrame:
-    """How many vectors each vector links with in this tile, and the smallest id its links lead to."""
-    cell, first, second = group["cell"].iloc[0], group["first"].iloc[0], group["second"].iloc[0]
-    block, home = int(cell.split(":")[0]), np.array(cell.split(":")[1].split(","), int)
-    group = group.sort_values("id", ignore_index=True)
-    ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-    x = _unit(group["raw"].tolist(), width)
-    turned = [x @ b for b in plan.blocks]
-    rows = np.flatnonzero(group["tile"] == first)
-    columns = rows if first == second else np.flatnonzero(group["tile"] == second)
-    links, root = np.zeros(len(x), np.int64), np.arange(len(x))
-    pairs = []
-    for i, j in _close(turned[block][rows], turned[block][columns], plan.budgets[block]):
-        i, j = rows[i], columns[j]
-        if first == second:
-            i, j = i[i < j], j[i < j]
-        for at in range(0, len(i), 100_000):
-            a, b = i[at : at + 100_000], j[at : at + 100_000]
-            near = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
-            a, b = a[near], b[near]
-            # A pair may meet in several blocks and cells: it counts in the block that it fits best, at its middle.
-            shares = np.array([((t[a] - t[b]) ** 2).sum(1) / budget for t, budget in zip(turned, plan.budgets, strict=True)])
-            middle = plan.cell(block, (turned[block][a, :GRID] + turned[block][b, :GRID]) / 2)
-            own = (shares.argmin(0) == block) & (middle == home).all(1)
-            a, b = a[own], b[own]
+        for k in range(batch.num_rows):
+            row = {name: batch[name][k].as_py() for name in batch.schema.names}
+            same = row["chunk"] == row["chunk2"]
+            x, y = (np.frombuffer(row[name], "<f8").reshape(-1, width) for name in ("raw", "raw2"))
+            x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+            pairs = [(i, j) for i, j in _close(x, y, threshold) if len(i)]
+            if not pairs:
+                continue
+            a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+            if same:
+                a, b = a[a < b], b[a < b]
+                ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
+            else:
+                b = b + len(x)
+                ids, copies = (np.frombuffer(row[name] + row[name + "2"], np.int64) for name in ("ids", "copies"))
+            # Numbered by id, so that the smallest number is the smallest id.
+            order = np.argsort(ids)
+            number = np.argsort(order)
+            ids, copies, a, b = ids[order], copies[order], number[a], number[b]
+            links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            pairs.append((a, b))
-    a, b = (np.concatenate(side) for side in zip(*pairs, strict=True)) if pairs else (root[:0], root[:0])
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    seen = links > 0
-    return pd.DataFrame({"id": ids[seen], "links": links[seen], "root": ids[root[seen]]})
-
-
-def _tile_join(plan: Blocks, width: int, threshold: float):
-    return lambda group: _join_tile(group, plan, width, threshold)
+            while True:
+                least = np.minimum(root[a], root[b])
+                new = root.copy()
+                np.minimum.at(new, a, least)
+                np.minimum.at(new, b, least)
+                new = new[new]
+                if (new == root).all():
+                    break
+                root = new
+            seen = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(links[seen]), pa.array(ids[root[seen]])], names=["id", "links", "root"])
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -163,16 +138,17 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         moments = np.zeros(width * width)
         for row in own.mapInArrow(partial(_moments, width=width), "at bigint, v double").groupBy("at").agg(F.sum("v").alias("v")).collect():
             moments[row["at"]] = row["v"]
-        plan = Blocks(moments.reshape(width, width), threshold)
-        routed = own.mapInArrow(partial(_route, plan=plan, width=width), "id bigint, copies bigint, raw binary, cell string")
-        tiles = routed.groupBy("cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-        routed = routed.join(tiles, "cell").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
-        routed = routed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        routed = routed.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("other", "tiles")
-        # Dealt by tile: the join above has the rows by cell, which would leave a whole cell to one task.
-        routed = routed.repartition("cell", "first", "second")
-        found.append(routed.groupBy("cell", "first", "second").applyInPandas(
-            _tile_join(plan, width, threshold), "id bigint, links bigint, root bigint"))
+        axes = np.linalg.eigh(moments.reshape(width, width))[1][:, ::-1][:, :GRID]
+        radius = max(2 - 2 * threshold, 0) ** 0.5 + 1e-6
+        placed = own.mapInArrow(partial(_placed, axes=axes, step=radius), "id bigint, copies bigint, raw binary, cell array<int>").orderBy("cell", "id")
+        chunks = staged(placed.select("id", "copies", "raw").mapInArrow(
+            partial(_chunks, axes=axes), "chunk bigint, ids binary, copies binary, raw binary, low array<double>, high array<double>"))
+        others = chunks.toDF(*(f"{name}2" for name in chunks.columns))
+        reach = F.col("chunk") <= F.col("chunk2")
+        for k in range(axes.shape[1]):
+            reach &= (F.col("low")[k] - F.col("high2")[k] <= radius) & (F.col("low2")[k] - F.col("high")[k] <= radius)
+        met = chunks.join(others, reach).drop("low", "high", "low2", "high2")
+        found.append(met.mapInArrow(partial(_links, width=width, threshold=threshold), "id bigint, links bigint, root bigint"))
     links = found[0] if found else spark.createDataFrame([], "id bigint, links bigint, root bigint")
     for more in found[1:]:
         links = links.union(more)

@@ -4,9 +4,10 @@ import random
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from equiscan.llm import line_dedup
+from equiscan.llm import embeddings, line_dedup
 from equiscan.llm.edit_distance import within_edits
 from equiscan.llm.work import staged
 
@@ -21,6 +22,7 @@ def written(monkeypatch):
         seen.append((staged(df), plan))
         return seen[-1][0]
 
+    monkeypatch.setattr(embeddings, "staged", noted)
     monkeypatch.setattr(line_dedup, "staged", noted)
     return seen
 
@@ -32,11 +34,12 @@ def test_staged_tables_leave_no_shuffle_files(spark):
         return {p for folder in folders for p in Path(folder.getPath()).rglob("shuffle_*.data")}
 
     before = files()
-    assert staged(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count()).count() == 7
+    table = staged(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count())
     until = time.time() + 20
     while time.time() < until and files() - before:
         time.sleep(0.2)
     assert not files() - before
+    assert table.count() == 7
 
 
 def test_only_lines_that_resemble_others_are_shuffled(spark, written):
@@ -63,3 +66,14 @@ def test_many_lines_that_resemble_each_other(spark):
     want = {k for k in range(150) if k and within_edits([lines[k]] * k, lines[:k], 11).any()}
     docs = spark.createDataFrame([(k, line.decode()) for k, line in enumerate(lines)], "doc_id bigint, text string").repartition(3).checkpoint()
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("dropped_lines > 0").collect()} == want
+
+
+def test_vectors_are_compared_without_a_shuffle(spark, written):
+    rnd = np.random.default_rng(6)
+    x = rnd.normal(size=(5000, 12))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9).sum(1) - 1
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in embeddings.near_duplicates(vectors).collect()} == dict(enumerate(near.tolist()))
+    plans = [plan for table, plan in written if table.columns == ["id", "links", "root"]]
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
