@@ -57,27 +57,6 @@ def ask_owners(
     return _zipped(rows, rows.mapPartitionsWithIndex(send).groupByKey(owners).mapPartitions(reply), beside_first)
 
 
-def beside_rows(rows: RDD, notes: RDD) -> RDD:
-    """``rows`` paired with the notes on each: a list of values, empty for most.
-
-    ``notes`` holds (partition, (row number, value)); one with value None at the
-    number of rows ends every partition.
-    """
-
-    def spread(received: Iterator) -> Iterator[list]:
-        found: dict[int, list] = {}
-        count = 0
-        for _, (row, value) in received:
-            if value is None:
-                count = row
-            else:
-                found.setdefault(row, []).append(value)
-        for row in range(count):
-            yield found.pop(row, [])
-
-    return _zipped(rows, notes, spread)
-
-
 def _zipped(rows: RDD, keyed: RDD, spread: Callable[[Iterator], Iterator]) -> RDD:
     parts = rows.getNumPartitions()
     back = keyed.partitionBy(parts, int).mapPartitions(spread)

@@ -7,26 +7,25 @@ has moved by at most i bytes.  Every line gives substrings at a few places of ea
 segment, chosen so that any such move brings two of them together.  Lines that meet
 are compared by edit distance.
 
-Most substrings occur in one line only.  To find the others, partitions first exchange
-sorted, compressed hashes; only substrings that several lines share are shuffled.  Numbers
-of lines travel with them and a few byte counts, which rule out most chance meetings.
-Texts follow only for the pairs that are left.
+Most substrings occur in one line only.  To find the others, chunks of lines send short
+hashes to the owners of hash ranges and hear which of them other lines have too.  Only these
+meet, with counts of thirty kinds of bytes, which rule out nearly all chance meetings.
+Texts are compared only for the pairs that are left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.edit_distance import within_edits
-from equiscan.llm.exact_dedup import golomb_decode, golomb_encode
-from equiscan.llm.exchange import ask_owners, beside_rows
-from equiscan.llm.work import staged
+from equiscan.llm.work import staged, texts_in
 
 # (bytes, edits): lines from so many bytes on may differ by so many edits, about one in 20 bytes.
 # Shorter lines go only if they are equal to an earlier one: an edit can make another word or number of them.
@@ -41,16 +40,17 @@ TILE = 1024
 # A key is crowded if one of its lines resembles more than so many earlier ones, or if it has too many lines to say.
 PARTNERS = 64
 MOST_LINES = 8192
-# Keys whose hashes a partition sends in one set of messages, and bits of these hashes beyond those that number all keys.
+# Keys that a chunk of lines sends in one set of messages, about as many as one owner gets, and bits of a key beyond those that number the owners.
 KEYS_SENT = 1 << 19
-SPARE_BITS = 8
+KEY_BITS = 25
 _CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
-# Bytes in seven classes that are about equally frequent in text: common letters are dealt back and forth.
-_COMMON = list(dict.fromkeys(x & 63 for x in b" etaoinsrhldcumfpgwybvkxjqz.,-'"))
-_TURNS = np.array([*range(7), *range(6, -1, -1)])
-_CLASSES = np.array([_TURNS[(_COMMON.index(x & 63) if x & 63 in _COMMON else x & 63) % 14] for x in range(256)])
+# Bytes in thirty classes: a common letter has its own, all others share the last ten.
+_COMMON = {x & 63: k for k, x in enumerate(b" etaoinsrhldcumfpgwy")}
+_CLASSES = np.array([_COMMON.get(x & 63, 20 + x % 10) for x in range(256)])
+_APART = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
+_MESSAGE = "owner bigint, chunk bigint, message binary"
 
 
 def same_edits(most: int, least: int) -> tuple[tuple[int, int], ...]:
@@ -111,35 +111,31 @@ def line_keys(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> tuple[n
             key = hashed(at, size)
             key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + ((kind * 2 + side) * 16 + segment).astype(np.uint64) * np.uint64(_BASE)
             for some, near in ((slice(None), lengths), (longer > lengths, longer)):
-                keys.append((key[some] + near[some, None].astype(np.uint64) * np.uint64(977)).ravel())
+                keys.append((key[some] + near[some, None].astype(np.uint64) * np.uint64(0x94D049BB133111EB)).ravel())
                 numbers.append(np.repeat(own[some], len(starts)))
     return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
 
 def sketches(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> np.ndarray:
-    """Eight bytes for each line as a long: counts of seven classes of bytes, modulo 256, and the edits allowed."""
-    counts = np.array([np.bincount(_CLASSES[np.frombuffer(x, np.uint8)], minlength=7) for x in lines]).reshape(-1, 7)
+    """Sixteen bytes for each line as two longs: counts of thirty classes of bytes, modulo 16, and the edits allowed."""
+    counts = np.array([np.bincount(_CLASSES[np.frombuffer(x, np.uint8)], minlength=30) for x in lines]).reshape(-1, 30) & 15
     allowed = edits_allowed(np.array([len(x) for x in lines], np.int64), edits)
-    return np.column_stack([counts, allowed]).astype(np.uint8).view(np.int64)[:, 0]
+    return np.column_stack([counts[:, :15] | counts[:, 15:] << 4, allowed]).astype(np.uint8).view(np.int64)
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the sketches leave it open that lines are within the edits allowed: each changes two counts by one at most."""
-    a, b = a[:, None].view(np.uint8), b[:, None].view(np.uint8)
-    apart = np.abs((a[:, :7] - b[:, :7]).view(np.int8)).view(np.uint8).sum(1, dtype=np.int64)
-    return apart <= 2 * np.minimum(a[:, 7], b[:, 7]).astype(np.int64)
-
-
-def _written_lines(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Ids and places of all lines that are not blank, and the number of rows of each partition as the place after its last row."""
-    at = F.monotonically_increasing_id()
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("rank"), "text", at.alias("at"))
-    place = F.shiftright("at", 33).cast("int").alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).cast("int").alias("row")
-    lines = rows.select("rank", *place, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.where((F.octet_length("text") >= least) & F.col("text").rlike(r"[^\x09-\x0D\x20]"))
-    ends = rows.select(*place).groupBy("part").agg((F.max("row") + 1).alias("row")).withColumn("number", F.lit(None).cast("int"))
-    # 128 bits, so that different lines of any corpus have different ids.
-    return lines.select(F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("id"), "rank", "part", "row", "number"), ends
+    a, b = np.ascontiguousarray(a).view(np.uint8), np.ascontiguousarray(b).view(np.uint8)
+    apart = _APART[(a - b) & 15] + _APART[((a >> 4) - (b >> 4)) & 15]
+    return apart[:, :15].sum(1, dtype=np.int64) <= 2 * np.minimum(a[:, 15], b[:, 15]).astype(np.int64)
+
+
+def _lines(docs: DataFrame, least: int) -> DataFrame:
+    """(rank, at, number, text) of all lines that are not blank; ``at`` numbers the rows of ``docs``, alike whenever they are read."""
+    rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("rank")
+    rows = docs.select(rank, "text", F.monotonically_increasing_id().alias("at"))
+    lines = rows.select("rank", "at", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    return lines.where((F.octet_length("text") >= least) & F.col("text").rlike(r"[^\x09-\x0D\x20]"))
 
 
 def _keyed(rows: Iterable[tuple[int, bytes]], edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]]:
@@ -168,64 +164,84 @@ def _keyed(rows: Iterable[tuple[int, bytes]], edits: tuple[tuple[int, int], ...]
         yield *(np.concatenate(x) for x in zip(*done, strict=True)), held
 
 
-def _prints(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def _distinct(values: np.ndarray, least: int = 1) -> np.ndarray:
-    """The values that occur ``least`` (1 or 2) times or more, in order."""
-    ordered = np.sort(values)
-    first = np.diff(ordered, prepend=-1) != 0
-    return ordered[first] if least == 1 else ordered[first & ~np.append(first[1:], True)]
-
-
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Places of those ``values`` that are in the sorted array ``known``."""
-    # A small table rules most values out before the search.
-    table = np.zeros(1 << 22, bool)
-    table[known & (len(table) - 1)] = True
-    some = np.flatnonzero(table[values & (len(table) - 1)])
-    at = np.searchsorted(known, values[some])
-    return some[known[np.minimum(at, len(known) - 1)] == values[some]]
-
-
-def _ask(rows: Iterator, owners: int, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, bytes]]:
-    for keys, _, _ in _keyed(rows, edits):
-        values = _distinct(_prints(keys, bits))
-        bounds = np.searchsorted(values, [(k << bits) // owners for k in range(owners + 1)])
-        yield from ((owner, golomb_encode(values[a:b])) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b)
-
-
-def _answer(messages: list[bytes]) -> Iterator[bytes]:
-    """Those hashes of each message that another one has too."""
-    sent = [golomb_decode(x) for x in messages]
-    again = _distinct(np.concatenate([np.zeros(0, np.int64), *sent]), 2)
-    yield from (golomb_encode(own[_among(own, again)]) for own in sent)
-
-
-def _shared_keys(rows: Iterator, bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, int, list[int]]]:
-    """Lines, their sketches, and those of their keys that other lines seem to have."""
-    elsewhere = np.zeros(0, np.int64)
-
-    def lines() -> Iterator[tuple[int, bytes]]:
-        nonlocal elsewhere
-        for line, replies in rows:
-            if replies:
-                elsewhere = _distinct(np.concatenate([golomb_decode(x) for x in replies]))
-            yield line
-
-    for keys, numbers, held in _keyed(lines(), edits):
-        prints = _prints(keys, bits)
-        some = _among(prints, _distinct(np.concatenate([elsewhere, _distinct(prints, 2)])))
-        some = some[np.argsort(numbers[some], kind="stable")]
-        own, starts = np.unique(numbers[some], return_index=True)
-        found = keys[some].tolist()
-        own = [held[k] for k in own.tolist()]
-        about = sketches([text for _, text in own], edits).tolist()
-        yield from ((line, sketch, found[a:b]) for (line, _), sketch, a, b in zip(own, about, starts.tolist(), [*starts[1:].tolist(), len(found)]))
-
-
-def _candidates(key: np.ndarray, line: np.ndarray, before: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
+def _table(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
+    owner, chunk, message = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.table({"owner": pa.array(owner, pa.int64()), "chunk": pa.array(chunk, pa.int64()), "message": pa.array(message, pa.binary())})
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then the second and so on, compressed: most high bytes are 0."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type, rows: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(rows, -1)
+
+
+def _by_owner(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Each owner of some of the ordered ``keys`` and where they stand."""
+    bounds = np.searchsorted(keys, np.arange((1 << bits - KEY_BITS) + 1) << KEY_BITS).tolist()
+    return ((owner, slice(a, b)) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b)
+
+
+def _send(batches: Iterator[pa.RecordBatch], bits: int, edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
+    """Keys of chunks of lines for their owners; numbers and sketches of a chunk's lines go to an owner of their own, below 0."""
+    rows = (row for batch in batches for row in zip(batch["line"].to_pylist(), texts_in(batch), strict=True))
+    for keys, numbers, held in _keyed(rows, edits):
+        # Sorted as one number each: no more than 2**20 lines have so many keys.
+        both = np.sort((keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64) << 20 | numbers)
+        keys, numbers = both >> 20, both & ((1 << 20) - 1)
+        lines, chunk = np.array([line for line, _ in held], np.int64), held[0][0]
+        about = np.column_stack([lines, sketches([text for _, text in held], edits)])
+        messages = [(-1 - chunk, chunk, about.tobytes())]
+        for owner, own in _by_owner(keys, bits):
+            messages.append((owner, chunk, _packed(np.stack([np.diff(keys[own], prepend=owner << KEY_BITS), numbers[own]]).astype(np.uint32))))
+        yield from _table(messages).to_batches()
+
+
+def _answer(sent: pa.Table) -> pa.Table:
+    """To each chunk, those of its keys that occur more than once, with their lines' numbers in the chunk."""
+    owner = sent["owner"][0].as_py()
+    if owner < 0:
+        return sent
+    sent_keys = [_unpacked(message, np.uint32, 2).astype(np.int64) for message in sent["message"].to_pylist()]
+    everything = np.concatenate([np.cumsum(gaps) for gaps, _ in sent_keys])
+    ordered = np.sort(everything << 32 | np.arange(len(everything)))
+    same = ordered[1:] >> 32 == ordered[:-1] >> 32
+    again = np.zeros(len(ordered), bool)
+    again[ordered[1:][same] & 0xFFFFFFFF] = again[ordered[:-1][same] & 0xFFFFFFFF] = True
+    replies, at = [], 0
+    for chunk, (_, numbers) in zip(sent["chunk"].to_pylist(), sent_keys, strict=True):
+        some = np.flatnonzero(again[at : at + len(numbers)])
+        if len(some):
+            replies.append((owner, chunk, _packed(np.stack([(owner << KEY_BITS) + everything[at + some], numbers[some]]))))
+        at += len(numbers)
+    return _table(replies)
+
+
+def _describe(heard: pa.Table, bits: int) -> pa.Table:
+    """The shared keys of a chunk, for their owners: key, line, the line's shared key before this one, and its sketch."""
+    about, found = np.zeros((0, 3), np.int64), [np.zeros((2, 0), np.int64)]
+    for owner, message in zip(heard["owner"].to_pylist(), heard["message"].to_pylist(), strict=True):
+        if owner < 0:
+            about = np.frombuffer(message, np.int64).reshape(-1, 3)
+        else:
+            found.append(_unpacked(message, np.int64, 2))
+    keys, numbers = np.concatenate(found, 1)
+    order = np.lexsort([keys, numbers])
+    keys, numbers = keys[order], numbers[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (numbers[1:] != numbers[:-1]))[: len(keys)]
+    keys, numbers = keys[new], numbers[new]
+    before = np.where(np.diff(numbers, prepend=-1) == 0, np.roll(keys, 1), keys)
+    order = np.argsort(keys, kind="stable")
+    rows = np.stack([keys, about[numbers, 0], before, about[numbers, 1], about[numbers, 2]])[:, order]
+    chunk = heard["chunk"][0].as_py()
+    return _table([(owner, chunk, _packed(rows[:, own])) for owner, own in _by_owner(rows[0], bits)])
+
+
+def _candidates(key: np.ndarray, line: np.ndarray, before: np.ndarray, sketch: np.ndarray) -> pa.Table:
     """Pairs (a, b) of a line and an earlier one that it may repeat, from all rows of some keys in order of key and line.
 
     Two lines that also share the key ``before`` this one in both have met there.
@@ -257,24 +273,14 @@ def _candidates(key: np.ndarray, line: np.ndarray, before: np.ndarray, sketch: n
     a, b = np.concatenate([line[later[few]], line[many]]), np.concatenate([line[earlier[few]], line[many]])
     own = np.concatenate([np.zeros(np.count_nonzero(few), np.int64), key[many]])
     pair = np.arange(len(a)) < len(a) - len(many)
-    return pa.RecordBatch.from_arrays([pa.array(own, mask=pair), pa.array(a), pa.array(b, mask=~pair)], names=["key", "a", "b"])
+    return pa.table({"key": pa.array(own, mask=pair), "a": pa.array(a), "b": pa.array(b, mask=~pair)})
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_candidates`` of rows in order of key and line, some whole keys at a time."""
-    held, size, enough = [np.zeros((4, 0), np.int64)], 0, _CHUNK
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= enough:
-            rows = np.concatenate(held, 1)
-            whole = int(np.searchsorted(rows[0], rows[0, -1]))
-            if whole:
-                yield _candidates(*rows[:, :whole])
-            held, size = [rows[:, whole:].copy()], size - whole
-            enough = max(_CHUNK, 2 * size)
-    if size:
-        yield _candidates(*np.concatenate(held, 1))
+def _meet(described: pa.Table) -> pa.Table:
+    """``_candidates`` of all keys of one owner."""
+    rows = np.concatenate([_unpacked(message, np.int64, 5) for message in described["message"].to_pylist()], 1)
+    rows = rows[:, np.lexsort([rows[1], rows[0]])]
+    return _candidates(*rows[:3], np.ascontiguousarray(rows[3:].T))
 
 
 def _near(batches: Iterator[pa.RecordBatch], edits: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
@@ -356,27 +362,21 @@ def _crowded_repeats(met: DataFrame, lines: DataFrame, edits: tuple[tuple[int, i
     return together.select("key", "first", "second", "line", "text", "tile", "smaller").mapInArrow(partial(_compare, edits=edits), "line bigint")
 
 
-def _repeated_lines(firsts: DataFrame, texts_of: Callable[[DataFrame], DataFrame], edits: tuple[tuple[int, int], ...]) -> DataFrame:
-    """(line) of those different lines, numbered in order in ``firsts``, that are within the allowed edits of an earlier one.
-
-    ``texts_of`` gives (line, text) for rows of ``firsts``.
-    """
+def _repeated_lines(texts: DataFrame, edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """(line) of those different ``texts(line, text)``, numbered in order, that are within the allowed edits of an earlier one."""
     from pyspark.sql import Window
 
-    spark = firsts.sparkSession
-    bits = min(60, firsts.count().bit_length() + 6 + SPARE_BITS)  # a line has about 2**6 keys
-    rows = texts_of(firsts).rdd.map(lambda r: (r[0], bytes(r[1])))
-    shared = ask_owners(rows, partial(_ask, bits=bits, edits=edits), _answer).mapPartitions(partial(_shared_keys, bits=bits, edits=edits))
-    met = spark.createDataFrame(shared, "line bigint, sketch bigint, keys array<bigint>", verifySchema=False)
-    met = met.withColumn("keys", F.array_distinct("keys")).select("line", "sketch", "keys", F.posexplode("keys").alias("at", "key"))
-    met = met.select("key", "line", F.get("keys", F.greatest(F.col("at") - 1, F.lit(0))).alias("before"), "sketch")
-    found = met.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meet, "key bigint, a bigint, b bigint")
+    owners = (texts.count() << 6) // KEYS_SENT  # a line has about 2**6 keys
+    bits = KEY_BITS + owners.bit_length()
+    sent = texts.mapInArrow(partial(_send, bits=bits, edits=edits), _MESSAGE)
+    heard = sent.groupBy("owner").applyInArrow(_answer, _MESSAGE)
+    described = heard.groupBy("chunk").applyInArrow(lambda own: _describe(own, bits), _MESSAGE)
+    found = described.groupBy("owner").applyInArrow(_meet, "key bigint, a bigint, b bigint")
     turn = F.row_number().over(Window.partitionBy("key", "a").orderBy("b"))
     found = staged(found.repartition("a").distinct().withColumn("turn", turn))
 
-    # Only texts that are compared are shuffled.
     wanted = found.select(F.explode(F.array("a", "b")).alias("line")).where("line IS NOT NULL").distinct()
-    lines = texts_of(firsts.join(wanted, "line", "left_semi"))
+    lines = staged(texts.join(wanted, "line", "left_semi"))
 
     def near(pairs: DataFrame) -> DataFrame:
         others = lines.select(F.col("line").alias("b"), F.col("text").alias("other"))
@@ -392,6 +392,15 @@ def _repeated_lines(firsts: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     return repeated.distinct()
 
 
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """The texts without the lines of the given numbers."""
+    def cut(text: str, numbers: np.ndarray) -> str:
+        dropped = set(numbers.tolist())
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in dropped)
+
+    return pd.Series([None if text is None else cut(text, numbers) for text, numbers in zip(texts, gone, strict=True)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_bytes: int = 1) -> DataFrame:
     """``docs`` with all its columns, its ``text`` without repeated lines, and ``dropped_lines``, replacing a column of that name.
 
@@ -404,42 +413,25 @@ def drop_repeated_lines(docs: DataFrame, most_edits: int | None = None, least_by
     ``docs`` is read several times and must give its rows in the same order, as
     files and checkpoints do.
     """
-    from pyspark.sql.types import LongType, StructField, StructType
-
     docs = docs.drop("dropped_lines")
-    spark = docs.sparkSession
-    text_at = docs.columns.index("text")
-    texts = docs.select(F.col("text").cast("binary")).rdd.map(lambda r: r[0])
-
-    lines, ends = map(staged, _written_lines(docs, least_bytes))
-    firsts = lines.groupBy("id").agg(F.min(F.struct("rank", "part", "row", "number")).alias("place"))
-    firsts = staged(firsts.orderBy("place").withColumn("line", F.monotonically_increasing_id()))
-
     edits = EDITS if most_edits is None else same_edits(most_edits, max(least_bytes, EDITS[0][0]))
 
-    def pick(rows: Iterator) -> Iterator[tuple[int, bytes]]:
-        for text, places in rows:
-            if places:
-                split = text.split(b"\n")
-                yield from ((line, split[n]) for n, line in places if len(split[n]) >= edits[0][0])
-
-    def texts_of(some: DataFrame) -> DataFrame:
-        notes = some.select("place.part", "place.row", "place.number", "line").union(ends.withColumn("line", F.lit(None).cast("bigint")))
-        notes = notes.rdd.map(lambda r: (r[0], (r[1], None if r[2] is None else (r[2], r[3]))))
-        return staged(spark.createDataFrame(beside_rows(texts, notes).mapPartitions(pick), "line bigint, text binary", verifySchema=False))
-
-    near = _repeated_lines(firsts, texts_of, edits).withColumn("near", F.lit(True))
-    kept = staged(firsts.join(near, "line", "left").select("id", "place", "near"))
-    repeated = lines.join(kept, "id").where("near OR place <> struct(rank, part, row, number)").select("part", "row", "number").union(ends)
-    notes = repeated.rdd.map(lambda r: (r[0], (r[1], r[2])))
-
-    def clean(pair: tuple) -> tuple:
-        row, numbers = pair
-        values = list(row)
-        if numbers:
-            gone = set(numbers)
-            values[text_at] = "\n".join(line for n, line in enumerate(values[text_at].split("\n")) if n not in gone)
-        return (*values, len(numbers))
-
-    schema = StructType([*docs.schema.fields, StructField("dropped_lines", LongType())])
-    return spark.createDataFrame(beside_rows(docs.rdd, notes).map(clean), schema, verifySchema=False)
+    place = F.struct("rank", "at", "number")
+    # 128 bits, so that different lines of any corpus have different ids.
+    lines = staged(_lines(docs, least_bytes).select(F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("id"), place.alias("place")))
+    firsts = lines.groupBy("id").agg(F.min("place").alias("place"))
+    firsts = staged(firsts.orderBy("place").withColumn("line", F.monotonically_increasing_id()))
+    texts = _lines(docs, max(least_bytes, edits[0][0])).join(firsts.select("place.at", "place.number", "line"), ["at", "number"])
+    texts = staged(texts.select("line", F.col("text").cast("binary").alias("text")))
+
+    near = _repeated_lines(texts, edits).withColumn("near", F.lit(True))
+    kept = firsts.join(near, "line", "left").select("id", F.col("place").alias("first"), "near")
+    repeated = lines.join(kept, "id").where("near OR place <> first")
+    gone = staged(repeated.groupBy("place.at").agg(F.collect_list("place.number").alias("gone")))
+
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    rows = docs.select(row, F.monotonically_increasing_id().alias("at")).join(gone, "at", "left")
+    text = F.col("row.text")
+    text = F.when(F.col("gone").isNull(), text).otherwise(F.pandas_udf(_without, "string")(F.when(F.col("gone").isNotNull(), text), "gone"))
+    return rows.select(*(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns),
+                       F.coalesce(F.array_size("gone"), F.lit(0)).cast("bigint").alias("dropped_lines"))

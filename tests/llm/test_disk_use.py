@@ -53,6 +53,27 @@ def test_only_lines_that_resemble_others_are_shuffled(spark, written):
     assert texts == [200, 2]
 
 
+def test_lines_with_a_common_passage_are_told_apart_without_their_texts(spark, written):
+    # Made-up lines of letters that begin alike.
+    rnd = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    start = "".join(rnd.choices(letters, k=60))
+    lines = [start + "".join(rnd.choices(letters, k=540)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string").repartition(3).checkpoint()
+    assert line_dedup.drop_repeated_lines(docs).where("dropped_lines > 0").isEmpty()
+    every, compared = [table.count() for table, _ in written if table.columns == ["line", "text"]]
+    assert every == 60 and compared <= 6
+
+
+def test_line_dedup_chains_no_python_workers(spark, written, tmp_path):
+    # Workers stay alive after their task, so tasks that need several at once fill an executor's memory for later ones.
+    spark.createDataFrame([(1, "one\ntwo"), (2, "two\nthree")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    cleaned = line_dedup.drop_repeated_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "one\ntwo", 2: "three"}
+    plans = [plan for _, plan in written] + [cleaned._jdf.queryExecution().executedPlan().toString()]
+    assert not [plan for plan in plans if "ExistingRDD" in plan]
+
+
 def test_many_lines_that_resemble_each_other(spark):
     # Made-up near copies of one line, some within the allowed edits of an earlier one and some not.
     rnd = random.Random(4)
