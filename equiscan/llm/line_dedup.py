@@ -43,6 +43,8 @@ MOST_LINES = 8192
 # Keys that a chunk of lines sends in one set of messages, about as many as one owner gets, and bits of a key beyond those that number the owners.
 KEYS_SENT = 1 << 19
 KEY_BITS = 25
+# Lowest bits of a key, which tell its half and segment.
+_PLACE = np.uint64(5)
 _CHUNK = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
@@ -111,7 +113,8 @@ def line_keys(lines: list[bytes], edits: tuple[tuple[int, int], ...]) -> tuple[n
             key = hashed(at, size)
             key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + ((kind * 2 + side) * 16 + segment).astype(np.uint64) * np.uint64(_BASE)
             for some, near in ((slice(None), lengths), (longer > lengths, longer)):
-                keys.append((key[some] + near[some, None].astype(np.uint64) * np.uint64(0x94D049BB133111EB)).ravel())
+                own_key = key[some] + near[some, None].astype(np.uint64) * np.uint64(0x94D049BB133111EB)
+                keys.append((own_key >> _PLACE << _PLACE | (side * 16 + segment).astype(np.uint64)).ravel())
                 numbers.append(np.repeat(own[some], len(starts)))
     return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
@@ -191,7 +194,8 @@ def _send(batches: Iterator[pa.RecordBatch], bits: int, edits: tuple[tuple[int,
     rows = (row for batch in batches for row in zip(batch["line"].to_pylist(), texts_in(batch), strict=True))
     for keys, numbers, held in _keyed(rows, edits):
         # Sorted as one number each: no more than 2**20 lines have so many keys.
-        both = np.sort((keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64) << 20 | numbers)
+        keys = keys.view(np.uint64) >> np.uint64(64 - bits) >> _PLACE << _PLACE | keys.view(np.uint64) & np.uint64(31)
+        both = np.sort(keys.astype(np.int64) << 20 | numbers)
         keys, numbers = both >> 20, both & ((1 << 20) - 1)
         lines, chunk = np.array([line for line, _ in held], np.int64), held[0][0]
         about = np.column_stack([lines, sketches([text for _, text in held], edits)])
@@ -230,7 +234,7 @@ def _describe(heard: pa.Table, bits: int) -> pa.Table:
         else:
             found.append(_unpacked(message, np.int64, 2))
     keys, numbers = np.concatenate(found, 1)
-    order = np.lexsort([keys, numbers])
+    order = np.lexsort([keys, keys & 31, numbers])  # lines that share a key often share that of the segment before, too
     keys, numbers = keys[order], numbers[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (numbers[1:] != numbers[:-1]))[: len(keys)]
     keys, numbers = keys[new], numbers[new]
